@@ -1,0 +1,81 @@
+"""Data-parallel training of one network per group (McMahan et al., 2017).
+
+In each *pass*, every shard of a group trains its own copy of the group's network, and the copies are averaged by
+their row counts. Weights are written to the shared folder after each pass, so a lost executor costs one shard's work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from presswatch.functions.arrow import extended, matrix, repeat_first_row, values, with_columns
+from presswatch.functions.vectors import DEFAULT_SEED
+from presswatch.learning.networks import Network
+from presswatch.operators.shards import Shards, merge_shards
+from presswatch.schemas import LAYERS
+from presswatch.sources.scratch import stage
+
+_STATE = "shard bigint, shape string, parameters binary, n_rows bigint, tallies array<array<double>>"
+
+# Makes a group's first network from its row of start values. Every shard must get the same one.
+Initialiser = Callable[[pa.Table, np.random.Generator], Network]
+# Trains a network in place on one shard for the pass of the given number, and returns a matrix of sums to log.
+Step = Callable[[Network, pa.Table, int, np.random.Generator], np.ndarray]
+
+
+def _network(state: pa.Table, row: int = 0) -> Network:
+    return Network.unpack(state["shape"][row].as_py(), state["parameters"][row].as_py())
+
+
+def _state_row(head: pa.Table, keys: Sequence[str], network: Network, n_rows: int, tallies: np.ndarray) -> pa.Table:
+    shape, parameters = network.pack()
+    return with_columns(
+        repeat_first_row(head, [*keys, "shard"]),
+        shape=[shape],
+        parameters=[parameters],
+        n_rows=[n_rows],
+        tallies=tallies[None].astype(np.float64),
+    )
+
+
+def train_in_passes(
+    shards: Shards, starts: DataFrame, initialise: Initialiser, step: Step, n_passes: int, seed: int = DEFAULT_SEED
+) -> Iterator[DataFrame]:
+    """Train the groups in `starts`, yielding after each pass their state, with the shards' sums in `tallies`."""
+    keys, in_order = shards.keys, [(column, "ascending") for column in shards.identity]
+
+    def train_shard(pass_no: int, rows: pa.Table, state: pa.Table) -> pa.Table:
+        network = _network(state) if pass_no else initialise(state, np.random.default_rng(seed))
+        rng = np.random.default_rng([seed, pass_no, rows["shard"][0].as_py()])
+        tallies = step(network, rows.sort_by(in_order), pass_no, rng)
+        return _state_row(rows, keys, network, rows.num_rows, tallies)
+
+    def average(copies: pa.Table) -> pa.Table:
+        networks, counts = [_network(copies, row) for row in range(copies.num_rows)], values(copies, "n_rows")
+        vector = np.average([network.vector for network in networks], axis=0, weights=counts)
+        tallies = matrix(copies, "tallies").sum(axis=0)
+        return _state_row(copies, keys, Network(networks[0].shape, vector), counts.sum(), tallies)
+
+    state, schema = starts, extended(starts.select(*keys), _STATE)
+    for pass_no in range(n_passes):
+        copies = shards.apply(state, partial(train_shard, pass_no), schema)
+        state = stage(merge_shards(copies, keys, shards.most_shards, average))
+        yield state
+
+
+def stored_layers(state: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The networks of a training state as a column `name`, in the form that the model store keeps."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            for row in range(table.num_rows):
+                head = table.slice(row, 1).select(list(keys))
+                yield from with_columns(head, **{name: _network(table, row).to_layers()}).to_batches()
+
+    packed = state.select(*keys, "shape", "parameters")
+    return packed.mapInArrow(unpack, extended(state.select(*keys), f"{name} {LAYERS}"))
