@@ -34,6 +34,8 @@ LOSSES = ("window_critic_loss", "code_critic_loss", "generator_loss", "reconstru
 _KEYS = ["factory"]
 _HIDDEN = (100, 100)
 _DEPTH = len(_HIDDEN) + 1
+# A short series is gone through several times per epoch; otherwise its generator would hardly take a step.
+_MIN_BATCHES_PER_EPOCH = 200
 
 
 def fresh_networks(window_size: int, rng: np.random.Generator) -> Network:
@@ -100,17 +102,17 @@ def _train_epoch(networks: Network, rows: pa.Table, _epoch: int, rng: np.random.
     encoder, generator, window_critic, code_critic = split_networks(networks)
     critics = [(window_critic, Adam(window_critic)), (code_critic, Adam(code_critic))]
     optimiser = Adam(networks.part(0, 2 * _DEPTH))
-    windows = rng.permutation(matrix(rows, "x").astype(np.float32))
-    tallies = np.zeros((len(LOSSES), 2))
-    for step, at in enumerate(range(0, len(windows), BATCH_SIZE), start=1):
-        batch = windows[at : at + BATCH_SIZE]
+    windows, tallies = matrix(rows, "x").astype(np.float32), np.zeros((len(LOSSES), 2))
+    n_batches = max(_MIN_BATCHES_PER_EPOCH, -(-len(windows) // BATCH_SIZE))
+    for step, picks in enumerate(np.resize(rng.permutation(len(windows)), (n_batches, BATCH_SIZE)), start=1):
+        batch = windows[picks]
         noise = rng.standard_normal((len(batch), CODE_SIZE), np.float32)
         for index, (real, fake) in enumerate([(batch, generator(noise)), (noise, encoder(batch))]):
             critic, critic_optimiser = critics[index]
             loss, gradient = critic_gradient(critic, real, fake, rng.random((len(batch), 1), np.float32))
             critic_optimiser.step(gradient, LEARNING_RATE)
             tallies[index] += loss, 1
-        if step % CRITIC_STEPS == 0 or at + BATCH_SIZE >= len(windows):
+        if step % CRITIC_STEPS == 0:
             loss, mse, gradient = generator_gradient(networks, batch, noise)
             optimiser.step(gradient, LEARNING_RATE)
             tallies[2:] += (loss, 1), (mse, 1)

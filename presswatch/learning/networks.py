@@ -18,6 +18,7 @@ import pyarrow as pa
 from presswatch.functions.arrow import to_arrow
 
 LEAK = 0.2
+_FIRST_ACTIVATIONS = {"lstm": 1.0, "relu": 0.1}
 
 # Per layer, its inputs and the derivative of its outputs by its pre-activations.
 Tape = list[tuple[np.ndarray, np.ndarray]]
@@ -35,7 +36,7 @@ def _activate(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if kind == "relu":
         return np.maximum(z, 0), z > 0
     if kind == "leaky":
-        slope = np.where(z > 0, 1, LEAK).astype(z.dtype)
+        slope = np.maximum(z > 0, z.dtype.type(LEAK))
         return z * slope, slope
     if kind == "tanh":
         y = np.tanh(z)
@@ -72,12 +73,20 @@ class Network:
         return cls([(kind, *weights.shape, len(bias)) for kind, weights, bias in layers], vector)
 
     @classmethod
-    def random(cls, kinds: Sequence[str], widths: Sequence[int], rng: np.random.Generator) -> Network:
-        """Fresh dense layers; `widths` starts with the input's. Biases are positive so that no unit starts dead."""
-        layers = []
-        for kind, n_in, n_out in zip(kinds, widths, widths[1:]):
-            n_rows, bias = (4 * n_out, 0.5) if kind == "lstm" else (n_out, 0.1 if kind == "relu" else 0.0)
-            layers.append((kind, rng.normal(0, np.sqrt(2 / (n_in + n_out)), (n_rows, n_in)), np.full(n_rows, bias)))
+    def random(
+        cls, kinds: Sequence[str], widths: Sequence[int], rng: np.random.Generator, centre: float = 0.0
+    ) -> Network:
+        """Fresh dense layers; `widths` starts with the input's.
+
+        Biases are set so that an input of `centre` everywhere activates every unit and comes out as `centre`.
+        Otherwise a narrow bottleneck often dies in the first steps, and the network learns only the medians.
+        """
+        layers, typical = [], np.full((1, widths[0]), centre)
+        for number, (kind, n_in, n_out) in enumerate(zip(kinds, widths, widths[1:]), start=1):
+            weights = rng.normal(0, np.sqrt(2 / (n_in + n_out)), (4 * n_out if kind == "lstm" else n_out, n_in))
+            z = np.full((1, len(weights)), centre if number == len(kinds) else _FIRST_ACTIVATIONS.get(kind, 0.0))
+            layers.append((kind, weights, (z - typical @ weights.T)[0]))
+            typical = _activate(kind, z)[0]
         return cls.of(layers, np.float32)
 
     @classmethod
@@ -141,17 +150,26 @@ class Adam:
     """The Adam optimiser (Kingma and Ba, 2015). It eases in, because it starts anew after every averaging."""
 
     WARM_UP_STEPS = 10
+    MEAN_DECAY = 0.9
+    SQUARE_DECAY = 0.999
 
     def __init__(self, network: Network):
         self._vector, self._steps = network.vector, 0
-        self._mean, self._square = np.zeros_like(network.vector), np.zeros_like(network.vector)
+        self._sum, self._squares = np.zeros_like(network.vector), np.zeros_like(network.vector)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
-        """Move the network's parameters in place."""
+        """Move the network's parameters in place. `gradient` is used up as working space."""
         self._steps += 1
-        # Without this floor the moments of dead units decay into subnormal numbers, which are very slow.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.001 * (gradient * gradient - self._square)
-        rate *= min(1, self._steps / self.WARM_UP_STEPS) * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._vector -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        # Without this floor the sums of dead units decay into subnormal numbers, which are very slow.
+        gradient += 1e-12
+        self._sum *= self.MEAN_DECAY
+        self._sum += gradient
+        self._squares *= self.SQUARE_DECAY
+        self._squares += np.square(gradient, out=gradient)
+
+        n_summed, n_squared = ((1 - d**self._steps) / (1 - d) for d in (self.MEAN_DECAY, self.SQUARE_DECAY))
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-7
+        np.divide(self._sum, move, out=move)
+        move *= rate * min(1, self._steps / self.WARM_UP_STEPS) * n_squared**0.5 / n_summed
+        self._vector -= move

@@ -56,11 +56,16 @@ def _teach(x: np.ndarray, teacher: Network) -> tuple[np.ndarray, ...]:
     return (teacher(x),)
 
 
+def _regenerate(x: np.ndarray, encoder: Network, generator: Network) -> tuple[np.ndarray, ...]:
+    return (generator(encoder(x)),)
+
+
 ONE_CLASS = Scorer(("one_class",), "decision double", _decide)
 AUTOENCODER = Scorer(
     ("scaler", "autoencoder"), "errors array<double>, loss_mae double, test_mean double, pred_mean double", _reconstruct
 )
 DISTILLED = Scorer(("student", "teacher"), "loss_mae double", _blend)
+REGENERATED_WINDOW = Scorer(("encoder", "generator"), "regenerated array<double>", _regenerate)
 TEACHER_OUTPUT = Scorer(("teacher",), "guide array<double>", _teach)
 
 

@@ -1,16 +1,28 @@
-"""Row-level cleaning, de-duplication and reshaping."""
+"""Row-level cleaning and de-duplication."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from presswatch.functions.parsing import finite, parse_number
 
 
+def conform(rows: DataFrame, schema: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """The columns of a schema, in its names and types. Case is ignored; absent or unreadable values become null."""
+    rows = rows.withColumnsRenamed(dict(renames or {}))
+    present = {column.lower() for column in rows.columns}
+    return rows.select(
+        *(
+            (F.col(field.name) if field.name in present else F.lit(None)).try_cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(schema)
+        )
+    )
+
+
 def drop_sentinels(rows: DataFrame, sentinels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Drop rows in which a column holds one of its sentinel texts. Nulls stay."""
     for column, texts in sentinels.items():
@@ -36,25 +48,3 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
-def latest_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and `field_name`, with the value that was written last, even if that is null."""
-    return points.groupBy(*keys, "field_name").agg(F.max_by("field_value", "point_id").alias("field_value"))
-
-
-def pivot_fields(points: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per key with a column per field, holding the value that was written last. Takes one shuffle."""
-    return points.groupBy(*keys).agg(
-        *(F.expr(f"max_by(field_value, if(field_name = '{name}', point_id, NULL)) AS {name}") for name in fields)
-    )
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def unpivot_structs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """Turn one struct column per feature into one row per feature, with the struct's fields as columns."""
-    return rows.unpivot(list(keys), list(columns), name, "_fields").select(*keys, name, "_fields.*")

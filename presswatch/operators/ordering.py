@@ -18,7 +18,9 @@ from presswatch.sources.scratch import stage
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by `keys` for work that is heavy per byte, which adaptive execution would merge into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    settings = rows.sparkSession.conf
+    before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(before_merging or settings.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def expand(rows: DataFrame, keys: Sequence[str], count: str, name: str, chunk: int = 4096) -> DataFrame:

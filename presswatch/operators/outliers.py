@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions.aggregates import TOLERANCE, mean, round_half_even, sample_deviation
-from presswatch.operators.cleaning import unpivot_structs
 from presswatch.operators.joins import Lookup, attach, join_on
-from presswatch.operators.quantiles import GroupQuantiles, approximate_quantiles, group_quantiles
+from presswatch.operators.quantiles import GroupQuantiles, group_quantiles, sketched_quantiles
+from presswatch.operators.reshaping import column_name, melt
 
 
-def _within(value: str, lower: str, upper: str) -> str:
-    return f"{value} BETWEEN {lower} - {TOLERANCE} AND {upper} + {TOLERANCE}"
+def _outside(column: str) -> str:
+    """Whether a value is null or beyond the joined bounds `_<column>_lower` and `_<column>_upper`."""
+    return f"NOT ({column} >= _{column}_lower - {TOLERANCE} AND {column} <= _{column}_upper + {TOLERANCE}) <=> true"
 
 
 class QuantileFence:
     """Removes gross outliers column after column; each column's quantiles come from the survivors so far.
 
-    A row survives a step if its value lies at most `reach` spans outside the span between the two quantiles. Rows
-    are never shuffled or rewritten: each step is one aggregation over the input joined to the quantiles found so far.
+    A row survives a step if its value lies at most `reach` spans outside the span between the two quantiles, which
+    are exact unless a `rank_error` is allowed. Rows are never shuffled or rewritten: each step is one aggregation
+    over the input joined to the bounds found so far.
     """
 
     def __init__(
@@ -31,60 +33,58 @@ class QuantileFence:
         columns: Sequence[str],
         shares: tuple[float, float] = (0.025, 0.975),
         reach: float = 1.5,
-        approximate: bool = False,
+        rank_error: float | None = None,
     ):
-        self._keys, self._columns, self._reach = keys, columns, reach
-        exact = None if approximate else GroupQuantiles(rows, keys)
-        self._bounded = rows
+        self._rows, self._keys, self._columns = rows, keys, columns
+        exact = None if rank_error else GroupQuantiles(rows, keys, columns)
+        self._bounds = None
         for step, column in enumerate(columns):
-            alive = self._bounded.withColumn(column, F.expr(f"if({self._passes(step)}, {column}, NULL)"))
-            earlier = [F.expr(f"first({name}_quantiles) AS {name}_quantiles") for name in columns[:step]]
+            alive = self._with_steps_passed(step).withColumn(column, F.expr(f"if(passed = {step}, {column}, NULL)"))
             if exact:
-                found = exact.of(alive, [column], shares, earlier)
+                found = exact.of(alive, [column], shares)
             else:
-                sketch = approximate_quantiles(column, shares).alias(f"{column}_quantiles")
-                found = alive.groupBy(*keys).agg(sketch, *earlier)
-            self._quantiles = Lookup(found, keys)
-            self._bounded = self._quantiles.attach(rows)
+                sketch = sketched_quantiles(column, shares, rank_error)
+                found = alive.groupBy(*keys).agg(sketch.alias(f"{column}_quantiles"))
+            low, high = (f"{column}_quantiles[{side}]" for side in (0, 1))
+            slack = f"{reach!r}D * ({high} - {low})"
+            found = found.selectExpr("*", f"{low} - {slack} AS _{column}_lower", f"{high} + {slack} AS _{column}_upper")
+            self._bounds = Lookup(self._bounds.attach(found) if step else found, keys)
 
     def survivors(self) -> DataFrame:
         """The rows that pass every step."""
-        kept = self._bounded.where(self._passes(len(self._columns)))
-        return kept.drop(*(f"{column}_quantiles" for column in self._columns))
+        n_steps = len(self._columns)
+        return self._with_steps_passed(n_steps).where(F.col("passed") == n_steps).select(self._rows.columns)
 
     def steps(self, name: str) -> DataFrame:
         """One row per group and step: its column as `name`, quantiles, bounds, and row counts before and after."""
-        counts = ", ".join(f"count_if({self._passes(step)})" for step in range(len(self._columns) + 1))
-        alive = self._bounded.groupBy(*self._keys).agg(F.expr(f"array({counts}) AS alive"))
-        described = {}
-        for step, column in enumerate(self._columns):
-            lower, upper = self._bounds(column)
-            described[column] = F.expr(
-                f"struct({step + 1} AS step, {column}_quantiles[0] AS q_low, {column}_quantiles[1] AS q_high, "
-                f"{lower} AS lower_bound, {upper} AS upper_bound, "
-                f"alive[{step}] AS rows_in, alive[{step + 1}] AS rows_kept)"
-            )
-        return unpivot_structs(self._quantiles.attach(alive).withColumns(described), self._keys, self._columns, name)
-
-    def _bounds(self, column: str) -> tuple[str, str]:
-        low, high = f"{column}_quantiles[0]", f"{column}_quantiles[1]"
-        slack = f"{self._reach!r}D * ({high} - {low})"
-        return f"({low} - {slack})", f"({high} + {slack})"
-
-    def _passes(self, n_steps: int) -> str:
-        return " AND ".join(["true", *(_within(column, *self._bounds(column)) for column in self._columns[:n_steps])])
+        described = (
+            f"struct({step} AS step, '{column}' AS {name}, {column}_quantiles[0] AS q_low, "
+            f"{column}_quantiles[1] AS q_high, _{column}_lower AS lower_bound, _{column}_upper AS upper_bound)"
+            for step, column in enumerate(self._columns, start=1)
+        )
+        counts = self._with_steps_passed(len(self._columns)).groupBy(*self._keys, "passed").count()
+        steps = self._bounds.attach(counts).selectExpr(*self._keys, f"inline(array({', '.join(described)}))", "passed", "count")
+        return steps.groupBy(*steps.columns[:-2]).agg(
+            F.expr("sum(if(passed >= step - 1, count, 0)) AS rows_in"),
+            F.expr("sum(if(passed >= step, count, 0)) AS rows_kept"),
+        )
+
+    def _with_steps_passed(self, n_steps: int) -> DataFrame:
+        """The rows with the number of the first `n_steps` steps that they have `passed`."""
+        if not n_steps:
+            return self._rows.withColumn("passed", F.lit(0))
+        failures = " ".join(f"WHEN {_outside(column)} THEN {i}" for i, column in enumerate(self._columns[:n_steps]))
+        return self._bounds.attach(self._rows).withColumn("passed", F.expr(f"CASE {failures} ELSE {n_steps} END"))
 
 
 def mask_tails(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: tuple[float, float] = (0.05, 0.95)
 ) -> DataFrame:
     """Blank each column's values outside its group's two quantiles. Every row stays."""
-    bounded = attach(rows, group_quantiles(rows, keys, columns, shares), keys)
-    masked = {
-        column: F.expr(f"if({_within(column, f'{column}_quantiles[0]', f'{column}_quantiles[1]')}, {column}, NULL)")
-        for column in columns
-    }
-    return bounded.withColumns(masked).select(rows.columns)
+    ends = (f"{name}_quantiles[{i}] AS _{name}_{end}" for name in columns for i, end in enumerate(("lower", "upper")))
+    bounded = attach(rows, group_quantiles(rows, keys, columns, shares).selectExpr(*keys, *ends), keys)
+    masked = (f"if({_outside(name)}, NULL, {name}) AS {name}" if name in columns else name for name in rows.columns)
+    return bounded.selectExpr(*masked)
 
 
 def sigma_limits(
@@ -94,24 +94,21 @@ def sigma_limits(
 
     Gives one row per group and column, called `name`, that has at least two values.
     """
-    moments = Lookup(
-        rows.groupBy(*keys).agg(
-            F.array(*map(mean, columns)).alias("centre"),
-            F.array(*map(sample_deviation, columns)).alias("deviation"),
-        ),
-        keys,
+    values, series = melt(rows, keys, columns), [*keys, "index"]
+    centre, slack = mean("value"), n_sigma * sample_deviation("value")
+    limits = values.groupBy(*series).agg(
+        F.count("value").alias("n_values"), (centre - slack).alias("lower_limit"), (centre + slack).alias("upper_limit")
     )
-    counts, described = [], {}
-    for i, column in enumerate(columns):
-        lower, upper = (f"centre[{i}] {sign} {n_sigma!r}D * deviation[{i}]" for sign in "-+")
-        below, above = f"{column} < {lower} - {TOLERANCE}", f"{column} > {upper} + {TOLERANCE}"
-        counts.append(F.expr(f"array(count({column}), count_if({below}), count_if({above})) AS {column}"))
-        described[column] = F.expr(
-            f"struct({column}[0] AS n_values, {lower} AS lower_limit, {upper} AS upper_limit, "
-            f"{column}[1] AS n_below, {column}[2] AS n_above)"
-        )
-    counted = join_on(moments.attach(rows).groupBy(*keys).agg(*counts), moments.table, keys)
-    return unpivot_structs(counted.withColumns(described), keys, columns, name).where("n_values >= 2")
+    limits = Lookup(limits.where("n_values >= 2"), series)
+    below, above = f"value < lower_limit - {TOLERANCE}", f"value > upper_limit + {TOLERANCE}"
+    beyond = (
+        limits.attach(values)
+        .where(f"{below} OR {above}")
+        .groupBy(*series)
+        .agg(F.expr(f"count_if({below}) AS n_below"), F.expr(f"count_if({above}) AS n_above"))
+    )
+    counted = join_on(limits.table, beyond, series, "left").fillna(0, ["n_below", "n_above"])
+    return counted.withColumn("index", column_name(columns)).withColumnRenamed("index", name)
 
 
 def alarm_bounds(

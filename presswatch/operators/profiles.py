@@ -1,4 +1,4 @@
-"""Descriptive statistics per group. Columns are aggregated side by side, and only the small result is unpivoted."""
+"""Descriptive statistics per group."""
 
 from __future__ import annotations
 
@@ -8,73 +8,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswatch.functions.aggregates import TOLERANCE, adjusted_skewness, correlation, mean, sample_deviation
-from presswatch.operators.cleaning import unpivot_structs
 from presswatch.operators.joins import Lookup, join_on
-from presswatch.operators.quantiles import approximate_quantiles, group_quantiles
+from presswatch.operators.quantiles import group_quantiles, sketched_quantiles
+from presswatch.operators.reshaping import column_name, melt
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Sketch sizes: ranks within 0.1%, and distinct counts with a standard error of 0.8%.
-_QUARTILE_ACCURACY = 1_000
+# Sketched quartiles are within this share of their rank; distinct counts have a standard error of 0.8%.
+_RANK_ERROR = 0.005
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _name_quartiles(rows: DataFrame) -> DataFrame:
-    quartiles = {f"q{int(100 * share)}": F.col("quartiles")[i] for i, share in enumerate(QUARTILES)}
-    return rows.withColumns(quartiles).drop("quartiles")
+def _summarise(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """`n_values` and further aggregates of `value`, per group and column `index`."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return melt(rows, keys, columns).groupBy(*keys, "index").agg(F.count("value").alias("n_values"), *named)
+
+
+def _five_numbers(quartiles: str) -> list[Column | str]:
+    return ["min_value", *(F.col(quartiles)[i].alias(f"q{25 * (i + 1)}") for i in range(3)), "max_value"]
 
 
 def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, in one row per group and column."""
-    moments = [
-        F.struct(
-            F.expr(f"count({column}) AS n_values"),
-            mean(column).alias("mean_value"),
-            sample_deviation(column).alias("std_value"),
-            F.expr(f"min({column}) AS min_value"),
-            F.expr(f"max({column}) AS max_value"),
-        ).alias(f"{column}_moments")
-        for column in columns
-    ]
-    paired = {
-        column: F.expr(f"struct({column}_moments AS moments, {column}_quantiles AS quartiles)") for column in columns
-    }
-    wide = group_quantiles(rows, keys, columns, QUARTILES, moments).withColumns(paired)
-    long = _name_quartiles(unpivot_structs(wide, keys, columns, name).select(*keys, name, "moments.*", "quartiles"))
-    return long.select(
-        *keys, name, "n_values", "mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"
+    extremes = {"min_value": F.min("value"), "max_value": F.max("value")}
+    moments = _summarise(rows, keys, columns, mean_value=mean("value"), std_value=sample_deviation("value"), **extremes)
+    quartiles = melt(group_quantiles(rows, keys, columns, QUARTILES), keys, [f"{name}_quantiles" for name in columns])
+    return join_on(moments, quartiles, [*keys, "index"]).select(
+        *keys, column_name(columns).alias(name), "n_values", "mean_value", "std_value", *_five_numbers("value")
     )
 
 
 def describe_by_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """Exact count, mean and extremes with approximate quartiles and distinct count, from one scan."""
-    summaries = (
-        F.struct(
-            F.expr(f"count({column}) AS n_values"),
-            mean(column).alias("mean_value"),
-            F.expr(f"min({column}) AS min_value"),
-            F.expr(f"max({column}) AS max_value"),
-            approximate_quantiles(column, QUARTILES, _QUARTILE_ACCURACY).alias("quartiles"),
-            F.expr(
-                f"hll_sketch_estimate(hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), "
-                f"{_DISTINCT_SKETCH_BITS})) AS n_distinct"
-            ),
-        ).alias(column)
-        for column in columns
-    )
-    long = _name_quartiles(unpivot_structs(rows.groupBy(*keys).agg(*summaries), keys, columns, name))
-    return long.where("n_values > 0").select(
-        *keys, name, "n_values", "mean_value", "min_value", "q25", "q50", "q75", "max_value", "n_distinct"
+    """Exact count, mean and extremes with approximate quartiles and distinct count, in bounded memory per group."""
+
+    def sketches(column: str) -> Column:
+        distinct = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_DISTINCT_SKETCH_BITS})"
+        quartiles = sketched_quantiles(column, QUARTILES, _RANK_ERROR).alias("quartiles")
+        return F.struct(quartiles, F.expr(f"hll_sketch_estimate({distinct}) AS n_distinct")).alias(column)
+
+    # Sketches stay side by side: with a group per column, Spark would soon resort to sorting the values.
+    sketched = melt(rows.groupBy(*keys).agg(*map(sketches, columns)), keys, columns)
+    exact = _summarise(rows, keys, columns, mean_value=mean("value"), min_value=F.min("value"), max_value=F.max("value"))
+    return join_on(exact.where("n_values > 0"), sketched, [*keys, "index"]).select(
+        *keys,
+        column_name(columns).alias(name),
+        "n_values",
+        "mean_value",
+        *_five_numbers("value.quartiles"),
+        "value.n_distinct",
     )
 
 
 def skewness_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """Number of values and bias-adjusted skewness, in one row per group and column."""
-    summaries = (
-        F.struct(F.expr(f"count({column}) AS n_values"), adjusted_skewness(column).alias("skewness")).alias(column)
-        for column in columns
-    )
-    return unpivot_structs(rows.groupBy(*keys).agg(*summaries), keys, columns, name)
+    summaries = _summarise(rows, keys, columns, skewness=adjusted_skewness("value"))
+    return summaries.select(*keys, column_name(columns).alias(name), "n_values", "skewness")
 
 
 def null_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

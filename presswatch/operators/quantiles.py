@@ -1,72 +1,120 @@
 """Exact interpolated quantiles of groups of any size.
 
 Spark's `percentile` counts equal values before the shuffle, but one task then holds all distinct values of a group.
-For a large group, a sketch first finds a narrow bracket that is certain to contain the wanted rank. Clamping all
-values into that bracket changes no order statistic inside it, and leaves under a thousandth of them distinct.
+That suits sensors of limited resolution. Where a group has too many distinct values, histograms first close in on a
+narrow bracket around the wanted rank. Clamping all values into that bracket changes no order statistic inside it,
+and leaves few of them distinct.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswatch.operators.joins import Lookup, attach
+from presswatch.operators.reshaping import melt
 from presswatch.session import limit
 
-SKETCH_ACCURACY = 10_000
+_BINS = 4096
 
 
-def _sql_array(shares: Sequence[float]) -> str:
-    return f"array({', '.join(f'{share!r}D' for share in shares)})"
-
-
-def approximate_quantiles(value: str, shares: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> Column:
-    """Values whose ranks are within `1 / accuracy` of the wanted shares, from a sketch of bounded size."""
-    return F.expr(f"percentile_approx({value}, {_sql_array(shares)}, {accuracy})")
+def sketched_quantiles(value: str, shares: Sequence[float], rank_error: float) -> Column:
+    """Approximate quantiles from a KLL sketch, sized so that `rank_error` is about ten standard errors."""
+    sketch = f"kll_sketch_agg_double({value}, {round(12 / rank_error)})"
+    ranks = ", ".join(f"{share!r}D" for share in shares)
+    return F.expr(f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)")
 
 
 class GroupQuantiles:
     """Exact quantiles per group. Finds the large groups once, and then serves these rows or any subset of them."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = keys
-        self._max_rows = limit(rows.sparkSession, "maxGroupRows")
-        large = rows.groupBy(*keys).count().where(F.col("count") > self._max_rows).select(*keys)
-        self._large = None if large.isEmpty() else Lookup(large, keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]):
+        self._keys, self._max_values = keys, limit(rows.sparkSession, "maxGroupValues")
+        self._large = None
+        many_rows = rows.groupBy(*keys).count().where(F.col("count") > self._max_values).drop("count")
+        if many_rows.isEmpty():
+            return
+        extents = (
+            melt(attach(rows, many_rows, keys), keys, columns)
+            .groupBy(*keys, "index")
+            .agg(F.expr("array(min(value), max(value)) AS extent"), F.approx_count_distinct("value").alias("n_values"))
+            .groupBy(*keys)
+            .agg(
+                F.max("n_values").alias("n_values"),
+                *(F.expr(f"max(extent) FILTER (WHERE index = {i}) AS _{name}_extent") for i, name in enumerate(columns)),
+            )
+        )
+        large = Lookup(extents.where(F.col("n_values") > self._max_values).drop("n_values"), keys)
+        self._large = None if large.table.isEmpty() else large
 
     def of(
         self, rows: DataFrame, columns: Sequence[str], shares: Sequence[float], also: Sequence[Column] = ()
     ) -> DataFrame:
         """One row per group with an array `<column>_quantiles` per column and the further aggregates in `also`."""
-        if self._large is None:
-            quantiles = [f"percentile({column}, {_sql_array(shares)})" for column in columns]
-        else:
+
+        def quantiles(index: int, column: str) -> str:
+            if self._large is None:
+                return f"percentile({column}, array({', '.join(f'{share!r}D' for share in shares)}))"
+            # Small groups have null brackets, which `least` and `greatest` skip.
+            clamped = "if({0} IS NULL, NULL, least(greatest({0}, _low_{1}_{2}), _high_{1}_{2}))"
+            parts = (f"percentile({clamped.format(column, index, j)}, {share!r}D)" for j, share in enumerate(shares))
+            return f"array({', '.join(parts)})"
+
+        if self._large is not None:
             rows = attach(rows, self._brackets(rows, columns, shares), self._keys, "left")
-            quantiles = [self._within_brackets(column, shares) for column in columns]
-        named = (F.expr(f"{sql} AS {column}_quantiles") for sql, column in zip(quantiles, columns))
+        named = (F.expr(f"{quantiles(index, column)} AS {column}_quantiles") for index, column in enumerate(columns))
         return rows.groupBy(*self._keys).agg(*named, *also)
 
     def _brackets(self, rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-        # The margin covers the sketch's error and both neighbours of an interpolated rank.
-        margin = 3 / SKETCH_ACCURACY + 3 / self._max_rows
-        ends = [min(max(share + side * margin, 0.0), 1.0) for share in shares for side in (-1, 1)]
-        sketches = (approximate_quantiles(column, ends).alias(f"_{column}_brackets") for column in columns)
-        return self._large.attach(rows, "left_semi").groupBy(*self._keys).agg(*sketches)
+        """Per large group, the ends `_low_<column index>_<share index>` and `_high_...` of narrow enough brackets."""
+        series = [*self._keys, "index"]
+        values = melt(self._large.attach(rows, "left_semi"), self._keys, columns).dropna(subset="value")
+        extents = melt(self._large.table, self._keys, [f"_{column}_extent" for column in columns])
+        widest = extents.selectExpr(*series, "value[0] AS low", "value[1] AS high")
+        brackets = Lookup(widest.select("*", F.posexplode(F.lit(list(shares))).alias("share_no", "share")), series)
+        while True:
+            brackets = Lookup(self._narrow(brackets.attach(values), [*series, "share_no", "share"]), series)
+            if brackets.table.where(F.col("n_inside") > self._max_values).isEmpty():
+                break
+        ends = (
+            F.expr(f"max({end}) FILTER (WHERE index = {i} AND share_no = {j}) AS _{end}_{i}_{j}")
+            for i in range(len(columns))
+            for j in range(len(shares))
+            for end in ("low", "high")
+        )
+        return brackets.table.groupBy(*self._keys).agg(*ends)
 
     @staticmethod
-    def _within_brackets(column: str, shares: Sequence[float]) -> str:
-        # Small groups have null brackets, which `least` and `greatest` skip.
-        def quantile(index: int, share: float) -> str:
-            low, high = (f"_{column}_brackets[{2 * index + side}]" for side in (0, 1))
-            return f"percentile(if({column} IS NULL, NULL, least(greatest({column}, {low}), {high})), {share!r}D)"
-
-        return f"array({', '.join(quantile(index, share) for index, share in enumerate(shares))})"
+    def _narrow(bracketed: DataFrame, target: Sequence[str]) -> DataFrame:
+        """Shrink each bracket to the bin that holds the rank, or to the gap between two bins that it falls into."""
+        bin_no = F.expr(
+            f"CASE WHEN value < low THEN -1 WHEN value > high THEN {_BINS + 1} WHEN value = low THEN 0 "
+            f"ELSE floor((value - low) / (high - low) * {_BINS}) END"
+        )
+        bins = bracketed.groupBy(*target, bin_no).agg(
+            F.min("value").alias("least"), F.max("value").alias("most"), F.count("*").alias("n")
+        )
+        all_bins = Window.partitionBy(*target)
+        places = {
+            "rank": F.col("share") * (F.sum("n").over(all_bins) - 1),
+            "n_so_far": F.sum("n").over(all_bins.orderBy("least")),
+        }
+        return (
+            bins.withColumns(places)
+            .where("n_so_far > floor(rank) AND n_so_far - n <= ceil(rank)")
+            .groupBy(*target)
+            .agg(
+                F.expr("if(count(*) = 1, min(least), min(most)) AS low"),
+                F.expr("if(count(*) = 1, max(most), max(least)) AS high"),
+                F.expr("if(count(*) = 1 AND min(least) < max(most), sum(n), 0) AS n_inside"),
+            )
+        )
 
 
 def group_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float], also: Sequence[Column] = ()
 ) -> DataFrame:
     """Exact quantiles of several columns per group; see `GroupQuantiles.of`. Reads `rows` more than once."""
-    return GroupQuantiles(rows, keys).of(rows, columns, shares, also)
+    return GroupQuantiles(rows, keys, columns).of(rows, columns, shares, also)

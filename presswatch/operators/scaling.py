@@ -6,57 +6,64 @@ A *scaler* is a table with one row per group and the arrays `features`, `origin`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions.aggregates import adjusted_skewness, mean, population_deviation
 from presswatch.operators.joins import attach
+from presswatch.operators.reshaping import gather, melt
 
 FILL_STRATEGIES = ("column_mean", "row_mean", "zero")
 
+_UNITS = "transform(spread, size -> if(size = 0, 1, size))"
 
-def _fit(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], origins: Iterable[Column], spreads: Iterable[Column]
+
+def _per_column(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per group with, for each aggregate of `value`, an array over the columns."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return gather(melt(rows, keys, columns).groupBy(*keys, "index").agg(*named), keys, list(aggregates))
+
+
+def _transform(
+    rows: DataFrame, parameters: DataFrame, keys: Sequence[str], columns: Sequence[str], formula: str, **arrays: str
 ) -> DataFrame:
-    fitted = rows.groupBy(*keys).agg(F.array(*origins).alias("origin"), F.array(*spreads).alias("spread"))
-    return fitted.withColumn("features", F.lit(list(columns)))
+    """Replace each column by a formula of its `{value}` and of its elements in its group's parameter arrays."""
+    elements = {f"_{name}_{i}": f"{array}[{i}]" for name, array in arrays.items() for i in range(len(columns))}
+    flat = parameters.selectExpr(*keys, *(f"{element} AS {name}" for name, element in elements.items()))
+    results = {
+        column: formula.format(value=column, **{name: f"_{name}_{i}" for name in arrays})
+        for i, column in enumerate(columns)
+    }
+    return attach(rows, flat, keys, "left").selectExpr(*(f"{results.get(name, name)} AS {name}" for name in rows.columns))
 
 
 def fit_standard(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A scaler to z-scores, by mean and population standard deviation."""
-    return _fit(rows, keys, columns, map(mean, columns), map(population_deviation, columns))
+    fitted = _per_column(rows, keys, columns, origin=mean("value"), spread=population_deviation("value"))
+    return fitted.withColumn("features", F.lit(list(columns)))
 
 
 def fit_minmax(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A scaler that takes the fitted rows to the range from 0 to 1."""
-    ranges = (F.expr(f"max({column}) - min({column})") for column in columns)
-    return _fit(rows, keys, columns, map(F.min, columns), ranges)
-
-
-def _apply(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], columns: Sequence[str], formula: str) -> DataFrame:
-    mapped = {
-        column: F.expr(formula.format(value=column, origin=f"origin[{i}]", unit=f"if(spread[{i}] = 0, 1, spread[{i}])"))
-        for i, column in enumerate(columns)
-    }
-    fitted = attach(rows, scaler.select(*keys, "origin", "spread"), keys, "left")
-    return fitted.withColumns(mapped).drop("origin", "spread")
+    fitted = _per_column(rows, keys, columns, origin=F.min("value"), spread=F.max("value") - F.min("value"))
+    return fitted.withColumn("features", F.lit(list(columns)))
 
 
 def scale(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Apply a scaler, without clipping. Groups that it does not know get nulls."""
-    return _apply(rows, scaler, keys, columns, "({value} - {origin}) / {unit}")
+    return _transform(rows, scaler, keys, columns, "({value} - {origin}) / {unit}", origin="origin", unit=_UNITS)
 
 
 def unscale(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Undo `scale`."""
-    return _apply(rows, scaler, keys, columns, "{value} * {unit} + {origin}")
+    return _transform(rows, scaler, keys, columns, "{value} * {unit} + {origin}", origin="origin", unit=_UNITS)
 
 
 def scaler_layers() -> Column:
     """A scaler's row as the single `scale` layer in which the model store keeps it."""
-    factors = "transform(spread, unit -> 1 / if(unit = 0, 1, unit))"
+    factors = f"transform({_UNITS}, unit -> 1 / unit)"
     shifts = f"zip_with(origin, {factors}, (start, factor) -> -start * factor)"
     return F.expr(f"array(struct('scale' AS kind, array({factors}) AS weights, {shifts} AS bias))")
 
@@ -65,43 +72,31 @@ def scale_by_layer(
     rows: DataFrame, models: DataFrame, name: str, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Apply the stored `scale` layer in column `name` of `models`. Groups without one get nulls."""
-    layer = models.selectExpr(*keys, f"{name}[0].weights[0] AS factor", f"{name}[0].bias AS shift")
-    scaled = {column: F.expr(f"{column} * factor[{i}] + shift[{i}]") for i, column in enumerate(columns)}
-    return attach(rows, layer, keys, "left").withColumns(scaled).drop("factor", "shift")
+    arrays = {"factor": f"{name}[0].weights[0]", "shift": f"{name}[0].bias"}
+    return _transform(rows, models, keys, columns, "{value} * {factor} + {shift}", **arrays)
 
 
 def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], strategy: str = "column_mean") -> DataFrame:
     """Replace nulls by the group's column mean, the row's own mean or zero, and count the cells in `n_filled`."""
-
-    def n_present() -> Column:
-        return F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in columns))
-
+    if strategy not in FILL_STRATEGIES:
+        raise ValueError(f"Unknown strategy {strategy!r}; choose one of {', '.join(FILL_STRATEGIES)}.")
+    n_present = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
+    rows = rows.withColumn("_n_before", F.expr(n_present))
     if strategy == "column_mean":
-        rows = attach(rows, rows.groupBy(*keys).agg(F.array(*map(mean, columns)).alias("_fill")), keys)
-        fills = [f"_fill[{i}]" for i in range(len(columns))]
-    elif strategy == "row_mean":
-        total = F.expr(" + ".join(f"coalesce({column}, 0)" for column in columns))
-        rows = rows.withColumn("_fill", F.try_divide(total, n_present()))
-        fills = ["_fill"] * len(columns)
-    elif strategy == "zero":
-        fills = ["0D"] * len(columns)
+        means = _per_column(rows, keys, columns, mean=mean("value"))
+        filled = _transform(rows, means, keys, columns, "coalesce({value}, {mean})", mean="mean")
     else:
-        raise ValueError(f"Unknown strategy {strategy!r}; choose one of {', '.join(FILL_STRATEGIES)}.")
-    return (
-        rows.withColumn("_n_before", n_present())
-        .withColumns({column: F.expr(f"coalesce({column}, {fill})") for column, fill in zip(columns, fills)})
-        .withColumn("n_filled", n_present() - F.col("_n_before"))
-        .drop("_fill", "_n_before")
-    )
+        total = " + ".join(f"coalesce({column}, 0)" for column in columns)
+        rows = rows.withColumn("_fill", F.expr(f"try_divide({total}, _n_before)" if strategy == "row_mean" else "0D"))
+        filled = rows.withColumns({column: F.coalesce(column, "_fill") for column in columns})
+    return filled.withColumn("n_filled", F.expr(f"{n_present} - _n_before")).drop("_fill", "_n_before")
 
 
 def log_skewed(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], threshold: float = 2.0) -> DataFrame:
     """Take `log10(x + |min| + 1)` of the columns whose skewness in the group exceeds `threshold`; adds `n_logged`."""
-    shifts = (F.when(adjusted_skewness(column) > threshold, F.expr(f"abs(min({column}))")) for column in columns)
-    chosen = rows.groupBy(*keys).agg(F.array(*shifts).alias("shift"))
-    chosen = chosen.withColumn("n_logged", F.size(F.array_compact("shift")))
+    shift = F.when(adjusted_skewness("value") > threshold, F.abs(F.min("value")))
+    chosen = _per_column(rows, keys, columns, shift=shift).withColumn("n_logged", F.size(F.array_compact("shift")))
     logged = {
-        column: F.expr(f"if(shift[{i}] IS NULL, {column}, log10({column} + shift[{i}] + 1))")
-        for i, column in enumerate(columns)
+        column: F.expr(f"coalesce(log10({column} + shift[{i}] + 1), {column})") for i, column in enumerate(columns)
     }
     return attach(rows, chosen, keys).withColumns(logged).drop("shift")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions.aggregates import TOLERANCE, mean, sample_deviation
-from presswatch.operators.cleaning import stack
 from presswatch.operators.joins import Lookup, attach, join_on
 from presswatch.operators.ordering import expand, number_rows, stretches
 from presswatch.operators.quantiles import group_quantiles
+from presswatch.operators.reshaping import stack
 
 # Ways to summarise a bucket, besides the median.
 BUCKET_METHODS = {"mean": mean, "min": F.min, "max": F.max, "sum": F.sum, "std": sample_deviation}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF, run_date
 from presswatch.functions.vectors import DEFAULT_SEED
-from presswatch.operators.cleaning import stack
 from presswatch.operators.moments import PrincipalAxes
 from presswatch.operators.profiles import class_balance
+from presswatch.operators.reshaping import stack
 from presswatch.operators.splits import assign_folds, holdout, normal_only
 from presswatch.schemas import FENCE_SENSORS
 from presswatch.sources.tables import SourceLike, read_table
@@ -88,6 +88,5 @@ def augment_anomalies(
 
     origins = {"real": real, "synthetic": _principal_axes(stored.where("shot_class = 1"), ["factory"])}
     compared = stack(axes.explained(N_COMPONENTS).withColumn("origin", F.lit(name)) for name, axes in origins.items())
-    warehouse.report("augmented_variance", compared, day)
-    warehouse.report("augmented_balance", class_balance(stored, ["factory"], "shot_class"), day)
+    warehouse.report(day, augmented_variance=compared, augmented_balance=class_balance(stored, ["factory"], "shot_class"))
     return stored.drop("run_date")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF, days_before, run_date
 from presswatch.operators import scaling
-from presswatch.operators.cleaning import stack
 from presswatch.operators.outliers import QuantileFence, mask_tails
+from presswatch.operators.reshaping import stack
 from presswatch.plans.inputs import logged_shots
 from presswatch.schemas import BARRELS, DETECTOR_SENSORS, FENCE_SENSORS, SENSORS
 from presswatch.sources.tables import SourceLike
@@ -20,9 +20,9 @@ _FACTORY = ["factory"]
 
 
 def _fence_history(
-    spark: SparkSession, source: SourceLike, warehouse: WarehouseLike, as_of: datetime, approximate: bool
+    spark: SparkSession, source: SourceLike, warehouse: WarehouseLike, as_of: datetime, rank_error: float | None
 ) -> DataFrame:
-    fence = QuantileFence(logged_shots(spark, source), _FACTORY, FENCE_SENSORS, approximate=approximate)
+    fence = QuantileFence(logged_shots(spark, source), _FACTORY, FENCE_SENSORS, rank_error=rank_error)
     Warehouse.of(spark, warehouse).snapshots("snapshots/fenced_shots").write(fence.survivors(), run_date(as_of))
     return fence.steps("sensor")
 
@@ -31,15 +31,15 @@ def quantile_fence(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Remove gross outliers sensor after sensor, store the survivors, and return each step's bounds and counts."""
-    steps = _fence_history(spark, source, warehouse, as_of, approximate=False)
+    steps = _fence_history(spark, source, warehouse, as_of, rank_error=None)
     return steps.select("factory", "step", "sensor", "lower_bound", "upper_bound", "rows_in", "rows_kept")
 
 
 def approx_quantile_fence(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The outlier fence with sketched quantiles, which halves its scans of a large history."""
-    steps = _fence_history(spark, source, warehouse, as_of, approximate=True)
+    """The outlier fence with quantiles sketched to a thousandth of their rank: one scan per step on any history."""
+    steps = _fence_history(spark, source, warehouse, as_of, rank_error=0.001)
     return steps.select("factory", "step", "sensor", "q_low", "q_high", "rows_in", "rows_kept")
 
 

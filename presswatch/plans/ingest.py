@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF, days_before, inside_last_days, run_date
-from presswatch.operators.cleaning import blank_missing, drop_sentinels, first_per_key, pivot_fields, stack
+from presswatch.operators.cleaning import blank_missing, drop_sentinels, first_per_key
 from presswatch.operators.joins import as_of_join
 from presswatch.operators.profiles import null_profile
+from presswatch.operators.reshaping import pivot_fields, stack
 from presswatch.plans.inputs import IDLE_POLL, POLL_LOOKBACK_DAYS, cycle_points, first_polls, logged_shots, typed_polls
 from presswatch.schemas import (
     CHILLER_FIELDS,
@@ -54,7 +55,7 @@ def land_raw_shots(
     repeats = tallies.groupBy("factory").agg(
         F.count("offered").alias("offered_rows"), F.expr("count(offered) - count(landed) AS repeated_rows")
     )
-    warehouse.report("landed_shots", repeats, run_date(as_of))
+    warehouse.report(run_date(as_of), landed_shots=repeats)
     return zone.read().select(*SHOT_SUMMARY)
 
 
@@ -102,7 +103,7 @@ def clean_measurements(
     """
     warehouse = Warehouse.of(spark, warehouse)
     polls = stage(first_polls(spark, source, as_of))
-    warehouse.report("poll_nulls", null_profile(polls, ["factory"], ["shot_time", *POLL_FEATURES]), run_date(as_of))
+    warehouse.report(run_date(as_of), poll_nulls=null_profile(polls, ["factory"], ["shot_time", *POLL_FEATURES]))
     return warehouse.zone("clean/measurements").append(polls.dropna()).read()
 
 

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from presswatch.functions.parsing import parse_number, parse_time
 from presswatch.functions.times import inside_last_days
-from presswatch.operators.cleaning import (
-    blank_missing,
-    coerce_numeric,
-    drop_sentinels,
-    first_per_key,
-    latest_points,
-    pivot_fields,
-)
-from presswatch.schemas import POLL_FEATURES, POLL_KEY, READINGS, SHOT_KEY
+from presswatch.operators.cleaning import blank_missing, coerce_numeric, drop_sentinels, first_per_key
+from presswatch.operators.ordering import number_rows
+from presswatch.operators.reshaping import latest_points, pivot_fields
+from presswatch.schemas import POLL_FEATURES, POLL_KEY, READINGS, SERIES, SHOT_KEY
 from presswatch.sources.tables import SourceLike, read_table
 
 # Rows that are no shots: a logger's repeated header line, and a poll of a press that has no mould count.
@@ -82,3 +77,13 @@ def polls_with_all_fields(points: DataFrame, texts: Sequence[str] = ()) -> DataF
         F.map_from_entries(F.collect_list(entry)).alias("fields"),
         *(F.expr(f"max(field_value) FILTER (WHERE field_name = '{name}') AS {name}") for name in texts),
     )
+
+
+def vibration_readings(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """All readings of the vibration probes, with missing ones as null."""
+    return blank_missing(read_table(spark, source, "vibration_readings"), ["reading"])
+
+
+def in_series_order(readings: DataFrame) -> DataFrame:
+    """Readings with their `position` in the series: by time, then in the order in which they were stored."""
+    return number_rows(readings, SERIES, ["epoch_seconds", "reading_id"])

@@ -61,7 +61,7 @@ def _models_for(
     """The newest models that a scorer needs. Factories whose shots must go without are reported."""
     models = warehouse.models(source).load(*scorer.models)
     unscored = shots.groupBy("factory").agg(F.count("*").alias("n_shots")).join(models, "factory", "left_anti")
-    warehouse.report(f"{report}_unscored", unscored, run_date(as_of))
+    warehouse.report(run_date(as_of), **{f"{report}_unscored": unscored})
     return models
 
 
@@ -90,7 +90,7 @@ def score_one_class_refit(
     shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
     _, decided = fit_one_class(shots, ["row_id"], len(ONE_CLASS_SENSORS))
     flagged = decided.withColumn("anomaly", outside_region())
-    warehouse.report("one_class_refit_flags", class_balance(flagged, ["factory"], "anomaly"), run_date(as_of))
+    warehouse.report(run_date(as_of), one_class_refit_flags=class_balance(flagged, ["factory"], "anomaly"))
     return warehouse.zone("results/one_class_refit").append(flagged).read().select(*_SHOT, "anomaly")
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF, run_date
-from presswatch.learning.adversarial import train_adversarial
-from presswatch.operators.cleaning import drop_sentinels, stack
+from presswatch.learning.adversarial import PARTS, train_adversarial
+from presswatch.learning.scoring import REGENERATED_WINDOW, apply_models
+from presswatch.operators.cleaning import drop_sentinels
 from presswatch.operators.ordering import number_rows
 from presswatch.operators.outliers import mask_tails
-from presswatch.operators.scaling import fill_gaps, fit_minmax, scale
+from presswatch.operators.reshaping import stack
+from presswatch.operators.scaling import fill_gaps, fit_minmax, fit_standard, scale
 from presswatch.operators.series import mean_by_time, regular_index
-from presswatch.operators.windows import WINDOW_SIZE, rolling_windows
+from presswatch.operators.windows import WINDOW_SIZE, rolling_windows, unroll_windows
 from presswatch.plans.inputs import EXCLUDED_MACHINES, HEADER_LINE
 from presswatch.schemas import SENSORS
 from presswatch.sources.changes import decode_changes
@@ -32,6 +34,7 @@ SERIES_SENSORS = (
     "max_injection_pressure",
     "barrel_temperature_6",
 )
+ADVERSARIAL_EPOCHS = 3
 
 _FACTORY = ["factory"]
 
@@ -66,27 +69,20 @@ def export_cleansed_series(
     return read_series_csv(spark, path, series.schema, "factory")
 
 
-def prepare_training_sequences(
-    spark: SparkSession,
-    source: SourceLike,
-    warehouse: WarehouseLike = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    sensor: str = SERIES_SENSORS[0],
-) -> DataFrame:
-    """Cut one sensor's cleansed series of each factory into 100-step windows in the range -1 to 1, and store them.
-
-    The report `short_series` lists the factories with too few points for a window.
-    """
-    warehouse, day = Warehouse.of(spark, warehouse), run_date(as_of)
+def _scaled_series(spark: SparkSession, source: SourceLike, warehouse: Warehouse, day: date, sensor: str) -> DataFrame:
+    """One sensor's cleansed series per factory, numbered and indexed, with a `value` between -1 and 1."""
     filled = fill_gaps(_masked_readings(spark, source, warehouse, [sensor]), _FACTORY, [sensor])
     series = number_rows(mean_by_time(filled, _FACTORY, "shot_time", [sensor]), _FACTORY, ["shot_time"])
     too_short = series.where(f"position = 0 AND group_size <= {WINDOW_SIZE}")
-    warehouse.report("short_series", too_short.selectExpr("factory", "group_size AS n_points"), day)
+    warehouse.report(day, short_series=too_short.selectExpr("factory", "group_size AS n_points"))
 
     indexed = regular_index(series.withColumn("seconds", F.unix_seconds("shot_time")), _FACTORY, "seconds")
-    points = scale(indexed, fit_minmax(series, _FACTORY, [sensor]), _FACTORY, [sensor]).withColumns(
-        {"value": 2 * F.col(sensor) - 1, "index": F.struct("series_index", "shot_time")}
-    )
+    scaled = scale(indexed, fit_minmax(series, _FACTORY, [sensor]), _FACTORY, [sensor])
+    return scaled.withColumn("value", 2 * F.col(sensor) - 1)
+
+
+def _store_windows(series: DataFrame, warehouse: Warehouse, day: date, sensor: str) -> DataFrame:
+    points = series.withColumn("index", F.struct("series_index", "shot_time"))
     windows = rolling_windows(points, _FACTORY, "value", "index").selectExpr(
         "factory",
         "window_start",
@@ -97,27 +93,74 @@ def prepare_training_sequences(
     return warehouse.snapshots(f"snapshots/training_windows/{sensor}").write(windows, day).drop("run_date")
 
 
+def _train(windows: DataFrame, warehouse: Warehouse, as_of: datetime, sensor: str, epochs: int) -> DataFrame:
+    if epochs < 1:
+        raise ValueError("Training needs at least one epoch.")
+    inputs, history = windows.selectExpr("factory", "window_start", "readings AS x"), []
+    for models, losses in train_adversarial(inputs, ["window_start"], WINDOW_SIZE, epochs):
+        warehouse.models().save(models.withColumnsRenamed({part: f"{sensor}_{part}" for part in PARTS}), as_of)
+        history.append(losses)
+        stored = warehouse.snapshots(f"snapshots/adversarial_losses/{sensor}").write(stack(history), run_date(as_of))
+    return stored.drop("run_date")
+
+
+def prepare_training_sequences(
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse: WarehouseLike = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    sensor: str = SERIES_SENSORS[0],
+) -> DataFrame:
+    """Cut one sensor's cleansed series of each factory into 100-step windows in the range -1 to 1, and store them.
+
+    The report `short_series` lists the factories with too few points for a window.
+    """
+    warehouse, day = Warehouse.of(spark, warehouse), run_date(as_of)
+    return _store_windows(_scaled_series(spark, source, warehouse, day, sensor), warehouse, day, sensor)
+
+
 def train_sequence_gan(
     spark: SparkSession,
     source: SourceLike,
     warehouse: WarehouseLike = None,
     as_of: datetime = DEFAULT_AS_OF,
     sensor: str = SERIES_SENSORS[0],
-    epochs: int = 3,
+    epochs: int = ADVERSARIAL_EPOCHS,
 ) -> DataFrame:
     """Train each factory's encoder, generator and two critics on its windows, and return the losses per epoch.
 
     After every epoch the four networks are stored as versions named `<sensor>_<network>`, and the losses so far
     as a snapshot, so a long training can be watched and cut short.
     """
-    if epochs < 1:
-        raise ValueError("Training needs at least one epoch.")
     warehouse = Warehouse.of(spark, warehouse)
-    windows = prepare_training_sequences(spark, source, warehouse, as_of, sensor)
-    windows = windows.selectExpr("factory", "window_start", "readings AS x")
-    history = []
-    for models, losses in train_adversarial(windows, ["window_start"], WINDOW_SIZE, epochs):
-        warehouse.models().save(models.toDF("factory", *(f"{sensor}_{part}" for part in models.columns[1:])), as_of)
-        history.append(losses)
-        stored = warehouse.snapshots(f"snapshots/adversarial_losses/{sensor}").write(stack(history), run_date(as_of))
-    return stored.drop("run_date")
+    return _train(prepare_training_sequences(spark, source, warehouse, as_of, sensor), warehouse, as_of, sensor, epochs)
+
+
+def score_sequences(
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse: WarehouseLike = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    sensor: str = SERIES_SENSORS[0],
+) -> DataFrame:
+    """Show where a sensor's course departs from what the adversarial model reproduces; trains one if none is stored.
+
+    Every window is encoded and regenerated, and a point's `reconstruction` is the median over the windows that hold
+    it. `error_score` is the z-score of the absolute difference within the factory.
+    """
+    warehouse, day = Warehouse.of(spark, warehouse), run_date(as_of)
+    series = _scaled_series(spark, source, warehouse, day, sensor)
+    store, names = warehouse.models(), {f"{sensor}_{part}": part for part in REGENERATED_WINDOW.models}
+    if store.newest(*names).isEmpty():
+        _train(_store_windows(series, warehouse, day, sensor), warehouse, as_of, sensor, ADVERSARIAL_EPOCHS)
+
+    windows = rolling_windows(series, _FACTORY, "value", "position", target_size=0)
+    inputs = windows.selectExpr("factory", "window_start", "inputs AS x")
+    regenerated = apply_models(inputs, ["window_start"], store.load(*names).withColumnsRenamed(names), REGENERATED_WINDOW)
+    compared = unroll_windows(regenerated, _FACTORY, "regenerated").join(series, ["factory", "position"])
+    errors = stage(
+        compared.selectExpr(
+            "factory", "shot_time", "value", "prediction AS reconstruction", "abs(value - prediction) AS error_score"
+        )
+    )
+    return scale(errors, fit_standard(errors, _FACTORY, ["error_score"]), _FACTORY, ["error_score"])

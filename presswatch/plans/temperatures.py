@@ -116,7 +116,7 @@ def publish_outlook(records: DataFrame, warehouse: Warehouse, day: date) -> Data
     """Store the outlook that follows from a day's records, which have one row per key, and return its slots."""
     measured = stage(timed_temperatures(records.where(_on_day(day))))
     readings = per_barrel(measured)
-    warehouse.report("barrel_bounds", daily_bounds(readings), day)
+    warehouse.report(day, barrel_bounds=daily_bounds(readings))
 
     slot = clock_cell("record_time", SLOT)
     opens_slot = slot != clock_cell("record_time - INTERVAL 1 MINUTE", SLOT)

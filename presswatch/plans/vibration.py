@@ -8,26 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF, run_date
-from presswatch.operators.cleaning import blank_missing
-from presswatch.operators.ordering import number_rows
 from presswatch.operators.series import align, idle_spells, intervals_between, regular_index, resample
 from presswatch.operators.windows import WINDOW_SIZE, rolling_windows
+from presswatch.plans.inputs import in_series_order, vibration_readings
 from presswatch.schemas import AXES, SERIES
 from presswatch.sources.series_csv import folder_lines, parse_level_lines, upload_lines
 from presswatch.sources.tables import SourceLike, read_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
 
 
-def vibration_readings(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """All readings, with missing ones as null."""
-    return blank_missing(read_table(spark, source, "vibration_readings"), ["reading"])
-
-
-def in_series_order(readings: DataFrame) -> DataFrame:
-    """Readings with their `position` in the series: by time, then in the order in which they were stored."""
-    return number_rows(readings, SERIES, ["epoch_seconds", "reading_id"])
-
-
 def read_series_files(
     spark: SparkSession,
     source: SourceLike,

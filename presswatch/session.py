@@ -10,6 +10,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles longer methods, and rows with dozens of sensors would run ten times slower in them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,8 +21,8 @@ LIMIT_PREFIX = "spark.presswatch."
 DEFAULT_LIMITS = {
     # Largest stored size of a lookup table that is broadcast; larger ones are joined by shuffle.
     "maxBroadcastBytes": 8 << 20,
-    # Largest group whose quantiles are aggregated directly; larger ones are narrowed by a sketch first.
-    "maxGroupRows": 250_000,
+    # Most distinct values of a group that one task may hold for a quantile; more are narrowed down first.
+    "maxGroupValues": 50_000,
     # Longest production run that one task lays out or clusters; longer ones are spread over tasks.
     "maxRunRows": 2_000,
     # Rows that one task scores with one copy of a model.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,9 @@ from presswatch.sources.parquet import read_stored
 from presswatch.sources.scratch import stage
 from presswatch.sources.tables import SourceLike, read_table
 
+# Detectors train side by side, but a store takes one writer at a time.
+_saving = threading.Lock()
+
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Per factory and model name, the version with the latest time, then the highest id, and the number of versions."""
@@ -74,18 +78,18 @@ class ModelStore:
         new_files = typed.unpivot("factory", names, "model_name", "layers").withColumns(
             {"file_id": F.xxhash64(F.lit(save_id), "factory", "model_name"), "save_id": F.lit(save_id)}
         )
-        self._append("model_files", new_files)
-
-        last_id = self._table("model_versions").agg(F.max("version_id")).first()[0] or 0
-        stored = read_stored(self.spark, self._path("model_files"), new_files.schema)
-        new_versions = stored.where(F.col("save_id") == save_id).select(
-            (F.monotonically_increasing_id() + (last_id + 1)).alias("version_id"),
-            "factory",
-            "model_name",
-            "file_id",
-            F.lit(utc(inserted_time)).alias("inserted_time"),
-        )
-        self._append("model_versions", new_versions)
+        with _saving:
+            self._append("model_files", new_files)
+            last_id = self._table("model_versions").agg(F.max("version_id")).first()[0] or 0
+            stored = read_stored(self.spark, self._path("model_files"), new_files.schema)
+            new_versions = stored.where(F.col("save_id") == save_id).select(
+                (F.monotonically_increasing_id() + (last_id + 1)).alias("version_id"),
+                "factory",
+                "model_name",
+                "file_id",
+                F.lit(utc(inserted_time)).alias("inserted_time"),
+            )
+            self._append("model_versions", new_versions)
 
     def publish(self, name: str, target: ModelStore, inserted_time: datetime) -> None:
         """Copy each factory's newest model of a name to another store under the same ids, unless it is there."""

@@ -10,7 +10,7 @@ from presswatch.functions.parsing import finite, parse_thousands, parse_time
 from presswatch.schemas import AXES
 from presswatch.sources.parquet import replacing_partitions
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 EXPORT_OPTIONS = {"header": "true", "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 # Declared layout of an uploaded file.

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
 
+from presswatch.operators.cleaning import conform
 from presswatch.schemas import TABLES
 from presswatch.session import prepare
 
@@ -19,12 +19,14 @@ class Source:
 
     For a file format, `location` is a folder with one file or sub-folder `<table>.<format>` per table. For `jdbc`
     it is the connection URL. `options` go to Spark's reader unchanged, and `paths` points single tables elsewhere.
+    For batch reads, `renames` maps the source's own column names to the declared ones.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     paths: Mapping[str, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, source: SourceLike) -> Source:
@@ -33,11 +35,9 @@ class Source:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The whole table. Filters and projections applied to the result reach the files or the database."""
-        if self.format != "jdbc":
-            return self._load(spark.read.schema(TABLES[table]), table)
-        declared = StructType.fromDDL(TABLES[table])
-        casts = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in declared)
-        return self._load(spark.read, table).selectExpr(*casts)
+        if self.format == "jdbc" or self.renames:
+            return conform(self._load(spark.read, table), TABLES[table], self.renames)
+        return self._load(spark.read.schema(TABLES[table]), table)
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -48,7 +48,8 @@ class Source:
 
     def require_columns(self, spark: SparkSession, table: str, columns: list[str]) -> None:
         """Fail if the stored table lacks a column, which the declared schema would silently fill with nulls."""
-        present = {column.lower() for column in self._load(spark.read, table).columns}
+        stored = self._load(spark.read, table).withColumnsRenamed(dict(self.renames))
+        present = {column.lower() for column in stored.columns}
         if absent := [column for column in columns if column not in present]:
             raise ValueError(f"Table {table} lacks the columns {', '.join(absent)}.")
 

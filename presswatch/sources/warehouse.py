@@ -7,10 +7,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from presswatch import schemas
+from presswatch.concurrency import side_by_side
 from presswatch.schemas import MACHINE, POLL_KEY, SHOT_DESCRIPTION, SHOT_KEY, typed
 from presswatch.session import prepare
 from presswatch.sources.models import ModelStore
@@ -121,10 +123,11 @@ class Warehouse:
         """A table with one copy per run date."""
         return Snapshots(self.spark, self.path(name))
 
-    def report(self, name: str, rows: DataFrame, day: date) -> None:
+    def report(self, day: date, **findings: DataFrame) -> None:
         """File a job's side findings under `reports/<name>`. They grow with the factories, so they are not printed."""
-        self.snapshots(f"reports/{name}").write(rows, day)
-        logger.info("Report for %s written to %s", day, self.path(f"reports/{name}"))
+        writes = (partial(self.snapshots(f"reports/{name}").write, rows, day) for name, rows in findings.items())
+        side_by_side(self.spark, writes)
+        logger.info("Reports for %s written to %s: %s", day, self.path("reports"), ", ".join(findings))
 
     def models(self, inherited: SourceLike | None = None) -> ModelStore:
         """The model store, optionally on top of the models that a source holds."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from presswatch.learning.scoring import AUTOENCODER, ONE_CLASS, apply_models, loss_too_high, outside_region
 from presswatch.operators.joins import Lookup
+from presswatch.operators.reshaping import latest_points
 from presswatch.operators.runs import RUN_GAP, cell_spans, merge_spans
 from presswatch.plans.ingest import LANDING_DAYS
 from presswatch.plans.inputs import cycle_points, tidy_shots, typed_polls
@@ -101,14 +102,9 @@ def stream_press_polls(
 
     def upsert(points: DataFrame, batch_id: int) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            return (
-                stored.select(*POLL_KEY, F.inline("points"))
-                .unionByName(points)
-                .groupBy(*POLL_KEY, "field_name")
-                .agg(F.max("point_id").alias("point_id"), F.max_by("field_value", "point_id").alias("field_value"))
-                .groupBy(*POLL_KEY)
-                .agg(F.collect_list(F.struct("field_name", "point_id", "field_value")).alias("points"))
-            )
+            latest = latest_points(stored.select(*POLL_KEY, F.inline("points")).unionByName(points), POLL_KEY)
+            point = F.struct("field_name", "point_id", "field_value")
+            return latest.groupBy(*POLL_KEY).agg(F.collect_list(point).alias("points"))
 
         table.revise(batch_id, F.col("period").isin(points.agg(F.collect_set(day)).first()[0]), merge)
 
