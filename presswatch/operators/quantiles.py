@@ -60,7 +60,7 @@ class GroupQuantiles:
             # Small groups have null brackets, which `least` and `greatest` skip.
             clamped = "if({0} IS NULL, NULL, least(greatest({0}, _low_{1}_{2}), _high_{1}_{2}))"
             parts = (f"percentile({clamped.format(column, index, j)}, {share!r}D)" for j, share in enumerate(shares))
-            return f"array({', '.join(parts)})"
+            return f"if(count({column}) > 0, array({', '.join(parts)}), NULL)"
 
         if self._large is not None:
             rows = attach(rows, self._brackets(rows, columns, shares), self._keys, "left")

@@ -39,10 +39,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tight(spark: SparkSession) -> SparkSession:
-    """A session in which small groups count as huge."""
+    """A session in which small groups count as huge, nothing is broadcast, and no partitions are merged."""
     session = prepare(spark.newSession())
     for name, value in TIGHT_LIMITS.items():
         session.conf.set(LIMIT_PREFIX + name, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 5)
     return session
 
 
