@@ -50,3 +50,8 @@ def with_columns(table: pa.Table, /, **columns: np.ndarray | pa.Array | list) ->
 def repeat_first_row(table: pa.Table, columns: Sequence[str], count: int = 1) -> pa.Table:
     """`count` copies of some columns of the first row, typically a group's keys."""
     return table.select(list(columns)).take(np.zeros(count, dtype=np.int64))
+
+
+def ascending(columns: Sequence[str]) -> list[tuple[str, str]]:
+    """Sort keys for `Table.sort_by`. A shuffle delivers rows in no fixed order, so tasks sort them to be repeatable."""
+    return [(column, "ascending") for column in columns]

@@ -7,13 +7,14 @@ their row counts. Weights are written to the shared folder after each pass, so a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from presswatch.functions.arrow import extended, matrix, repeat_first_row, values, with_columns
+from presswatch.functions.arrow import ascending, extended, matrix, repeat_first_row, values, with_columns
 from presswatch.functions.vectors import DEFAULT_SEED
 from presswatch.learning.networks import Network
 from presswatch.operators.shards import Shards, merge_shards
@@ -47,7 +48,7 @@ def train_in_passes(
     shards: Shards, starts: DataFrame, initialise: Initialiser, step: Step, n_passes: int, seed: int = DEFAULT_SEED
 ) -> Iterator[DataFrame]:
     """Train the groups in `starts`, yielding after each pass their state, with the shards' sums in `tallies`."""
-    keys, in_order = shards.keys, [(column, "ascending") for column in shards.identity]
+    keys, in_order = shards.keys, ascending(shards.identity)
 
     def train_shard(pass_no: int, rows: pa.Table, state: pa.Table) -> pa.Table:
         network = _network(state) if pass_no else initialise(state, np.random.default_rng(seed))
@@ -62,10 +63,11 @@ def train_in_passes(
         return _state_row(copies, keys, Network(networks[0].shape, vector), counts.sum(), tallies)
 
     state, schema = starts, extended(starts.select(*keys), _STATE)
-    for pass_no in range(n_passes):
-        copies = shards.apply(state, partial(train_shard, pass_no), schema)
-        state = stage(merge_shards(copies, keys, shards.most_shards, average))
-        yield state
+    with shards.cached() if n_passes > 1 else nullcontext():
+        for pass_no in range(n_passes):
+            copies = shards.apply(state, partial(train_shard, pass_no), schema)
+            state = stage(merge_shards(copies, keys, shards.most_shards, average))
+            yield state
 
 
 def stored_layers(state: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

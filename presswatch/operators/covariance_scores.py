@@ -40,7 +40,8 @@ def _with_vectors(rows: DataFrame, keys: Sequence[str], errors: str, size: int)
 def _absolute_sums(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     step = max(1, _PRODUCTS_PER_STEP // len(vectors))
     columns = np.ascontiguousarray(vectors.T)
-    return np.concatenate([np.abs(queries[at : at + step] @ columns).sum(axis=1) for at in range(0, len(queries), step)])
+    portions = (queries[at : at + step] for at in range(0, len(queries), step))
+    return np.concatenate([np.abs(portion @ columns).sum(axis=1) for portion in portions])
 
 
 def covariance_scores(
@@ -53,8 +54,9 @@ def covariance_scores(
     """
     row = [*identity, *keys]
     length = F.sqrt(dot("vector", "vector", size))
-    vectors = _with_vectors(rows.select(*row, errors), keys, errors, size).select(*row, "vector", length.alias("length"))
-    directions = vectors.selectExpr(*row, "vector", "transform(vector, x -> if(length > 0, x / length, 0)) AS direction")
+    vectors = _with_vectors(rows.select(*row, errors), keys, errors, size).withColumn("length", length)
+    direction = F.expr("transform(vector, x -> if(length > 0, x / length, 0))")
+    directions = vectors.select(*row, "vector", direction.alias("direction"))
     tree = TileTree(directions, keys, identity, "direction", size, extent=1.0, summed="vector")
 
     offset = sum_over("vector[{i}] * (high[{i}] + low[{i}])", size)
@@ -105,7 +107,12 @@ def normalise_scores(rows: DataFrame, keys: Sequence[str], score: str) -> DataFr
     """Add the score's absolute z-score `score_standard` and its `score_minmax`; both are 0 where it is constant."""
     rows = stage(rows)
     summary = rows.groupBy(*keys).agg(
-        F.expr(f"struct(min({score}) AS low, max({score}) AS high, avg({score}) AS mean, stddev_pop({score}) AS std) AS _s")
+        F.struct(
+            F.min(score).alias("low"),
+            F.max(score).alias("high"),
+            F.avg(score).alias("mean"),
+            F.stddev_pop(score).alias("std"),
+        ).alias("_s")
     )
     varies = f"_s.high - _s.low > {TOLERANCE} * _s.high + {_NOISE_FLOOR}"
     normalised = {

@@ -63,7 +63,8 @@ class QuantileFence:
             for step, column in enumerate(self._columns, start=1)
         )
         counts = self._with_steps_passed(len(self._columns)).groupBy(*self._keys, "passed").count()
-        steps = self._bounds.attach(counts).selectExpr(*self._keys, f"inline(array({', '.join(described)}))", "passed", "count")
+        each_step = F.expr(f"inline(array({', '.join(described)}))")
+        steps = self._bounds.attach(counts).select(*self._keys, each_step, "passed", "count")
         return steps.groupBy(*steps.columns[:-2]).agg(
             F.expr("sum(if(passed >= step - 1, count, 0)) AS rows_in"),
             F.expr("sum(if(passed >= step, count, 0)) AS rows_kept"),

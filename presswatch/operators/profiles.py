@@ -49,7 +49,8 @@ def describe_by_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence
 
     # Sketches stay side by side: with a group per column, Spark would soon resort to sorting the values.
     sketched = melt(rows.groupBy(*keys).agg(*map(sketches, columns)), keys, columns)
-    exact = _summarise(rows, keys, columns, mean_value=mean("value"), min_value=F.min("value"), max_value=F.max("value"))
+    extremes = {"min_value": F.min("value"), "max_value": F.max("value")}
+    exact = _summarise(rows, keys, columns, mean_value=mean("value"), **extremes)
     return join_on(exact.where("n_values > 0"), sketched, [*keys, "index"]).select(
         *keys,
         column_name(columns).alias(name),
@@ -109,7 +110,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, count_name: str,
     rows = rows.where(F.col(value).isNotNull())
     padding = f"if(min({value}) = max({value}), 0.5D, 0D)"
     extent = Lookup(
-        rows.groupBy(*keys).agg(F.expr(f"min({value}) - {padding} AS low"), F.expr(f"max({value}) + {padding} AS high")),
+        rows.groupBy(*keys).agg(
+            F.expr(f"min({value}) - {padding} AS low"), F.expr(f"max({value}) + {padding} AS high")
+        ),
         keys,
     )
     bin_no = F.expr(f"int(least(floor(try_divide({bins} * ({value} - low), high - low) + {TOLERANCE}), {bins - 1}))")

@@ -43,7 +43,7 @@ class GroupQuantiles:
             .groupBy(*keys)
             .agg(
                 F.max("n_values").alias("n_values"),
-                *(F.expr(f"max(extent) FILTER (WHERE index = {i}) AS _{name}_extent") for i, name in enumerate(columns)),
+                *(F.expr(f"max(if(index = {i}, extent, NULL)) AS _{name}_extent") for i, name in enumerate(columns)),
             )
         )
         large = Lookup(extents.where(F.col("n_values") > self._max_values).drop("n_values"), keys)

@@ -36,7 +36,8 @@ def _transform(
         column: formula.format(value=column, **{name: f"_{name}_{i}" for name in arrays})
         for i, column in enumerate(columns)
     }
-    return attach(rows, flat, keys, "left").selectExpr(*(f"{results.get(name, name)} AS {name}" for name in rows.columns))
+    joined = attach(rows, flat, keys, "left")
+    return joined.selectExpr(*(f"{results.get(name, name)} AS {name}" for name in rows.columns))
 
 
 def fit_standard(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

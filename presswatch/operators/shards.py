@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import copy
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,24 +47,37 @@ class Shards:
     def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str], max_rows: int):
         self.keys, self.identity = keys, identity
         self._counts = Lookup(rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("n_shards")), keys)
-        shard = F.pmod(F.xxhash64(*identity), F.col("n_shards"))
-        self.rows = self._counts.attach(rows).withColumn("shard", shard).drop("n_shards")
-
-    @cached_property
-    def most_shards(self) -> int:
-        """Number of shards of the largest group."""
-        return self._counts.table.agg(F.max("n_shards")).first()[0] or 0
+        self._rows = self._counts.attach(rows).withColumn("shard", F.pmod(F.xxhash64(*identity), F.col("n_shards")))
+        self._chosen = F.lit(True)
+        self.most_shards: int = self._counts.table.agg(F.max("n_shards")).first()[0] or 0
+
+    def only(self, divided: bool) -> Shards:
+        """The groups that have several shards, or else those that have one."""
+        part = copy.copy(self)
+        part._chosen = (F.col("n_shards") > 1) == divided
+        part._rows = self._rows.where(part._chosen)
+        part.most_shards = self.most_shards if divided else 1
+        return part
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the rows in their shards, so that repeated calls of `apply` shuffle only the parameters."""
+        arranged = spread(self._rows, [*self.keys, "shard"]).persist()
+        try:
+            yield
+        finally:
+            arranged.unpersist()
 
     def apply(
         self, parameters: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Call `function(shard, parameter_row)` for each shard. Groups without parameters give no rows."""
-        counted = self._counts.attach(parameters)
+        counted = self._counts.attach(parameters).where(self._chosen)
         if self.most_shards <= FAN_IN:
             copies = counted.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
         else:
             copies = expand(counted, self.keys, "n_shards", "shard", chunk=FAN_IN)
-        return apply_paired(self.rows, copies, [*self.keys, "shard"], function, schema)
+        return apply_paired(self._rows, copies, [*self.keys, "shard"], function, schema)
 
 
 def merge_shards(

@@ -24,7 +24,8 @@ classes AS (
           FROM training GROUP BY ALL)
     JOIN largest USING (held_out)),
 evidence AS (
-    SELECT label_id, smoothing_exponent, class, ln(min(n)) - sum(ln(variance) + (v - mean) ** 2 / variance) / 2 AS weight
+    SELECT label_id, smoothing_exponent, class,
+           ln(min(n)) - sum(ln(variance) + (v - mean) ** 2 / variance) / 2 AS weight
     FROM cells JOIN classes USING (fold, sensor) GROUP BY ALL)
 SELECT label_id, smoothing_exponent, fold, shot_class,
        max(weight) FILTER (WHERE class = 1) - max(weight) FILTER (WHERE class = 0) AS log_odds,

@@ -44,7 +44,7 @@ def normal_only_split(spark: SparkSession, source: SourceLike, seed: int = DEFAU
 
 
 def holdout_and_fold_splits(spark: SparkSession, source: SourceLike, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give each labelled shot its side of an 80/20 and of a stratified 70/30 split, and one of five stratified folds."""
+    """Give each labelled shot its side of an 80/20 and a stratified 70/30 split, and one of five stratified folds."""
     labels = read_table(spark, source, "labelled_shots").select(*_LABEL)
     plain = holdout(labels, ["factory"], ["label_id"], 20, seed=seed).withColumnRenamed("subset", "plain_subset")
     both = holdout(plain, _CLASS, ["label_id"], 30, round_up=False, seed=seed)
@@ -88,5 +88,6 @@ def augment_anomalies(
 
     origins = {"real": real, "synthetic": _principal_axes(stored.where("shot_class = 1"), ["factory"])}
     compared = stack(axes.explained(N_COMPONENTS).withColumn("origin", F.lit(name)) for name, axes in origins.items())
-    warehouse.report(day, augmented_variance=compared, augmented_balance=class_balance(stored, ["factory"], "shot_class"))
+    balance = class_balance(stored, ["factory"], "shot_class")
+    warehouse.report(day, augmented_variance=compared, augmented_balance=balance)
     return stored.drop("run_date")

@@ -23,7 +23,8 @@ def _labelled_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each shot's first score per detector with its latest `label`. A shot without one counts as normal."""
     shot = ["epoch_seconds", *MACHINE]
     scores = first_per_key(_scores(spark, source), ["shot_time", *MACHINE, "model_name"], ["log_id"])
-    labels = read_table(spark, source, "labelled_shots").groupBy(*shot).agg(F.max_by("shot_class", "label_id").alias("label"))
+    latest_label = F.max_by("shot_class", "label_id").alias("label")
+    labels = read_table(spark, source, "labelled_shots").groupBy(*shot).agg(latest_label)
     labelled = scores.withColumn("epoch_seconds", F.unix_seconds("shot_time")).join(labels, shot, "left")
     return labelled.fillna(0, ["label"]).select(*_DETECTOR, "label", "anomaly", "loss_mae")
 
@@ -45,6 +46,10 @@ def detector_roc_auc(spark: SparkSession, source: SourceLike) -> DataFrame:
         binary_metrics(scores, _DETECTOR, "label", "anomaly")
         .join(roc_auc(scores, _DETECTOR, "label", "loss_mae"), _DETECTOR, "left")
         .selectExpr(
-            *_DETECTOR, "tp + fn AS n_positive", "tn + fp AS n_negative", "balanced_accuracy AS flag_auc", "auc AS loss_auc"
+            *_DETECTOR,
+            "tp + fn AS n_positive",
+            "tn + fp AS n_negative",
+            "balanced_accuracy AS flag_auc",
+            "auc AS loss_auc",
         )
     )

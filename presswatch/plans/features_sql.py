@@ -57,7 +57,9 @@ FROM (SELECT *, {each(_FILL, BARRELS)}
             FROM {SHOTS}))
 """
 
-STANDARDISED_SENSORS = f"SELECT row_id, factory, {each(z_score('{c}', 'factory') + ' AS {c}', FENCE_SENSORS)} FROM {SHOTS}"
+STANDARDISED_SENSORS = f"""
+SELECT row_id, factory, {each(z_score("{c}", "factory") + " AS {c}", FENCE_SENSORS)} FROM {SHOTS}
+"""
 
 RECENT_SHOTS_SCALED = f"""
 WITH history AS (

@@ -46,16 +46,19 @@ def land_raw_shots(
     The report `landed_shots` counts per factory the rows offered and those that were repeats.
     """
     warehouse = Warehouse.of(spark, warehouse)
-    zone = warehouse.zone("raw/shots")
-    offered = logged_shots(spark, source).where(F.col("shot_time") > days_before(as_of, LANDING_DAYS))
-    new = stage(zone.absent(offered.withColumn("landed_on", F.lit(run_date(as_of))), first_by="row_id"))
-    zone.insert(new)
-
-    tallies = stack([offered.selectExpr("factory", "1 AS offered"), new.selectExpr("factory", "1 AS landed")])
-    repeats = tallies.groupBy("factory").agg(
-        F.count("offered").alias("offered_rows"), F.expr("count(offered) - count(landed) AS repeated_rows")
-    )
-    warehouse.report(run_date(as_of), landed_shots=repeats)
+    zone, day = warehouse.zone("raw/shots"), run_date(as_of)
+    start = days_before(as_of, LANDING_DAYS)
+    offered = logged_shots(spark, source).where(F.col("shot_time") > start)
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("factory").agg(F.count("*").alias(name))
+
+    before = stage(counts(zone.read(since=start), "before"))
+    zone.append(offered.withColumn("landed_on", F.lit(day)), first_by="row_id")
+    after = counts(zone.read(since=start), "after")
+    tallies = counts(offered, "offered_rows").join(after, "factory").join(before, "factory", "left").fillna(0)
+    repeats = tallies.selectExpr("factory", "offered_rows", "offered_rows - (after - before) AS repeated_rows")
+    warehouse.report(day, landed_shots=repeats)
     return zone.read().select(*SHOT_SUMMARY)
 
 
@@ -131,18 +134,19 @@ def daily_ingest_catch_up(
     start = max(filter(None, [first_day, resume_day]), default=None) or shots.agg(F.min(next_midnight)).first()[0]
 
     if start is not None and start <= last_day:
-        recent_enough = F.col("shot_time") > F.lit(start - timedelta(days=LANDING_DAYS))
-        seen = shots.where(recent_enough & (F.col("arrived_at") <= F.lit(last_day)))
+        oldest = F.lit(start - timedelta(days=LANDING_DAYS))
+        seen = shots.where((F.col("shot_time") > oldest) & (F.col("arrived_at") <= F.lit(last_day)))
         seen = seen.withColumn("landed_on", F.greatest(next_midnight, F.lit(start)))
         landing = seen.where(F.col("shot_time") > F.date_sub("landed_on", LANDING_DAYS))
         raw.append(first_per_key(landing, SHOT_KEY, ["landed_on", "row_id"]))
 
         due = F.greatest("landed_on", F.date_add(F.to_date("shot_time"), 1), F.lit(start))
-        waiting = raw.read().where(recent_enough).withColumn("cleaned_on", due)
+        waiting = raw.read(since=oldest).withColumn("cleaned_on", due)
         clean.append(waiting.where((due <= last_day) & (F.col("shot_time") > F.date_sub(due, CLEANING_DAYS))))
 
         days = spark.range((last_day - start).days + 1, numPartitions=1)
-        days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_day")).write.parquet(finished_days, "append")
+        run_day = F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_day")
+        days.select(run_day).write.mode("append").parquet(finished_days)
 
     landed = raw.read().select("row_id", *MACHINE, "shot_time", "landed_on")
     return landed.join(clean.read().select("row_id", "cleaned_on"), "row_id", "left")
@@ -165,7 +169,8 @@ def merge_peripherals(
 
 def stack_press_types(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The shots of logged and polled presses in one table, matched by column name, with one time column."""
-    logged = logged_shots(spark, source).select(F.lit("logged").alias("press_type"), *MACHINE, "shot_time", *FENCE_SENSORS)
+    shots = logged_shots(spark, source)
+    logged = shots.select(F.lit("logged").alias("press_type"), *MACHINE, "shot_time", *FENCE_SENSORS)
     polls = pivot_fields(cycle_points(read_table(spark, source, "press_points")), POLL_KEY, ("idx", *POLL_FEATURES))
     polled = typed_polls(polls).select(F.lit("polled").alias("press_type"), "factory", "shot_time", *POLL_FEATURES)
     return stack([logged, polled])

@@ -32,7 +32,8 @@ GROUP BY factory, sensor
 """
 
 CONTROL_LIMITS = f"""
-SELECT factory, machine_name, sensor, count(v) AS n_values, min(m - 2 * s) AS lower_limit, min(m + 2 * s) AS upper_limit,
+SELECT factory, machine_name, sensor, count(v) AS n_values,
+       min(m - 2 * s) AS lower_limit, min(m + 2 * s) AS upper_limit,
        count(*) FILTER (WHERE v < m - 2 * s - 1e-9) AS n_below, count(*) FILTER (WHERE v > m + 2 * s + 1e-9) AS n_above
 FROM (SELECT factory, machine_name, sensor, v, avg(v) OVER g AS m, stddev_samp(v) OVER g AS s FROM {SENSOR_VALUES}
       WINDOW g AS (PARTITION BY factory, machine_name, sensor))

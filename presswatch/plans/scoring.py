@@ -1,7 +1,7 @@
 """Daily scoring of recent shots with each factory's newest detectors.
 
-Scores go to result logs that keep a shot's first score, and each job returns its log. The reports `*_unscored` list
-the factories that had shots but no model.
+Scores go to result logs that keep a shot's first score, and each job returns its log. The reports `*_coverage` show
+which factories had shots but no model.
 """
 
 from __future__ import annotations
@@ -58,11 +58,12 @@ def _complete_vectors(shots: DataFrame, features: Sequence[str]) -> DataFrame:
 def _models_for(
     shots: DataFrame, scorer: Scorer, report: str, source: SourceLike, warehouse: Warehouse, as_of: datetime
 ) -> DataFrame:
-    """The newest models that a scorer needs. Factories whose shots must go without are reported."""
-    models = warehouse.models(source).load(*scorer.models)
-    unscored = shots.groupBy("factory").agg(F.count("*").alias("n_shots")).join(models, "factory", "left_anti")
-    warehouse.report(run_date(as_of), **{f"{report}_unscored": unscored})
-    return models
+    """The newest models that a scorer needs. Reports for each factory that has shots whether it has them."""
+    store = warehouse.models(source)
+    served = store.pointers(*scorer.models).selectExpr("factory", "true AS has_model")
+    coverage = shots.groupBy("factory").agg(F.count("*").alias("n_shots")).join(served, "factory", "left")
+    warehouse.report(run_date(as_of), **{f"{report}_coverage": coverage.fillna(False)})
+    return store.load(*scorer.models)
 
 
 def _with_covariance_scores(scored: DataFrame, identity: Sequence[str], size: int) -> DataFrame:
@@ -78,7 +79,7 @@ def score_one_class(
     shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
     models = _models_for(shots, ONE_CLASS, "one_class", source, warehouse, as_of)
     scored = apply_models(shots, ["row_id"], models, ONE_CLASS).withColumn("anomaly", outside_region())
-    scored = attach(scored, models.selectExpr("factory", "one_class_version AS version_id"), ["factory"])
+    scored = attach(scored, warehouse.models(source).newest("one_class").select("factory", "version_id"), ["factory"])
     return warehouse.zone("results/one_class").append(scored).read().select(*_SHOT, "version_id", "decision", "anomaly")
 
 
@@ -164,7 +165,8 @@ def approx_covariance_scores(spark: SparkSession, source: SourceLike, warehouse:
 
 def copy_scores(log: DataFrame, on_site: Warehouse, as_of: datetime) -> DataFrame:
     """Copy a score log's recent rows of the replicated models; the lowest `log_id` of a shot wins. Returns the copy."""
-    recent = log.where(F.col("model_name").isin(*REPLICATED_MODELS) & inside_last_days("shot_time", as_of, REPLICATION_DAYS))
+    replicated = log.where(F.col("model_name").isin(*REPLICATED_MODELS))
+    recent = replicated.where(inside_last_days("shot_time", as_of, REPLICATION_DAYS))
     return on_site.zone("replica/scores").append(blank_missing(recent, ["loss_mae"]), first_by="log_id").read()
 
 

@@ -46,11 +46,14 @@ def changed_shots(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return drop_sentinels(decoded.where("NOT rejected"), HEADER_LINE)
 
 
-def _masked_readings(spark: SparkSession, source: SourceLike, warehouse: Warehouse, sensors: Sequence[str]) -> DataFrame:
+def _masked_readings(
+    spark: SparkSession, source: SourceLike, warehouse: Warehouse, sensors: Sequence[str]
+) -> DataFrame:
     """Some sensors of the topic's complete shots from named machines, each message once, with their tails blanked."""
     shots = changed_shots(read_table(spark, source, "shot_changes"), warehouse)
     usable = drop_sentinels(shots, {"machine_name": [*EXCLUDED_MACHINES, ""]}).dropna(subset=["shot_time", *SENSORS])
-    return mask_tails(stage(usable.select("message_id", "factory", "shot_time", *sensors).distinct()), _FACTORY, sensors)
+    readings = stage(usable.select("message_id", "factory", "shot_time", *sensors).distinct())
+    return mask_tails(readings, _FACTORY, sensors)
 
 
 def export_cleansed_series(
@@ -156,7 +159,8 @@ def score_sequences(
 
     windows = rolling_windows(series, _FACTORY, "value", "position", target_size=0)
     inputs = windows.selectExpr("factory", "window_start", "inputs AS x")
-    regenerated = apply_models(inputs, ["window_start"], store.load(*names).withColumnsRenamed(names), REGENERATED_WINDOW)
+    models = store.load(*names).withColumnsRenamed(names)
+    regenerated = apply_models(inputs, ["window_start"], models, REGENERATED_WINDOW)
     compared = unroll_windows(regenerated, _FACTORY, "regenerated").join(series, ["factory", "position"])
     errors = stage(
         compared.selectExpr(

@@ -12,9 +12,11 @@ _MASKED = f"""(
     {PER_FACTORY})"""
 
 CLEANSED_SERIES = f"""
-WITH scaled AS (SELECT factory, shot_time, {each(UNIT_SCALED + " AS {c}", SERIES_SENSORS)} FROM {_MASKED} {PER_FACTORY}),
+WITH scaled AS (
+    SELECT factory, shot_time, {each(UNIT_SCALED + " AS {c}", SERIES_SENSORS)} FROM {_MASKED} {PER_FACTORY}),
 filled AS (
-    SELECT factory, shot_time, {each("coalesce({c}, avg({c}) OVER f) AS {c}", SERIES_SENSORS)} FROM scaled {PER_FACTORY})
+    SELECT factory, shot_time, {each("coalesce({c}, avg({c}) OVER f) AS {c}", SERIES_SENSORS)}
+    FROM scaled {PER_FACTORY})
 SELECT factory, shot_time, {each("avg({c}) AS {c}", SERIES_SENSORS)} FROM filled GROUP BY ALL
 """
 

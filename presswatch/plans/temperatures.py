@@ -75,7 +75,8 @@ def cache_barrel_temperatures(
     The store takes over the source's records first, and a key that is stored is never changed.
     """
     shots = logged_shots(spark, source).where(F.col("shot_time") >= days_before(as_of, CACHE_DAYS))
-    keyed = shots.select(F.col("row_id").alias("record_id"), *MACHINE, F.date_format("shot_time", TIME_FORMAT).alias("record_key"), *BARRELS)
+    record_key = F.date_format("shot_time", TIME_FORMAT).alias("record_key")
+    keyed = shots.select(F.col("row_id").alias("record_id"), *MACHINE, record_key, *BARRELS)
     known = read_table(spark, source, "temperature_records").withColumn("added", F.lit(False))
     offered = known.unionByName(to_entries(keyed, BARRELS).withColumn("added", F.lit(True)))
     records = first_per_key(offered, _RECORD_KEY, ["added", "record_id"])

@@ -27,15 +27,17 @@ def _complete_object(text: Column, fields: str) -> Column:
 
 
 def _whole_number(json_text: str) -> Column:
-    return F.expr(rf"try_cast(regexp_extract({json_text}, r'^ *([+-]?[0-9]+)(\.0*)? *\z') AS bigint)")
+    digits = rf"regexp_extract({json_text}, r'^ *([+-]?[0-9]+)(\.0*)? *\z')"
+    return F.expr(f"try_cast(nullif({digits}, '') AS bigint)")
 
 
-def _shot_time(value: str) -> Column:
-    """A time sent as `{"$date": milliseconds}`, as whole epoch seconds or as text."""
-    return F.coalesce(
-        from_epoch(_whole_number(f"""to_json(try_variant_get({value}, '$["$date"]'))"""), per_second=1000),
-        from_epoch(_whole_number(f"to_json({value})")),
-        parse_time(f"try_cast({value} AS string)"),
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records as change messages. Each factory has a topic of its own name."""
+    return records.selectExpr(
+        "xxhash64(topic, partition) ^ offset AS message_id",
+        "topic AS factory",
+        "timestamp AS sent_at",
+        "CAST(value AS string) AS message",
     )
 
 
@@ -44,8 +46,15 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     payload_text = F.expr("if(schema_of_variant(payload) = 'STRING', CAST(payload AS string), NULL)")
     opened = messages.withColumn("payload", _complete_object(F.col("message"), "payload variant")["payload"])
     opened = opened.withColumn("document", _complete_object(payload_text, f"fullDocument {_DOCUMENT}")["fullDocument"])
+    # A time comes as {"$date": milliseconds}, as whole epoch seconds or as text.
+    times = {
+        "millis": _whole_number("""to_json(try_variant_get(document.shot_time, '$["$date"]'))"""),
+        "seconds": _whole_number("to_json(document.shot_time)"),
+        "text": F.expr("try_cast(document.shot_time AS string)"),
+    }
+    shot_time = F.coalesce(from_epoch(F.col("millis"), 1000), from_epoch(F.col("seconds")), parse_time("text"))
     rejected = F.col("document").isNull()
-    return opened.select(
+    return opened.withColumns(times).select(
         "message_id",
         "factory",
         "sent_at",
@@ -53,6 +62,6 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         F.when(rejected, F.col("message")).alias("message"),
         *(f"document.{name}" for name in _TEXT_FIELDS),
         _whole_number("document.shot_number").alias("shot_number"),
-        _shot_time("document.shot_time").alias("shot_time"),
+        shot_time.alias("shot_time"),
         *(parse_number(f"document.{sensor}").alias(sensor) for sensor in SENSORS),
     )

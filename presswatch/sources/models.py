@@ -6,27 +6,33 @@ import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import utc
+from presswatch.operators.ordering import spread
 from presswatch.schemas import LAYERS, TABLES
 from presswatch.sources.parquet import read_stored
 from presswatch.sources.scratch import stage
 from presswatch.sources.tables import SourceLike, read_table
 
+# A reader holds a whole row group of models in memory, and one model can take a megabyte.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
+
 # Detectors train side by side, but a store takes one writer at a time.
 _saving = threading.Lock()
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Per factory and model name, the version with the latest time, then the highest id, and the number of versions."""
-    newest = F.max(F.struct("inserted_time", "version_id", "file_id"))
+def newest_versions(versions: DataFrame, preferred: Column | None = None) -> DataFrame:
+    """Per factory and model name, the version with the latest time, then the highest id, and the number of versions.
+
+    Versions for which `preferred` holds go before all others.
+    """
+    precedence = ["inserted_time", "version_id"] if preferred is None else [preferred, "inserted_time", "version_id"]
     return (
         versions.groupBy("factory", "model_name")
-        .agg(newest.alias("newest"), F.count("*").alias("n_versions"))
+        .agg(F.max(F.struct(*precedence, "file_id")).alias("newest"), F.count("*").alias("n_versions"))
         .select("factory", "model_name", "newest.version_id", "newest.file_id", "newest.inserted_time", "n_versions")
     )
 
@@ -36,39 +42,45 @@ class ModelStore:
     """Two append-only tables: `model_files` holds parameters and `model_versions` points factories at them.
 
     Parameters are written before the version that names them, so a reader never meets half a model. The models of
-    `inherited`, a read-only source, are visible as if they were stored here. Versions after `until` are hidden.
+    `inherited`, a read-only source, are visible as if they were stored here. Own versions of the time `pinned` count
+    as the newest, so a training run for a past date builds on what it has just stored.
     """
 
     spark: SparkSession
     path: str
     inherited: SourceLike | None = None
-    until: datetime | None = None
+    pinned: datetime | None = None
 
     def versions(self) -> DataFrame:
-        """All visible versions."""
-        versions = self._table("model_versions")
-        return versions if self.until is None else versions.where(F.col("inserted_time") <= utc(self.until))
+        """All versions; `is_own` is false for the inherited ones."""
+        return self._table("model_versions")
 
     def newest(self, *names: str) -> DataFrame:
         """Each factory's newest version of the named models, without parameters."""
-        return newest_versions(self.versions().where(F.col("model_name").isin(*names))).drop("n_versions")
+        preferred = self.pinned and F.col("is_own") & (F.col("inserted_time") == utc(self.pinned))
+        return newest_versions(self.versions().where(F.col("model_name").isin(*names)), preferred).drop("n_versions")
 
     def files(self) -> DataFrame:
         """All stored parameters."""
-        return self._table("model_files")
+        return self._table("model_files").drop("is_own")
 
-    def load(self, *names: str) -> DataFrame:
-        """One row per factory that has all the named models: the layers as `<name>`, the id as `<name>_version`."""
-        pointers = (
-            self.newest(name).selectExpr("factory", f"version_id AS {name}_version", f"file_id AS {name}_file")
+    def pointers(self, *names: str) -> DataFrame:
+        """One row per factory that has all the named models, with their `<name>_version` and `<name>_file` ids."""
+        ids = (
+            F.expr(f"max({kind}_id) FILTER (WHERE model_name = '{name}') AS {name}_{kind}")
             for name in names
+            for kind in ("version", "file")
         )
-        models = reduce(lambda left, right: left.join(right, "factory"), pointers)
-        files = self.files()
+        return self.newest(*names).groupBy("factory").agg(*ids).dropna()
+
+    def load(self, *names: str) -> DataFrame:
+        """One row per factory that has all the named models, with each one's layers in a column of its name."""
+        # Pointers are tiny and layers are not, so the join must not be left to the few tasks that pointers need.
+        models = spread(self.pointers(*names), [f"{names[0]}_version"])
         for name in names:
-            layers = files.selectExpr(f"file_id AS {name}_file", f"layers AS {name}")
-            models = models.join(layers, f"{name}_file").drop(f"{name}_file")
-        return models
+            layers = self.files().selectExpr(f"file_id AS {name}_file", f"layers AS {name}")
+            models = models.join(layers, f"{name}_file")
+        return models.select("factory", *names)
 
     def save(self, models: DataFrame, inserted_time: datetime) -> None:
         """Append new versions. `models` has `factory` and one column of layers per model, named like the model."""
@@ -102,8 +114,10 @@ class ModelStore:
         return f"{self.path}/{table}.parquet"
 
     def _table(self, table: str) -> DataFrame:
-        own = read_stored(self.spark, self._path(table), TABLES[table])
-        return own if self.inherited is None else read_table(self.spark, self.inherited, table).unionByName(own)
+        own = read_stored(self.spark, self._path(table), TABLES[table]).withColumn("is_own", F.lit(True))
+        if self.inherited is None:
+            return own
+        return own.unionByName(read_table(self.spark, self.inherited, table).withColumn("is_own", F.lit(False)))
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._path(table))
+        rows.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(self._path(table))

@@ -34,7 +34,8 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType, key: str
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of files that a table holds as text."""
-    return uploads.select("upload_id", "file_path", F.explode(F.split("file_text", "\r?\n")).alias("line"))
+    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
+    return uploads.select("upload_id", "file_path", F.explode(F.split(text, "\r?\n")).alias("line"))
 
 
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,6 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_level_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into levels, one row per line and axis, and rejected lines. Headers and empty lines are neither."""
-    lines = lines.withColumn("line", F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""))
     cells = lines.where(~F.col("line").isin("", ",".join(UPLOAD_COLUMNS))).withColumn("cells", F.split("line", ","))
     time = F.when(F.size("cells") == len(UPLOAD_COLUMNS), parse_time("cells[0]"))
     levels = (

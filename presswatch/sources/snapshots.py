@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presswatch.sources import files
 from presswatch.sources.parquet import arrange_for_writing, read_stored, replacing_partitions
 
 
@@ -29,6 +30,10 @@ class Snapshots:
         """Store rows that carry their own `run_date`."""
         replacing_partitions(arrange_for_writing(rows, ["run_date"], ["factory"]), ["run_date"]).parquet(self.path)
 
+    def has(self, day: date) -> bool:
+        """Whether a snapshot of the date is stored."""
+        return files.exists(self.spark, f"{self.path}/run_date={day}")
+
     def read(self, schema: StructType | str, day: date | None = None) -> DataFrame:
         """All snapshots, or that of one date, for which no other date's files are opened."""
         rows = read_stored(self.spark, self.path, schema)

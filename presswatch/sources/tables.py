@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from presswatch.operators.cleaning import conform
 from presswatch.schemas import TABLES
 from presswatch.session import prepare
+from presswatch.sources.changes import from_kafka
 
 
 @dataclass(frozen=True)
@@ -18,8 +19,9 @@ class Source:
     """Where the source tables are and how to read them.
 
     For a file format, `location` is a folder with one file or sub-folder `<table>.<format>` per table. For `jdbc`
-    it is the connection URL. `options` go to Spark's reader unchanged, and `paths` points single tables elsewhere.
-    For batch reads, `renames` maps the source's own column names to the declared ones.
+    it is the connection URL, and for `kafka`, which can carry the change stream, the list of brokers. `options` go
+    to Spark's reader unchanged, and `paths` points single tables elsewhere. For batch reads, `renames` maps the
+    source's own column names to the declared ones.
     """
 
     location: str
@@ -40,7 +42,10 @@ class Source:
         return self._load(spark.read.schema(TABLES[table]), table)
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table's files as a stream, oldest first."""
+        """The table's files as a stream, oldest first, or the change topics from their earliest offsets."""
+        if self.format == "kafka":
+            options = {"kafka.bootstrap.servers": self.location, "startingOffsets": "earliest", **self.options}
+            return from_kafka(spark.readStream.format("kafka").options(**options).load())
         folder, _, name = self._path(table).rpartition("/")
         # A stream needs a folder or a pattern. This pattern matches the table whether it is a file or a folder.
         pattern = f"{folder}/{{{name}}}"

@@ -37,9 +37,12 @@ class Zone:
         """Names of the stored columns."""
         return StructType.fromDDL(self.schema).names
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._restore(self._scan())
+    def read(self, since: Column | None = None) -> DataFrame:
+        """All stored rows, or those from a time on, for which earlier months are not opened."""
+        scan = self._scan()
+        if since is not None:
+            scan = scan.where((F.col("month") >= F.trunc(since, "month")) & (F.col(self.time) >= since))
+        return self._restore(scan)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`: those of the same time range."""
@@ -53,25 +56,21 @@ class Zone:
             wanted |= F.col("month").isNull()
         return self._restore(self._scan().where(wanted))
 
-    def absent(self, rows: DataFrame, first_by: str | None = None) -> DataFrame:
-        """The rows that a load would add. The lowest `first_by` wins among equal keys; omit it if keys are unique."""
+    def append(self, rows: DataFrame, first_by: str | None = None) -> Zone:
+        """Store the rows whose keys are not stored yet.
+
+        Among rows with equal keys the lowest `first_by` wins; without it, the keys must be unique already.
+        """
         if first_by:
             rows = first_per_key(rows, self.key, [first_by])
         rows = rows.select(self.columns)
-        if not files.exists(self.spark, self.path):
-            return rows
-        rows = stage(rows)
-        return join_on(rows, self.read_around(rows).select(*self.key), self.key, "left_anti")
+        if files.exists(self.spark, self.path):
+            rows = stage(rows)
+            rows = join_on(rows, self.read_around(rows).select(*self.key), self.key, "left_anti")
 
-    def insert(self, absent: DataFrame) -> None:
-        """Store the result of `absent`."""
         partitions = [*self.partitions, "month"]
-        arranged = arrange_for_writing(absent.withColumn("month", F.trunc(self.time, "month")), partitions, [self.time])
+        arranged = arrange_for_writing(rows.withColumn("month", F.trunc(self.time, "month")), partitions, [self.time])
         arranged.write.partitionBy(*partitions).mode("append").parquet(self.path)
-
-    def append(self, rows: DataFrame, first_by: str | None = None) -> Zone:
-        """Store the rows whose keys are not stored yet."""
-        self.insert(self.absent(rows, first_by))
         return self
 
     def _scan(self) -> DataFrame:

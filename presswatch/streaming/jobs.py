@@ -7,16 +7,17 @@ again on the same warehouse, it goes on where it stopped.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.learning.scoring import AUTOENCODER, ONE_CLASS, apply_models, loss_too_high, outside_region
-from presswatch.operators.joins import Lookup
+from presswatch.operators.joins import attach
 from presswatch.operators.reshaping import latest_points
 from presswatch.operators.runs import RUN_GAP, cell_spans, merge_spans
 from presswatch.plans.ingest import LANDING_DAYS
-from presswatch.plans.inputs import cycle_points, tidy_shots, typed_polls
+from presswatch.plans.inputs import cycle_points, distinct_shots, tidy_shots, typed_polls
 from presswatch.plans.sequences import changed_shots
 from presswatch.plans.temperatures import BARREL_DAY, daily_bounds, first_records, per_barrel, timed_temperatures
 from presswatch.schemas import (
@@ -34,7 +35,9 @@ from presswatch.sources.warehouse import Warehouse, WarehouseLike
 from presswatch.streaming.batches import run_stream
 from presswatch.streaming.upserts import UpsertTable
 
-_POLL = "factory string, point_time timestamp, points array<struct<field_name string, point_id bigint, field_value string>>"
+_POINT = "struct<field_name string, point_id bigint, field_value string>"
+_POLL = f"factory string, point_time timestamp, points array<{_POINT}>"
+_BOUND = "factory string, machine_name string, barrel int, upper_bound double, run_date date"
 _RUN = "factory string, machine_name string, run_start timestamp, run_end timestamp, n_rows bigint"
 
 
@@ -80,13 +83,14 @@ def stream_score_shots(
     shots = tidy_shots(stream_table(spark, source, "raw_shots")).dropna(subset=["shot_time", *DETECTOR_SENSORS])
 
     def score(batch: DataFrame, _batch_id: int) -> None:
+        batch = stage(distinct_shots(batch))
         models = batch.select("factory").distinct()
         for scorer in (ONE_CLASS, AUTOENCODER):
             models = models.join(store.load(*scorer.models), "factory", "left")
         vectors = batch.withColumns({"pair": F.array(*ONE_CLASS_SENSORS), "x": F.array(*DETECTOR_SENSORS)})
         scored = apply_models(vectors, ["row_id"], models, replace(ONE_CLASS, vector="pair"), AUTOENCODER)
         flags = {"one_class_anomaly": outside_region(), "autoencoder_anomaly": loss_too_high()}
-        log.append(scored.withColumns(flags), first_by="row_id")
+        log.append(scored.withColumns(flags))
 
     run_stream(shots.select("row_id", *SHOT_KEY, "cycle_time"), warehouse, "scores", score, every)
     return log.read().drop("additional_info_1", *KEY_READINGS)
@@ -100,7 +104,9 @@ def stream_press_polls(
     day = F.to_date("point_time")
     table = UpsertTable(spark, warehouse.path("live/polls"), _POLL, day, warehouse.path("checkpoints/polls/journal"))
 
-    def upsert(points: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        points = stage(batch)
+
         def merge(stored: DataFrame) -> DataFrame:
             latest = latest_points(stored.select(*POLL_KEY, F.inline("points")).unionByName(points), POLL_KEY)
             point = F.struct("field_name", "point_id", "field_value")
@@ -108,10 +114,12 @@ def stream_press_polls(
 
         table.revise(batch_id, F.col("period").isin(points.agg(F.collect_set(day)).first()[0]), merge)
 
-    run_stream(cycle_points(stream_table(spark, source, "press_points")).drop("measurement"), warehouse, "polls", upsert, every)
+    stream = cycle_points(stream_table(spark, source, "press_points")).drop("measurement")
+    run_stream(stream, warehouse, "polls", upsert, every)
     polls = table.read().withColumn("fields", F.map_from_arrays("points.field_name", "points.field_value"))
     texts = polls.withColumns({name: F.col("fields")[name] for name in ("idx", *POLL_FEATURES)})
-    return typed_polls(texts).selectExpr("factory", "point_time", "size(points) AS n_fields", "shot_time", *POLL_FEATURES)
+    n_fields = F.size("points").alias("n_fields")
+    return typed_polls(texts).select("factory", "point_time", n_fields, "shot_time", *POLL_FEATURES)
 
 
 def stream_production_runs(
@@ -123,8 +131,8 @@ def stream_production_runs(
     table = UpsertTable(spark, warehouse.path("live/runs"), _RUN, month, warehouse.path("checkpoints/runs/journal"))
 
     def upsert(shots: DataFrame, batch_id: int) -> None:
-        spans = cell_spans(shots, MACHINE, "shot_time").drop("cell")
-        oldest_month = shots.agg(F.trunc(F.min("shot_time") - RUN_GAP, "month")).first()[0]
+        spans = stage(cell_spans(shots, MACHINE, "shot_time").drop("cell"))
+        oldest_month = spans.agg(F.trunc(F.min("run_start") - RUN_GAP, "month")).first()[0]
         touched = F.col("period") >= F.lit(oldest_month)
         table.revise(batch_id, touched, lambda runs: merge_spans(runs.unionByName(spans), MACHINE))
 
@@ -132,29 +140,33 @@ def stream_production_runs(
     return table.read()
 
 
+def _bounds_of(days: list[date], source: SourceLike, warehouse: Warehouse) -> DataFrame:
+    """The alarm bounds of some days. Those of a day are worked out from the source once, when first needed."""
+    snapshots = warehouse.snapshots("temperatures/bounds")
+    if new_days := [day.isoformat() for day in days if not snapshots.has(day)]:
+        records = read_table(warehouse.spark, source, "temperature_records")
+        key = F.col("record_key")
+        records = records.where((key >= min(new_days)) & F.substring(key, 1, 10).isin(new_days))
+        bounds = daily_bounds(per_barrel(stage(timed_temperatures(first_records(records)))))
+        snapshots.write_dates(bounds.withColumnRenamed("record_date", "run_date"))
+    return snapshots.read(_BOUND).where(F.col("run_date").isin(days)).withColumnRenamed("run_date", "record_date")
+
+
 def stream_barrel_alarms(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, every: str | None = None
 ) -> DataFrame:
-    """Raise an alarm for each arriving temperature above its barrel's bound of the day before.
-
-    Each batch works out the bounds of the days that it needs from the source, so a running job moves on at midnight.
-    """
+    """Raise an alarm for each arriving temperature above its barrel's bound of the day before."""
     warehouse = Warehouse.of(spark, warehouse)
     checked, alarms = warehouse.zone("temperatures/checked"), warehouse.zone("temperatures/alarms")
     day_before = F.date_sub(F.to_date("record_time"), 1)
 
     def check(batch: DataFrame, _batch_id: int) -> None:
         records = stage(first_records(batch).dropna(subset="record_time"))
+        bounds = _bounds_of(records.agg(F.collect_set(day_before)).first()[0], source, warehouse)
         # Only a key's first record counts, whether or not it raised an alarm, so all keys are remembered.
         firsts = records.join(checked.append(records).read_around(records), "record_id", "left_semi")
-
-        first_day, last_day = records.agg(F.min(day_before), F.max(F.to_date("record_time"))).first()
-        history = read_table(spark, source, "temperature_records")
-        history = history.where(F.col("record_key").between(str(first_day), str(last_day)))
-        bounds = Lookup(daily_bounds(per_barrel(stage(timed_temperatures(first_records(history))))), BARREL_DAY)
-
         readings = per_barrel(timed_temperatures(firsts)).withColumn("record_date", day_before)
-        alarms.append(bounds.attach(readings).where("temperature > upper_bound"))
+        alarms.append(attach(readings, bounds, BARREL_DAY).where("temperature > upper_bound"))
 
     run_stream(stream_table(spark, source, "temperature_records"), warehouse, "alarms", check, every)
     return alarms.read()

@@ -11,7 +11,7 @@ from tests.compare import query
 
 def newest_models(folder) -> dict[tuple[str, str], list[dict]]:
     """The layers of the newest models in a folder of tables, by factory and name."""
-    files = {row["file_id"]: row["layers"] for row in query(folder, "SELECT file_id, layers FROM model_files").to_pylist()}
+    files = {row["file_id"]: row["layers"] for row in query(folder, "FROM model_files").to_pylist()}
     versions = query(folder, f"SELECT factory, model_name, file_id FROM {NEWEST_VERSIONS}").to_pylist()
     return {(row["factory"], row["model_name"]): files[row["file_id"]] for row in versions}
 

@@ -46,7 +46,8 @@ _DISTORTIONS = {
     "series_files": "file_text || chr(10) || '2024-02-30 00:00:00,1,2,3' AS file_text",
     "labelled_shots": "replace(factory, '00002', '00003') AS factory, "
     + ", ".join(f"if(label_id % 9 = 0, 20, {sensor}) AS {sensor}" for sensor in FENCE_SENSORS),
-    "score_log": "replace(factory, '00002', '00003') AS factory, if(log_id % 61 = 0, NULL, machine_name) AS machine_name",
+    "score_log": "replace(factory, '00002', '00003') AS factory, "
+    "if(log_id % 61 = 0, NULL, machine_name) AS machine_name",
 }
 
 
@@ -55,7 +56,8 @@ def write_hostile_copy(source: Path, target: Path) -> None:
     connection = connect(source)
     for table in TABLES:
         if table in _DISTORTIONS:
-            connection.execute(f"COPY (SELECT * REPLACE ({_DISTORTIONS[table]}) FROM {table}) TO '{target}/{table}.parquet'")
+            distorted = connection.sql(f"SELECT * REPLACE ({_DISTORTIONS[table]}) FROM {table}")
+            distorted.to_parquet(f"{target}/{table}.parquet")
         else:
             shutil.copyfile(source / f"{table}.parquet", target / f"{table}.parquet")
 

@@ -56,13 +56,15 @@ def test_principal_components(scenario, runs):
         if len(group) >= 4:
             variances = np.linalg.eigvalsh(group[list(FENCE_SENSORS)].cov())[::-1]
             shares = variances / variances.sum()
-            expected += [(factory, label, i + 1, len(group), variances[i], shares[i], shares.cumsum()[i]) for i in range(3)]
+            for i in range(3):
+                expected.append((factory, label, i + 1, len(group), variances[i], shares[i], shares.cumsum()[i]))
             np.testing.assert_allclose(coordinates.loc[group.label_id].cov(), np.diag(variances[:3]), atol=1e-6)
     assert_same_rows(run.table, pd.DataFrame(expected, columns=run.table.column_names))
 
 
 def test_synthetic_anomalies_resemble_the_real_ones(scenario, runs):
-    rows, labelled, sensors = runs[datasets.augment_anomalies].rows, scenario.sql("FROM labelled_shots"), list(FENCE_SENSORS)
+    rows, labelled = runs[datasets.augment_anomalies].rows, scenario.sql("FROM labelled_shots")
+    sensors = list(FENCE_SENSORS)
     normal = labelled.query("shot_class == 0").rename(columns={"label_id": "row_no"})
     assert_same_rows(rows.query("shot_class == 0"), normal[rows.columns])
     for factory, group in labelled.groupby("factory"):

@@ -59,15 +59,15 @@ def test_window_ends_and_repeats(spark, tmp_path):
 
 def test_catching_up_in_steps_and_after_a_crash_equals_one_go(hostile, monkeypatch):
     warehouse = hostile.run(ingest.daily_ingest_catch_up, last_day=date(2024, 7, 12)).warehouse
-    insert = Zone.insert
+    append = Zone.append
 
     def fail_on_the_clean_zone(zone, rows):
         if zone.path.endswith("clean/shots"):
             raise InterruptedError
-        insert(zone, rows)
+        append(zone, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Zone, "insert", fail_on_the_clean_zone)
+        patch.setattr(Zone, "append", fail_on_the_clean_zone)
         hostile.run(ingest.daily_ingest_catch_up, warehouse, last_day=date(2024, 7, 14))
     resumed = hostile.run(ingest.daily_ingest_catch_up, warehouse)
     assert_same_rows(resumed.table, query(hostile.folder, ingest_sql.CAUGHT_UP_SHOTS))

@@ -41,7 +41,7 @@ def with_both_detectors(shots, one_class_features, features, models):
     scored = reconstructed(shots, features, models)
     scored["autoencoder_anomaly"] = scored.loss_mae > 0.1
     flags = pd.concat(
-        pd.Series(forward(models[factory, "one_class"], group[list(one_class_features)].to_numpy())[:, 0] < 0, group.index)
+        pd.Series(forward(models[factory, "one_class"], group[list(one_class_features)].values)[:, 0] < 0, group.index)
         for factory, group in shots.groupby("factory")
         if (factory, "one_class") in models
     )
@@ -60,7 +60,8 @@ def test_autoencoder_scores(scenario, runs, models):
 def test_factories_without_a_model_are_reported(scenario, runs):
     run = runs[scoring.score_autoencoder]
     with_shots = set(scenario.sql(recent_shots(4)).dropna(subset=list(DETECTOR_SENSORS)).factory)
-    assert set(run.stored("reports/autoencoder_unscored").factory) == with_shots - set(run.rows.factory)
+    reported = set(run.stored("reports/autoencoder_coverage").query("not has_model").factory)
+    assert reported == with_shots - set(run.rows.factory)
 
 
 def test_distilled_scores(scenario, runs, models):

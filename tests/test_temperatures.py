@@ -21,7 +21,8 @@ def runs(scenario):
 def test_trends_fit_as_well_as_a_line_and_forecasts_stay_plausible(scenario, runs):
     rows = runs[forecast_barrel_temperatures].rows
     measured = scenario.sql(
-        f"SELECT factory, machine_name, barrel, record_time AS point_time, temperature AS measured FROM {BARREL_READINGS} "
+        "SELECT factory, machine_name, barrel, record_time AS point_time, temperature AS measured "
+        f"FROM {BARREL_READINGS} "
         "WHERE record_date = '2024-07-15' QUALIFY count(*) OVER (PARTITION BY factory, machine_name, barrel) > 1"
     )
     assert_same_rows(rows[~rows.is_forecast][measured.columns], measured)
