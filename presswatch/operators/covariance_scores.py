@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from presswatch.functions.aggregates import TOLERANCE
 from presswatch.functions.arrow import extended, matrix, with_columns
 from presswatch.functions.vectors import dot, sum_over
-from presswatch.operators.joins import attach, join_on
+from presswatch.operators.joins import attach
 from presswatch.operators.moments import PrincipalAxes
 from presswatch.operators.shards import Shards
 from presswatch.operators.tiles import TileTree
@@ -47,7 +47,7 @@ def _absolute_sums(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 def covariance_scores(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], errors: str, size: int
 ) -> DataFrame:
-    """Add the exact `covariance_score`. Reads `rows` more than once.
+    """The exact `covariance_score` per key and identity. Reads `rows` more than once.
 
     Rows are tiled by direction. A node whose box the plane misses adds one dot product; only the few tiles that the
     plane cuts are summed row by row.
@@ -69,7 +69,7 @@ def covariance_scores(
     parts = tree.visit(cut, sum_tile, extended(rows.select(*row), "part double")).unionByName(
         whole.select(*row, F.abs(dot("vector", "total", size)).alias("part"))
     )
-    return join_on(rows, parts.groupBy(*row).agg(F.sum("part").alias("covariance_score")), row)
+    return parts.groupBy(*row).agg(F.sum("part").alias("covariance_score"))
 
 
 def estimate_covariance_scores(
@@ -103,7 +103,7 @@ def estimate_covariance_scores(
     return shards.apply(bundles, sum_bundles, extended(rows, "covariance_score double"))
 
 
-def normalise_scores(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+def normalise_scores(rows: DataFrame, keys: Sequence[str], score: str = "covariance_score") -> DataFrame:
     """Add the score's absolute z-score `score_standard` and its `score_minmax`; both are 0 where it is constant."""
     rows = stage(rows)
     summary = rows.groupBy(*keys).agg(

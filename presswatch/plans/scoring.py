@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswatch.concurrency import side_by_side
 from presswatch.functions.times import DEFAULT_AS_OF, inside_last_days, run_date, utc
 from presswatch.learning.one_class import fit_one_class
 from presswatch.learning.scoring import (
@@ -40,6 +42,7 @@ from presswatch.schemas import (
     POLL_FEATURES,
     SHOT_KEY,
 )
+from presswatch.sources.models import ModelStore
 from presswatch.sources.scratch import stage
 from presswatch.sources.tables import SourceLike, read_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
@@ -48,6 +51,7 @@ SCORING_DAYS = 4
 REPLICATION_DAYS = 50
 REPLICATED_MODELS = ("autoencoder", "one_class")
 
+_FACTORY = ["factory"]
 _SHOT = ("row_id", *MACHINE, "shot_time")
 
 
@@ -55,32 +59,78 @@ def _complete_vectors(shots: DataFrame, features: Sequence[str]) -> DataFrame:
     return stage(shots.dropna(subset=features).select("row_id", *SHOT_KEY, F.array(*features).alias("x")))
 
 
-def _models_for(
-    shots: DataFrame, scorer: Scorer, report: str, source: SourceLike, warehouse: Warehouse, as_of: datetime
-) -> DataFrame:
-    """The newest models that a scorer needs. Reports for each factory that has shots whether it has them."""
-    store = warehouse.models(source)
-    served = store.pointers(*scorer.models).selectExpr("factory", "true AS has_model")
-    coverage = shots.groupBy("factory").agg(F.count("*").alias("n_shots")).join(served, "factory", "left")
-    warehouse.report(run_date(as_of), **{f"{report}_coverage": coverage.fillna(False)})
-    return store.load(*scorer.models)
-
-
 def _with_covariance_scores(scored: DataFrame, identity: Sequence[str], size: int) -> DataFrame:
-    scores = covariance_scores(stage(scored), ["factory"], identity, "errors", size)
-    return normalise_scores(scores, ["factory"], "covariance_score").withColumn("anomaly", loss_too_high())
+    scored, shot = stage(scored), [*identity, "factory"]
+    scores = normalise_scores(covariance_scores(scored, _FACTORY, identity, "errors", size), _FACTORY)
+    return scored.join(scores, shot).withColumn("anomaly", loss_too_high())
+
+
+@dataclass(frozen=True)
+class ScoringRun:
+    """Scores distinct shots with the newest models of a source and a warehouse. Each method returns its log."""
+
+    source: SourceLike
+    warehouse: Warehouse
+    as_of: datetime
+
+    @property
+    def store(self) -> ModelStore:
+        """The models of source and warehouse together."""
+        return self.warehouse.models(self.source)
+
+    def one_class(self, shots: DataFrame) -> DataFrame:
+        """Log the one-class decision on each shot that has its two inputs."""
+        scored = self._apply("one_class", _complete_vectors(shots, ONE_CLASS_SENSORS), ["row_id"], ONE_CLASS)
+        versioned = attach(scored, self.store.newest("one_class").select("factory", "version_id"), _FACTORY)
+        return self._log("one_class", versioned.withColumn("anomaly", outside_region()))
+
+    def autoencoder(self, shots: DataFrame) -> DataFrame:
+        """Log the reconstruction loss and covariance scores of each shot that has its four inputs."""
+        scored = self._apply("autoencoder", _complete_vectors(shots, DETECTOR_SENSORS), ["row_id"], AUTOENCODER)
+        scored = _with_covariance_scores(scored, ["row_id"], len(DETECTOR_SENSORS))
+        return self._log("autoencoder", scored.withColumn("threshold", F.lit(LOSS_THRESHOLD)))
+
+    def distilled(self, shots: DataFrame) -> DataFrame:
+        """Log the student's blended loss on each shot, with the run time and how long the scoring took."""
+        inputs = [f"input_{i}" for i in range(len(DISTILLATION_SENSORS))]
+        filled = (f"nvl({sensor}, 0) AS {name}" for sensor, name in zip(DISTILLATION_SENSORS, inputs))
+        shots = stage(shots.selectExpr("row_id", *SHOT_KEY, *filled))
+        scaled = scale(shots, fit_minmax(shots, _FACTORY, inputs), _FACTORY, inputs)
+        vectors = scaled.select("row_id", *SHOT_KEY, F.array(*inputs).alias("x"))
+
+        started = time.monotonic()
+        scored = stage(self._apply("distilled", vectors, ["row_id"], DISTILLED))
+        timing = {"scored_at": F.lit(utc(self.as_of)), "scoring_seconds": F.lit(time.monotonic() - started)}
+        return self._log("distilled", scored.withColumns({"anomaly": loss_too_high().cast("int"), **timing}))
+
+    def polled_one_class(self, vectors: DataFrame) -> DataFrame:
+        """Log the one-class flag of polled shots, whose features are in `x`."""
+        scored = self._apply("polled_one_class", vectors, ["shot_time"], ONE_CLASS)
+        return self._log("polled_one_class", scored.withColumn("anomaly", outside_region()))
+
+    def polled_autoencoder(self, vectors: DataFrame) -> DataFrame:
+        """Log the reconstruction loss and covariance scores of polled shots, whose features are in `x`."""
+        scored = self._apply("polled_autoencoder", vectors, ["shot_time"], AUTOENCODER)
+        return self._log("polled_autoencoder", _with_covariance_scores(scored, ["shot_time"], len(POLL_FEATURES)))
+
+    def _apply(self, name: str, vectors: DataFrame, identity: Sequence[str], scorer: Scorer) -> DataFrame:
+        served = self.store.pointers(*scorer.models).selectExpr("factory", "true AS has_model")
+        coverage = vectors.groupBy("factory").agg(F.count("*").alias("n_shots")).join(served, "factory", "left")
+        self.warehouse.report(run_date(self.as_of), **{f"{name}_coverage": coverage.fillna(False)})
+        return apply_models(vectors, identity, self.store.load(*scorer.models), scorer)
+
+    def _log(self, name: str, scored: DataFrame) -> DataFrame:
+        return self.warehouse.zone(f"results/{name}").append(scored).read()
 
 
 def score_one_class(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Flag the shots of the last four days that lie outside the region of the stored one-class detector."""
-    warehouse = Warehouse.of(spark, warehouse)
-    shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
-    models = _models_for(shots, ONE_CLASS, "one_class", source, warehouse, as_of)
-    scored = apply_models(shots, ["row_id"], models, ONE_CLASS).withColumn("anomaly", outside_region())
-    scored = attach(scored, warehouse.models(source).newest("one_class").select("factory", "version_id"), ["factory"])
-    return warehouse.zone("results/one_class").append(scored).read().select(*_SHOT, "version_id", "decision", "anomaly")
+    run = ScoringRun(source, Warehouse.of(spark, warehouse), as_of)
+    return run.one_class(recent_shots(spark, source, as_of, SCORING_DAYS)).select(
+        *_SHOT, "version_id", "decision", "anomaly"
+    )
 
 
 def score_one_class_refit(
@@ -91,7 +141,7 @@ def score_one_class_refit(
     shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
     _, decided = fit_one_class(shots, ["row_id"], len(ONE_CLASS_SENSORS))
     flagged = decided.withColumn("anomaly", outside_region())
-    warehouse.report(run_date(as_of), one_class_refit_flags=class_balance(flagged, ["factory"], "anomaly"))
+    warehouse.report(run_date(as_of), one_class_refit_flags=class_balance(flagged, _FACTORY, "anomaly"))
     return warehouse.zone("results/one_class_refit").append(flagged).read().select(*_SHOT, "anomaly")
 
 
@@ -99,13 +149,8 @@ def score_autoencoder(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give the shots of the last four days their reconstruction loss, its flag and two covariance scores."""
-    warehouse = Warehouse.of(spark, warehouse)
-    shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), DETECTOR_SENSORS)
-    models = _models_for(shots, AUTOENCODER, "autoencoder", source, warehouse, as_of)
-    scored = apply_models(shots, ["row_id"], models, AUTOENCODER)
-    scored = _with_covariance_scores(scored, ["row_id"], len(DETECTOR_SENSORS))
-    log = warehouse.zone("results/autoencoder").append(scored.withColumn("threshold", F.lit(LOSS_THRESHOLD)))
-    return log.read().drop("additional_info_1", *KEY_READINGS)
+    run = ScoringRun(source, Warehouse.of(spark, warehouse), as_of)
+    return run.autoencoder(recent_shots(spark, source, as_of, SCORING_DAYS)).drop("additional_info_1", *KEY_READINGS)
 
 
 def score_distilled(
@@ -113,40 +158,24 @@ def score_distilled(
 ) -> DataFrame:
     """Flag the shots of the last four days by how far the student is from both them and its teacher.
 
-    Sensors are scaled within the scored days. The log also keeps the run time and how long the scoring took.
+    Missing readings count as 0, and each sensor is scaled by its range in the factory over the scored days.
     """
-    warehouse = Warehouse.of(spark, warehouse)
-    inputs = [f"input_{i}" for i in range(len(DISTILLATION_SENSORS))]
-    filled = (f"nvl({sensor}, 0) AS {name}" for sensor, name in zip(DISTILLATION_SENSORS, inputs))
-    shots = stage(recent_shots(spark, source, as_of, SCORING_DAYS).selectExpr("row_id", *SHOT_KEY, *filled))
-    scaled = scale(shots, fit_minmax(shots, ["factory"], inputs), ["factory"], inputs)
-    vectors = scaled.select("row_id", *SHOT_KEY, F.array(*inputs).alias("x"))
-    models = _models_for(shots, DISTILLED, "distilled", source, warehouse, as_of)
-
-    started = time.monotonic()
-    scored = stage(apply_models(vectors, ["row_id"], models, DISTILLED))
-    timing = {"scored_at": F.lit(utc(as_of)), "scoring_seconds": F.lit(time.monotonic() - started)}
-    flagged = scored.withColumns({"anomaly": loss_too_high().cast("int"), **timing})
-    return warehouse.zone("results/distilled").append(flagged).read().select(*_SHOT, "loss_mae", "anomaly")
+    run = ScoringRun(source, Warehouse.of(spark, warehouse), as_of)
+    return run.distilled(recent_shots(spark, source, as_of, SCORING_DAYS)).select(*_SHOT, "loss_mae", "anomaly")
 
 
 def score_measurements(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Score the polled presses' last four days with both detectors. Results are null where a model is lacking."""
-    warehouse, shot = Warehouse.of(spark, warehouse), ["factory", "shot_time"]
+    run, shot = ScoringRun(source, Warehouse.of(spark, warehouse), as_of), ["factory", "shot_time"]
     shots = recent_measurements(spark, source, as_of, SCORING_DAYS)
-    shots = stage(shots.select(*shot, F.array(*POLL_FEATURES).alias("x")))
-
-    def scored_by(scorer: Scorer, report: str) -> DataFrame:
-        return apply_models(shots, ["shot_time"], _models_for(shots, scorer, report, source, warehouse, as_of), scorer)
-
-    flags = scored_by(ONE_CLASS, "polled_one_class").withColumn("anomaly", outside_region())
-    flags = warehouse.zone("results/polled_one_class").append(flags).read()
-    losses = _with_covariance_scores(scored_by(AUTOENCODER, "polled_autoencoder"), ["shot_time"], len(POLL_FEATURES))
-    losses = warehouse.zone("results/polled_autoencoder").append(losses).read()
+    vectors = stage(shots.select(*shot, F.array(*POLL_FEATURES).alias("x")))
+    flags, losses = side_by_side(
+        spark, [lambda: run.polled_one_class(vectors), lambda: run.polled_autoencoder(vectors)]
+    )
     return (
-        shots.select(*shot)
+        vectors.select(*shot)
         .join(flags.withColumnRenamed("anomaly", "one_class_anomaly"), shot, "left")
         .join(losses.withColumnRenamed("anomaly", "autoencoder_anomaly"), shot, "left")
     )
@@ -160,7 +189,7 @@ def approx_covariance_scores(spark: SparkSession, source: SourceLike, warehouse:
     models = Warehouse.of(spark, warehouse).models(source).load(*AUTOENCODER.models)
     scored = apply_models(shots, ["row_id"], models.join(comparable, "factory", "left_semi"), AUTOENCODER)
     scored = stage(scored.select("row_id", "factory", "loss_mae", "errors"))
-    return estimate_covariance_scores(scored, ["factory"], ["row_id"], "errors", len(DETECTOR_SENSORS)).drop("errors")
+    return estimate_covariance_scores(scored, _FACTORY, ["row_id"], "errors", len(DETECTOR_SENSORS)).drop("errors")
 
 
 def copy_scores(log: DataFrame, on_site: Warehouse, as_of: datetime) -> DataFrame:

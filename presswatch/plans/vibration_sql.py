@@ -22,8 +22,10 @@ levels AS (
     SELECT upload_id, epoch({time("cells[1]")})::BIGINT AS epoch_seconds, unnest(['x', 'y', 'z']) AS axis,
            unnest(cells[2:4]) AS cell
     FROM lines WHERE len(cells) = 4)
-SELECT upload_id, epoch_seconds, axis, {number("digits")} * if(digits = cell, 1, 1000) AS level
-FROM (SELECT *, regexp_replace(cell, '[Kk]', '', 'g') AS digits FROM levels) WHERE epoch_seconds IS NOT NULL
+SELECT upload_id, epoch_seconds, axis, CASE WHEN isfinite(v) THEN v END AS level
+FROM (SELECT *, regexp_replace(cell, '[Kk]', '', 'g') AS digits, {number("digits")} * if(digits = cell, 1, 1000) AS v
+      FROM levels)
+WHERE epoch_seconds IS NOT NULL
 """
 
 REGULAR_INDEX = f"""

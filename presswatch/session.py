@@ -17,6 +17,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Defaults for sessions that this package starts. Jobs run many short queries over wide rows, so generated code is
+# worth keeping, and recording the Python call site and a long description of each is not.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 LIMIT_PREFIX = "spark.presswatch."
 DEFAULT_LIMITS = {
     # Largest stored size of a lookup table that is broadcast; larger ones are joined by shuffle.
@@ -45,7 +54,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a prepared session. The master and resources come from `spark-submit` or from `settings`."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
     return prepare(builder.getOrCreate())
 
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return tempfile.gettempdir()
 
@@ -71,3 +72,15 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_on_demand(spark: SparkSession, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A table for several threads, staged when the first asks for it and kept beyond that thread's scope."""
+    folder, lock = scratch_path(spark), threading.Lock()
+    staged = cache(lambda: stage(build(), f"{folder}/{uuid.uuid4().hex}"))
+
+    def get() -> DataFrame:
+        with lock:
+            return staged()
+
+    return get

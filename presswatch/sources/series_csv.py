@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presswatch.functions.parsing import finite, parse_thousands, parse_time
-from presswatch.schemas import AXES
+from presswatch.schemas import AXES, typed
 from presswatch.sources.parquet import replacing_partitions
 
 BYTE_ORDER_MARK = "\ufeff"
 EXPORT_OPTIONS = {"header": "true", "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
-# Declared layout of an uploaded file.
-UPLOAD_COLUMNS = ("time", *AXES)
+UPLOAD_SCHEMA = typed(("time", *AXES), "string")
+_UNQUOTED = {"quote": "", "lineSep": "\n"}
 
 
 def write_series_csv(rows: DataFrame, path: str, key: str, time: str) -> None:
@@ -47,16 +47,18 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_level_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into levels, one row per line and axis, and rejected lines. Headers and empty lines are neither."""
-    cells = lines.where(~F.col("line").isin("", ",".join(UPLOAD_COLUMNS))).withColumn("cells", F.split("line", ","))
-    time = F.when(F.size("cells") == len(UPLOAD_COLUMNS), parse_time("cells[0]"))
+    header = ",".join(StructType.fromDDL(UPLOAD_SCHEMA).names)
+    lines = lines.where(~F.col("line").isin("", header))
+    cells = lines.withColumn("cells", F.from_csv("line", UPLOAD_SCHEMA, _UNQUOTED))
+    time = F.when(F.regexp_count("line", F.lit(",")) == header.count(","), parse_time("cells.time"))
     levels = (
-        cells.where(time.isNotNull())
-        .select(
+        cells.select(
             "upload_id",
             F.unix_seconds(time).alias("epoch_seconds"),
-            *(parse_thousands(f"get(cells, {UPLOAD_COLUMNS.index(axis)})").alias(axis) for axis in AXES),
+            *(parse_thousands(f"cells.{axis}").alias(axis) for axis in AXES),
         )
         .unpivot(["upload_id", "epoch_seconds"], list(AXES), "axis", "level")
+        .dropna(subset="epoch_seconds")
         .withColumn("level", finite("level"))
     )
     return levels, cells.where(time.isNull()).drop("cells")

@@ -26,6 +26,10 @@ from tests.compare import connect, query
 _HOT = "hash(factory) % 3 = 0"
 _HOT_FACTORY = f"if({_HOT}, 'plant-00001', factory) AS factory"
 _HOT_MACHINE = f"{_HOT_FACTORY}, if({_HOT}, NULL, machine_name) AS machine_name"
+_ODD_LINES = (
+    '\n2024-02-30 00:00:00,1,2,3\n  \n#,,,\n2024-01-01 00:00:00,"1,2",3\n"2024-01-01 00:00:00",1,2,3'
+    '\n2024-01-01 00:00:00,"1",,\n2024-01-01 00:00:00,1\\,2\r,1e308k\n2024-01-01 00:00:00,1,2,3\r'
+)
 _DISTORTIONS = {
     "raw_shots": f"""{_HOT_MACHINE},
         CASE WHEN row_id % 53 = 0 THEN NULL WHEN row_id % 29 = 0 THEN TIMESTAMPTZ '2024-07-14 00:00:00'
@@ -43,7 +47,7 @@ _DISTORTIONS = {
     "temperature_records": f"{_HOT_MACHINE}, if(record_id % 31 = 0, [], entries) AS entries",
     "vibration_readings": "if(probe_id % 3 = 0, 0, probe_id) AS probe_id, if(probe_id % 3 = 0, 'x', axis) AS axis, "
     "if(reading_id % 499 = 0, 'inf'::DOUBLE, reading + reading_id % 997 * 1e-7) AS reading",
-    "series_files": "file_text || chr(10) || '2024-02-30 00:00:00,1,2,3' AS file_text",
+    "series_files": f"file_text || '{_ODD_LINES}' AS file_text",
     "labelled_shots": "replace(factory, '00002', '00003') AS factory, "
     + ", ".join(f"if(label_id % 9 = 0, 20, {sensor}) AS {sensor}" for sensor in FENCE_SENSORS),
     "score_log": "replace(factory, '00002', '00003') AS factory, "
@@ -69,8 +73,10 @@ def deliver(folder: Path, table: str, rows: pa.Table | Iterable[Mapping[str, obj
     directory = folder / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    pq.write_table(rows, directory / f"{number}.parquet")
-    os.utime(directory / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    hidden = directory / f".{number}"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(directory / f"{number}.parquet")
     return folder
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from presswatch.functions.parsing import parse_number, parse_thousands, parse_time, strip_text
 from presswatch.schemas import ENTRIES, TABLES
-from presswatch.sources.changes import decode_changes
+from presswatch.sources.changes import decode_changes, from_kafka
 from presswatch.sources.records import from_entries, to_entries
 
 
@@ -72,3 +72,12 @@ def test_a_bad_field_spoils_nothing_else(spark):
     assert [(row.millis, row.idx, row.cycle_time) for row in rows] == [(millis, "1", 1) for _, millis in times]
     rows = decode(spark, [message(cycle_time=sent, shot_number="x", filling_time=2) for sent, _ in readings])
     assert [(row.cycle_time, row.shot_number, row.filling_time) for row in rows] == [(v, None, 2) for _, v in readings]
+
+
+def test_kafka_records_become_messages_whose_ids_tell_redeliveries(spark):
+    places = [("a", 0, 0), ("a", 0, 0), ("a", 0, 1), ("a", 1, 0), ("b", 0, 0)]
+    rows = [(*place, None, message(idx="7").encode()) for place in places]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    shots = decode_changes(from_kafka(spark.createDataFrame(rows, schema))).collect()
+    assert [(shot.factory, shot.idx) for shot in shots] == [(topic, "7") for topic, _, _ in places]
+    assert len({shot.message_id for shot in shots}) == len(set(places))

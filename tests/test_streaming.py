@@ -1,5 +1,6 @@
 """Batch boundaries, the order of arrival, a replayed batch and a restart do not change a stream's table."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
@@ -63,9 +64,9 @@ def test_an_interrupted_stream_ends_with_the_batch_result(plain, interrupted, jo
 def shots_at(*minutes):
     """Shots of one machine, in minutes after midnight of the first of July."""
     for minute in minutes:
-        time = datetime(2024, 7, 1, tzinfo=timezone.utc) + timedelta(minutes=minute)
+        moment = datetime(2024, 7, 1, tzinfo=timezone.utc) + timedelta(minutes=minute)
         sensors = dict.fromkeys(DETECTOR_SENSORS, 1.0)
-        yield {"row_id": minute, "factory": "f", "shot_time": time, "arrived_at": time, **sensors}
+        yield {"row_id": minute, "factory": "f", "shot_time": moment, "arrived_at": moment, **sensors}
 
 
 def test_a_late_shot_joins_two_runs_across_a_month_end(spark, tmp_path):
@@ -87,3 +88,23 @@ def test_new_models_score_new_shots_and_first_scores_stay(spark, tmp_path):
         log = scenario.run(jobs.stream_score_shots, warehouse).rows.sort_values("row_id")
     assert log.one_class_anomaly.tolist() == [False, True]
     assert log.loss_mae.isna().all()
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"warehouse/checkpoints/shots/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(tmp_path, "raw_shots", shots_at(1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_ingest_shots, spark, tmp_path, tmp_path / "warehouse", every="1 second")
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path, "raw_shots", shots_at(1, 2))
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert running.result().count() == 2

@@ -9,7 +9,7 @@ import pytest
 from presswatch.functions.times import DEFAULT_AS_OF
 from presswatch.learning.adversarial import PARTS
 from presswatch.learning.autoencoders import DETECTOR
-from presswatch.plans import scoring, sequences, training
+from presswatch.plans import inputs, scoring, sequences, training
 from presswatch.plans.inputs_sql import NEWEST_VERSIONS, recent_shots
 from presswatch.schemas import DETECTOR_SENSORS, ONE_CLASS_SENSORS, POLL_FEATURES
 from tests.brute_force import forward, newest_models
@@ -132,7 +132,8 @@ def test_distillation_lowers_the_loss(scenario, runs, job):
 
 
 def test_stored_teachers_and_students_give_the_reported_validation_loss(scenario, runs):
-    rows = training.distillation_rows(scenario.spark, scenario.folder, DEFAULT_AS_OF).where("held_out").toPandas()
+    shots = inputs.recent_shots(scenario.spark, scenario.folder, DEFAULT_AS_OF, 7)
+    rows = training.distillation_rows(shots).where("held_out").toPandas()
     held_out = {factory: np.stack(group.x) for factory, group in rows.groupby("factory")}
     teachers, students = saved_models(runs[training.train_teacher]), saved_models(runs[training.train_student])
     given = newest_models(scenario.folder)
