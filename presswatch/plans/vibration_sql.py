@@ -71,14 +71,16 @@ low AS (
 spells AS (
     SELECT probe_id, axis, min(pos) AS first_pos, max(pos) AS last_pos, n FROM (SELECT *, {_STRETCH} FROM low)
     GROUP BY probe_id, axis, stretch, n HAVING count(*) >= 30),
-intervals AS (
-    SELECT *, coalesce((SELECT min(first_pos) FROM spells s
-                        WHERE s.probe_id = c.probe_id AND s.axis = c.axis AND first_pos >= start_pos), n - 1) AS end_pos
-    FROM (SELECT probe_id, axis, pos AS start_pos, n FROM numbered WHERE pos = 0
-          UNION ALL SELECT probe_id, axis, last_pos + 1, n FROM spells) c)
-SELECT i.probe_id, i.axis, start_pos, end_pos, a.epoch_seconds AS start_seconds, b.epoch_seconds AS end_seconds
-FROM intervals i
-JOIN numbered a ON a.probe_id = i.probe_id AND a.axis = i.axis AND a.pos = start_pos
+starts AS (
+    SELECT probe_id, axis, pos AS start_pos, n FROM numbered WHERE pos = 0
+    UNION ALL SELECT probe_id, axis, last_pos + 1, n FROM spells),
+intervals AS MATERIALIZED (
+    SELECT c.probe_id, c.axis, start_pos, coalesce(first_pos, c.n - 1) AS end_pos
+    FROM starts c ASOF LEFT JOIN spells s ON s.probe_id = c.probe_id AND s.axis = c.axis AND start_pos <= first_pos
+    WHERE end_pos - start_pos > 50),
+started AS MATERIALIZED (
+    SELECT i.*, epoch_seconds AS start_seconds FROM intervals i
+    JOIN numbered a ON a.probe_id = i.probe_id AND a.axis = i.axis AND a.pos = start_pos)
+SELECT i.*, epoch_seconds AS end_seconds FROM started i
 JOIN numbered b ON b.probe_id = i.probe_id AND b.axis = i.axis AND b.pos = end_pos
-WHERE end_pos - start_pos > 50
 """

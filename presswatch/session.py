@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sensor rows compress so well that the default would hand all of a small load, and its many files, to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # Defaults for sessions that this package starts. Jobs run many short queries over wide rows, so generated code is

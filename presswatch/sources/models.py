@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import utc
+from presswatch.operators.joins import Lookup
 from presswatch.operators.ordering import spread
 from presswatch.schemas import LAYERS, TABLES
 from presswatch.sources.parquet import read_stored
@@ -75,11 +76,13 @@ class ModelStore:
 
     def load(self, *names: str) -> DataFrame:
         """One row per factory that has all the named models, with each one's layers in a column of its name."""
-        # Pointers are tiny and layers are not, so the join must not be left to the few tasks that pointers need.
+        wanted = self.newest(*names).select("file_id")
+        files = Lookup(self.files().join(wanted, "file_id", "left_semi"), ["file_id"])
+        # Many factories may share a few files, so the copies are made where the factories are, not the files.
         models = spread(self.pointers(*names), [f"{names[0]}_version"])
         for name in names:
-            layers = self.files().selectExpr(f"file_id AS {name}_file", f"layers AS {name}")
-            models = models.join(layers, f"{name}_file")
+            with_layers = files.attach(models.withColumnRenamed(f"{name}_file", "file_id"))
+            models = with_layers.withColumnRenamed("layers", name).drop("file_id")
         return models.select("factory", *names)
 
     def save(self, models: DataFrame, inserted_time: datetime) -> None:

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ZoneLayout:
-    """Schema, unique key, time column and outer partitions of a zone."""
+    """Schema, unique key, time column and outer partitions of a zone. Sparse zones are partitioned by month alone."""
 
     schema: str
     key: Sequence[str]
@@ -52,7 +52,7 @@ ZONES = {
     "raw/changes": ZoneLayout(
         f"message_id bigint, factory string, sent_at timestamp, {_SHOT}", ("message_id",), "sent_at"
     ),
-    "quarantine/changes": ZoneLayout(schemas.TABLES["shot_changes"], ("message_id",), "sent_at"),
+    "quarantine/changes": ZoneLayout(schemas.TABLES["shot_changes"], ("message_id",), "sent_at", partitions=()),
     "peripheral/chillers": ZoneLayout(
         f"factory string, machine_name string, point_time timestamp, {typed(schemas.CHILLER_FIELDS, 'double')}",
         ("point_time", *MACHINE),
@@ -76,17 +76,19 @@ ZONES = {
         f"{_MEASUREMENT}, test_mean double, pred_mean double, {_LOSSES}, anomaly boolean", _MEASUREMENT_KEY
     ),
     "temperatures/records": ZoneLayout(f"{_RECORD}, added boolean", _RECORD_KEY, "record_time"),
-    "temperatures/outlook": ZoneLayout(f"{_RECORD}, is_forecast boolean", _RECORD_KEY, "record_time"),
+    "temperatures/outlook": ZoneLayout(f"{_RECORD}, is_forecast boolean", _RECORD_KEY, "record_time", partitions=()),
     "temperatures/checked": ZoneLayout(
         "record_id bigint, factory string, machine_name string, record_time timestamp",
         ("record_time", *MACHINE),
         "record_time",
+        partitions=(),
     ),
     "temperatures/alarms": ZoneLayout(
         "factory string, machine_name string, record_time timestamp, barrel int, temperature double, "
         "upper_bound double",
         ("record_time", *MACHINE, "barrel"),
         "record_time",
+        partitions=(),
     ),
     "replica/scores": ZoneLayout(
         "factory string, model_name string, machine_name string, shot_time timestamp, loss_mae double, anomaly boolean",
