@@ -10,7 +10,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles longer methods, and rows with dozens of sensors would run ten times slower in them.
+    # The JVM only interprets longer methods, and the code generated for dozens of sensors can exceed this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF
 from presswatch.operators.joins import attach
+from presswatch.operators.shards import Shards
 from presswatch.plans import quality, reports, vibration
 from presswatch.plans.inputs import recent_shots
+from presswatch.session import LIMIT_PREFIX, prepare
 from presswatch.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
 
 
@@ -45,6 +47,27 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, tight, plan_of):
         assert ("BroadcastHashJoin" in plan_of(attach(rows, rows.groupBy("key").count(), ["key"]))) is broadcasts
 
 
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_group(spark, plan_of):
+    session = prepare(spark.newSession())
+    session.conf.set(f"{LIMIT_PREFIX}maxBroadcastBytes", 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, NULL, id % 1000) AS key")
+    totals = attach(rows, rows.groupBy("key").count(), ["key"], "left").groupBy("key").agg(F.expr("sum(id * count)"))
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
+def test_cached_shards_are_not_shuffled_again(spark, plan_of):
+    rows = spark.range(100).withColumn("key", F.col("id") % 2)
+    shards = Shards(rows, ["key"], ["id"], max_rows=10).only(divided=True)
+    with shards.cached():
+        echoed = shards.apply(rows.select("key").distinct(), lambda shard, _: shard.select(["id", "key"]), rows.schema)
+        assert "InMemoryTableScan" in plan_of(echoed)
+        assert echoed.count() == 100
+
+
 def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         staged = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
