@@ -44,15 +44,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     segmented = _segmented(rows, keys, order)
     group = Window.partitionBy(*keys)
-    rows_before = F.sum("size").over(group.orderBy("segment")) - F.col("size")
+    rows_before = F.sum("_size").over(group.orderBy("segment")) - F.col("_size")
     offsets = (
         segmented.groupBy(*keys, "segment")
-        .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
+        .agg(F.count("*").alias("_size"), F.min("_serial").alias("first_serial"))
         .select(
             *keys,
             "segment",
             (rows_before - F.col("first_serial")).alias("_offset"),
-            F.sum("size").over(group).alias("group_size"),
+            F.sum("_size").over(group).alias("group_size"),
         )
     )
     placed = attach(segmented, offsets, [*keys, "segment"])
