@@ -26,6 +26,11 @@ def read_corpus_table(spark: SparkSession, folder: str | os.PathLike, name: str)
     return prepare(spark).read.parquet(f"{os.fspath(folder).rstrip('/')}/{name}.parquet")
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, dots and all."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -68,7 +73,7 @@ def map_texts(
     """The `keep` columns of every row, followed by the `columns` that `compute` derives from a batch of texts."""
     added = StructType.fromDDL(columns)
     types = to_arrow_schema(added).types
-    kept = [f"`{name.replace('`', '``')}`" for name in keep if name.lower() not in added.names]
+    kept = [quoted(name) for name in keep if name.lower() not in added.names]
     schema = StructType([*documents.select(*kept).schema.fields, *added.fields]).toNullable()
     names = schema.names
 

@@ -7,12 +7,18 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch.llm import language, mixing, quality, secret_scan
+from presswatch.llm import language, mixing, pii, quality, repeats, secret_scan, token_files, top_k, word_table
 from presswatch.llm.corpus import read_corpus_table
+from presswatch.llm.jaccard import JaccardJoin
+from presswatch.llm.pii_examples import annotated_examples
+from presswatch.llm.vocabularies import tokenizer_file
+from presswatch.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _span_report(found: DataFrame, column: str, base_kinds: Collection[str]) -> DataFrame:
@@ -42,6 +48,43 @@ def judge_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.judge_quality(documents, quality.fit_log_ratios(documents, labels.where("quality = 1")))
 
 
+def round_trip(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode and decode with the word tokenizer: each document's `packed` ids, their count, and two digests."""
+    path = tokenizer_file(WORD_TOKENIZER, tokenizer_folder)
+    encoded = word_table.encode_documents(documents, path).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed, 256) AS ids_sha256", "packed", "ids"
+    )
+    decoded = word_table.decode_documents(encoded, path)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 100-byte passage is kept only where it first occurs."""
+    cleaned = repeats.remove_repeats(read_corpus_table(spark, folder, "documents"), min_length=100)
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_shard_contents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write the corpus as temporary token shards, and report each document's place and checksum as read back."""
+    documents, shards = read_corpus_table(spark, folder, "documents"), scratch_path(spark)
+    token_files.write_token_shards(documents, shards, tokenizer_file(BYTE_TOKENIZER, tokenizer_folder), end_id=0)
+    stored = token_files.read_token_shards(spark, shards)
+    return stored.selectExpr("doc_id", "start", "bigint(size(ids)) AS n_tokens", "crc32(packed) AS ids_crc32")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth id, the five vectors with the highest inner product after quantising to steps of 1/256."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantise(F.col("embedding"), 256).alias("vector"))
+    return top_k.search_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the production mix takes from each document."""
     mix = plan_mix(read_corpus_table(spark, folder, "documents"))
@@ -54,6 +97,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, "secrets", secret_scan.BASE_PATTERNS)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of at least 0.8 on five-word shingles."""
+    return JaccardJoin().components(read_corpus_table(spark, folder, "documents"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's token count under the word tokenizer, and digests of its ids and of their decoding."""
+    return round_trip(read_corpus_table(spark, folder, "documents"), tokenizer_folder).drop("packed")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data found in each document."""
+    found = pii.find_pii(read_corpus_table(spark, folder, "documents"), pii.fit_tagger(annotated_examples(spark)))
+    return _span_report(found, "pii", pii.BASE_RULES)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule counts, its likelihood ratio, and whether it is kept."""
     judged = judge_by_labels(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
