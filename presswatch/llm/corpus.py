@@ -73,8 +73,9 @@ def map_texts(
     """The `keep` columns of every row, followed by the `columns` that `compute` derives from a batch of texts."""
     added = StructType.fromDDL(columns)
     types = to_arrow_schema(added).types
-    kept = [quoted(name) for name in keep if name.lower() not in added.names]
-    schema = StructType([*documents.select(*kept).schema.fields, *added.fields]).toNullable()
+    kept = [name for name in keep if name.lower() not in added.names]
+    inputs = documents.select(*(F.col(quoted(name)).alias(f"_{i}") for i, name in enumerate(kept)), whole_text())
+    schema = StructType([*inputs.schema.fields[:-1], *added.fields]).toNullable()
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,4 +84,4 @@ def map_texts(
             results = [pa.array(values, kind) for values, kind in zip(compute(texts), types, strict=True)]
             yield pa.record_batch([*carried, *results], names=names)
 
-    return documents.select(*kept, whole_text().alias("_whole_text")).mapInArrow(run, schema)
+    return inputs.toDF(*names[: len(kept)], "text").mapInArrow(run, schema).toDF(*kept, *added.names)
