@@ -107,7 +107,9 @@ class DualTreeSearch:
             slack = np.outer(queries.radius[some], candidates.norms[nodes] + radii) + self._rounding
             bounds = central + slack + np.outer(queries.norms[some], radii)
             # Every group tries its most promising node first, which raises the scores that the others must beat.
+            # Leaves are scored in whole blocks, so each belongs to the same turn for all groups.
             is_first = central.argmax(axis=1)[:, None] == np.arange(len(nodes))
+            is_first |= is_first.any(axis=0) & (candidates.child_count[nodes] == 0)
             self._descend(some, nodes, np.where(is_first, bounds, -np.inf))
             self._descend(some, nodes, np.where(is_first, -np.inf, bounds))
 

@@ -119,11 +119,6 @@ def _occurrences(members: DataFrame) -> DataFrame:
     return members.select(*_GROUP, "doc_id", (F.col("start") + F.col("offset")).alias("start"))
 
 
-def _in_all_copies(members: DataFrame, shared: DataFrame) -> DataFrame:
-    places = shared.select("anchor", "digest", "doc_id", "start")
-    return places.join(members.drop("doc_id", "start"), ["anchor", "digest"])
-
-
 def repeat_groups(documents: DataFrame, min_length: int = 100, max_anchor_segments: int = 2048) -> DataFrame:
     """One row, `doc_id` and `start`, for every occurrence of every group of repeated passages.
 
@@ -133,7 +128,8 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, max_anchor_segmen
     also occurs elsewhere or has a crowded anchor; then overlapping groups cover it.
     """
     shared = _shared_segments(texts_by_id(documents), min_length)
-    pieces = settle(_occurrences(_in_all_copies(_members(shared, min_length, max_anchor_segments), shared)))
+    members = _members(shared, min_length, max_anchor_segments).drop("doc_id", "start")
+    pieces = settle(_occurrences(shared.join(members, ["anchor", "digest"])))
     layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start"))).alias("layout")
     alike = ["first_doc_id", "n_occurrences", "layout"]
     in_order = Window.partitionBy(*alike).orderBy("first_start", "length")
@@ -174,8 +170,11 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, max_anchor_segme
         shared = _shared_segments(texts, min_length)
         members = _members(shared, min_length, max_anchor_segments)
         # Later copies of a segment go whole, so its shorter repeats matter only in its first copy.
-        copied = _in_all_copies(members.where("copies > 1 AND length = size"), shared)
-        later = _occurrences(members).union(_occurrences(copied)).where("doc_id > first_doc_id OR start > first_start")
+        whole = ("anchor", "digest", "doc_id AS first_doc_id", "start AS first_start")
+        copied = members.where("copies > 1 AND offset = 0").selectExpr(*whole).distinct()
+        copies = shared.join(copied, ["anchor", "digest"]).withColumnRenamed("size", "length")
+        found = _occurrences(members).drop("n_occurrences")
+        later = found.union(copies.select(found.columns)).where("doc_id > first_doc_id OR start > first_start")
         spans = F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
         gathered = later.groupBy("doc_id").agg(spans.alias("spans"))
         doomed = settle(gathered.select("doc_id", "spans.start", "spans.end"), result)
