@@ -3,39 +3,55 @@
 The losses are those of Geiger et al. (2020): one Wasserstein critic judges windows and one judges codes, both under
 a gradient penalty (Gulrajani et al., 2017), while encoder and generator try to fool them and to reproduce each
 window from its code. All four networks are dense, and travel as the consecutive layers of one `Network`.
+
+An epoch is one pass over a factory's windows, dealt anew into the same number of batches whatever their number. The
+critics learn from every batch, and encoder and generator from every five batches together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.functions.arrow import matrix
-from presswatch.learning.averaging import stored_layers, train_in_passes
-from presswatch.learning.networks import Adam, Network
-from presswatch.operators.shards import Shards
-from presswatch.session import limit
+from presswatch.functions.arrow import matrix, values
+from presswatch.functions.vectors import DEFAULT_SEED
+from presswatch.learning.networks import Network, adam_step
+from presswatch.learning.steps import (
+    Learner,
+    State,
+    network_of,
+    network_state,
+    row_draws,
+    stored_layers,
+    train,
+    training_shards,
+)
+
+logger = logging.getLogger(__name__)
 
 # Training constants of the adversarial model.
 CODE_SIZE = 20
-BATCH_SIZE = 64
+BATCHES_PER_EPOCH = 50
 CRITIC_STEPS = 5
-LEARNING_RATE = 0.0005
+LEARNING_RATE = 0.002
 PENALTY_WEIGHT = 10.0
 RECONSTRUCTION_WEIGHT = 10.0
 
+# Training has settled when this many epochs have lowered the reconstruction error by less than this share of its start.
+PATIENCE, MIN_GAIN = 5, 0.02
+
 PARTS = ("encoder", "generator", "window_critic", "code_critic")
 LOSSES = ("window_critic_loss", "code_critic_loss", "generator_loss", "reconstruction_mse")
 
 _KEYS = ["factory"]
 _HIDDEN = (100, 100)
 _DEPTH = len(_HIDDEN) + 1
-# A short series is gone through several times per epoch; otherwise its generator would hardly take a step.
-_MIN_BATCHES_PER_EPOCH = 200
 
 
 def fresh_networks(window_size: int, rng: np.random.Generator) -> Network:
@@ -97,39 +113,98 @@ def generator_gradient(networks: Network, windows: np.ndarray, noise: np.ndarray
     return window_loss + code_loss + RECONSTRUCTION_WEIGHT * mse, mse, np.concatenate([by_encoder, by_generator])
 
 
-def _train_epoch(networks: Network, rows: pa.Table, _epoch: int, rng: np.random.Generator) -> np.ndarray:
-    """Train on a shard. Returns, per entry of `LOSSES`, the sum over the batches and their number."""
-    encoder, generator, window_critic, code_critic = split_networks(networks)
-    critics = [(window_critic, Adam(window_critic)), (code_critic, Adam(code_critic))]
-    optimiser = Adam(networks.part(0, 2 * _DEPTH))
-    windows, tallies = matrix(rows, "x").astype(np.float32), np.zeros((len(LOSSES), 2))
-    n_batches = max(_MIN_BATCHES_PER_EPOCH, -(-len(windows) // BATCH_SIZE))
-    for step, picks in enumerate(np.resize(rng.permutation(len(windows)), (n_batches, BATCH_SIZE)), start=1):
-        batch = windows[picks]
-        noise = rng.standard_normal((len(batch), CODE_SIZE), np.float32)
-        for index, (real, fake) in enumerate([(batch, generator(noise)), (noise, encoder(batch))]):
-            critic, critic_optimiser = critics[index]
-            loss, gradient = critic_gradient(critic, real, fake, rng.random((len(batch), 1), np.float32))
-            critic_optimiser.step(gradient, LEARNING_RATE)
-            tallies[index] += loss, 1
-        if step % CRITIC_STEPS == 0:
+@dataclass(frozen=True)
+class _Learner(Learner):
+    """Pauses every few epochs. A row of the log has an epoch's sums of the `LOSSES`, its windows, and 1 if settled."""
+
+    window_size: int
+    max_epochs: int
+    pause_every: int
+
+    @property
+    def steps_per_epoch(self) -> int:
+        """The steps of both sides together."""
+        return BATCHES_PER_EPOCH + BATCHES_PER_EPOCH // CRITIC_STEPS
+
+    def start(self, given: pa.Table) -> State:
+        networks = fresh_networks(self.window_size, np.random.default_rng(DEFAULT_SEED))
+        counters = {"taken": np.array(0), "updates": np.zeros(2, int)}
+        return {**network_state(networks), **counters, "log": np.zeros((0, len(LOSSES) + 2))}
+
+    def summer(self, rows: pa.Table) -> Callable[[State], np.ndarray]:
+        windows, tickets = matrix(rows, "x").astype(np.float32), values(rows, "ticket")
+
+        def sums(state: State) -> np.ndarray:
+            networks, (epoch, step) = network_of(state), divmod(int(state["taken"]), self.steps_per_epoch)
+            turn, place = divmod(step, CRITIC_STEPS + 1)
+            turns, places = divmod((BATCHES_PER_EPOCH * row_draws(tickets, 2 * epoch)[:, 0]) // 1, CRITIC_STEPS)
+            chosen = (turns == turn) & ((places == place) | (place == CRITIC_STEPS))
+            total = np.zeros(len(LOSSES) + 1 + len(state["vector"][self._trained_part(state)]), np.float32)
+            if chosen.any():
+                draws = row_draws(tickets[chosen], 2 * epoch + 1, 2 * CODE_SIZE + 1)
+                total[:] = self._batch_means(networks, windows[chosen], draws, place < CRITIC_STEPS)
+                total *= int(chosen.sum())
+            return total
+
+        return sums
+
+    def step(self, state: State, sums: np.ndarray) -> bool:
+        part, (*losses, n_windows) = self._trained_part(state), sums[: len(LOSSES) + 1]
+        side = int(part.start > 0)
+        if state["taken"] % self.steps_per_epoch == 0:
+            state["log"] = np.pad(state["log"], [(0, 1), (0, 0)])
+        state["log"][-1] += [*losses, side * n_windows, 0]
+        state["taken"] += 1
+        if n_windows:
+            state["updates"][side] += 1
+            gradient, number = sums[len(LOSSES) + 1 :] / n_windows, int(state["updates"][side])
+            adam_step(state["vector"][part], state["moments"][:, part], gradient, number, LEARNING_RATE)
+        if state["taken"] % self.steps_per_epoch:
+            return False
+        errors = state["log"][:, len(LOSSES) - 1]
+        state["log"][-1, -1] = settled = errors[:-PATIENCE].min(initial=np.inf) - errors.min() < MIN_GAIN * errors[0]
+        return settled or len(errors) % self.pause_every == 0 or len(errors) == self.max_epochs
+
+    @staticmethod
+    def _trained_part(state: State) -> slice:
+        """The parameters that the next step moves: those of the critics, or of encoder and generator."""
+        n_rows, n_columns, n_biases = state["sizes"][:, : 2 * _DEPTH]
+        border = int(n_rows @ n_columns + n_biases.sum())
+        return slice(0, border) if state["taken"] % (CRITIC_STEPS + 1) == CRITIC_STEPS else slice(border, None)
+
+    @staticmethod
+    def _batch_means(networks: Network, batch: np.ndarray, draws: np.ndarray, for_critics: bool) -> np.ndarray:
+        """The `LOSSES`, a 1 for counting, and the gradient of one side."""
+        encoder, generator, window_critic, code_critic = split_networks(networks)
+        radius, angle, mix = np.split(draws, [CODE_SIZE, 2 * CODE_SIZE], axis=1)
+        noise = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
+        if not for_critics:
             loss, mse, gradient = generator_gradient(networks, batch, noise)
-            optimiser.step(gradient, LEARNING_RATE)
-            tallies[2:] += (loss, 1), (mse, 1)
-    return tallies
+            return np.concatenate([[0, 0, loss, mse, 1], gradient], dtype=np.float32)
+        window_loss, by_window = critic_gradient(window_critic, batch, generator(noise), mix)
+        code_loss, by_code = critic_gradient(code_critic, noise, encoder(batch), mix)
+        return np.concatenate([[window_loss, code_loss, 0, 0, 1], by_window, by_code], dtype=np.float32)
 
 
 def train_adversarial(
-    windows: DataFrame, identity: Sequence[str], window_size: int, epochs: int
+    windows: DataFrame, identity: Sequence[str], window_size: int, max_epochs: int, yield_every: int = 1
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Train on the array column `x`. Yields after each epoch the models, one column per part, and the mean losses."""
-    shards = Shards(windows, _KEYS, identity, limit(windows.sparkSession, "trainingShardRows"))
-    starts = windows.select(*_KEYS).distinct()
-    states = train_in_passes(shards, starts, lambda _, rng: fresh_networks(window_size, rng), _train_epoch, epochs)
-    for epoch, state in enumerate(states, start=1):
-        parts = (F.slice("layers", index * _DEPTH + 1, _DEPTH).alias(name) for index, name in enumerate(PARTS))
-        losses = (f"tallies[{index}][0] / tallies[{index}][1] AS {name}" for index, name in enumerate(LOSSES))
-        yield (
-            stored_layers(state, _KEYS, "layers").select(*_KEYS, *parts),
-            state.selectExpr(*_KEYS, f"{epoch} AS epoch", "n_rows AS n_windows", *losses),
-        )
+    """Train each factory on the array column `x` until it has `settled`, or for `max_epochs`.
+
+    Yields every few epochs, for the factories that took part, the models with one column per part and the mean losses
+    of each of those epochs.
+    """
+    shards, learner = training_shards(windows, _KEYS, identity), _Learner(window_size, max_epochs, yield_every)
+    parts = [F.slice("layers", index * _DEPTH + 1, _DEPTH).alias(name) for index, name in enumerate(PARTS)]
+    n_windows, settled = f"bigint(sums[{len(LOSSES)}])", f"boolean(sums[{len(LOSSES) + 1}])"
+    losses = [f"sums[{index}] / {n_windows} AS {name}" for index, name in enumerate(LOSSES)]
+    summary = ["index + 1 AS epoch", f"{n_windows} AS n_windows", *losses, f"{settled} AS settled"]
+
+    running = windows.select(*_KEYS).distinct()
+    for done in range(0, max_epochs, yield_every):
+        trained = train(shards, running, learner)
+        log = trained.select(*_KEYS, F.posexplode("log").alias("index", "sums")).where(F.col("index") >= done)
+        yield stored_layers(trained, _KEYS, "layers").select(*_KEYS, *parts), log.selectExpr(*_KEYS, *summary)
+        if (running := trained.where("element_at(element_at(log, -1), -1) = 0")).isEmpty():
+            return
+    logger.warning("The reconstruction error of some factories has not settled after %d epochs.", max_epochs)

@@ -5,6 +5,8 @@ A model is a list of layers, each with a `kind`, `weights` and `bias`:
 - `scale` multiplies and shifts each input; `rbf` gives the Gaussian kernel to each weight row, with gamma as bias.
 - `linear`, `relu`, `leaky` and `tanh` are dense layers with that activation.
 - `lstm` is one ReLU LSTM step from a zero state. Its rows hold the input, forget, cell and output gates in turn.
+- `bilstm` runs an LSTM forwards and another backwards over a sequence of steps, `repeat` doubles every step, and
+  `dense` maps all steps, joined, to a new sequence of single numbers. These three can be applied but not trained.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from presswatch.functions.arrow import to_arrow
 
 LEAK = 0.2
 _FIRST_ACTIVATIONS = {"lstm": 1.0, "relu": 0.1}
+_MEAN_DECAY, _SQUARE_DECAY, _WARM_UP_STEPS = 0.9, 0.999, 10
 
 # Per layer, its inputs and the derivative of its outputs by its pre-activations.
 Tape = list[tuple[np.ndarray, np.ndarray]]
@@ -55,8 +58,26 @@ def gaussian_kernel(x: np.ndarray, centres: np.ndarray, gamma: float) -> np.ndar
     return np.exp(-gamma * sum((x[:, i, None] - centres[:, i]) ** 2 for i in range(x.shape[1])))
 
 
+def _lstm_pass(steps: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The hidden state after each step of each sequence."""
+    hidden = cell = np.zeros((len(steps), len(bias) // 4))
+    outputs = []
+    for step in steps.swapaxes(0, 1):
+        let_in, keep, offered, let_out = np.split(np.hstack([step, hidden]) @ weights.T + bias, 4, axis=1)
+        cell = sigmoid(keep) * cell + sigmoid(let_in) * np.tanh(offered)
+        hidden = sigmoid(let_out) * np.tanh(cell)
+        outputs.append(hidden)
+    return np.stack(outputs, axis=1)
+
+
+def _both_ways(x: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    steps = np.atleast_3d(x)
+    forwards, backwards = zip(np.split(weights, 2), np.split(bias, 2))
+    return np.concatenate([_lstm_pass(steps, *forwards), _lstm_pass(steps[:, ::-1], *backwards)[:, ::-1]], axis=2)
+
+
 class Network:
-    """Layers whose parameters are views of one flat vector, which makes them cheap to ship, average and update."""
+    """Layers whose parameters are views of one flat vector, which makes them cheap to ship and update."""
 
     def __init__(self, shape: Sequence[tuple[str, int, int, int]], vector: np.ndarray):
         self.shape, self.vector, self.layers = list(shape), vector, []
@@ -95,7 +116,7 @@ class Network:
         layers = []
         for layer in stored.values:
             rows = layer["weights"].values
-            weights = rows.flatten().to_numpy().reshape(len(rows), -1)
+            weights = rows.flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0)
             layers.append((layer["kind"].as_py(), weights, layer["bias"].values.to_numpy()))
         return cls.of(layers, dtype)
 
@@ -106,15 +127,6 @@ class Network:
         layers = pa.StructArray.from_arrays([pa.array(kinds), *columns], ["kind", "weights", "bias"])
         return pa.ListArray.from_arrays([0, len(kinds)], layers)
 
-    @classmethod
-    def unpack(cls, shape: str, parameters: bytes) -> Network:
-        """Undo `pack`."""
-        return cls(json.loads(shape), np.frombuffer(parameters, np.float32).copy())
-
-    def pack(self) -> tuple[str, bytes]:
-        """The compact form in which a network travels between training passes."""
-        return json.dumps(self.shape), self.vector.astype(np.float32).tobytes()
-
     def part(self, start: int, stop: int) -> Network:
         """Some consecutive layers, sharing this network's parameters."""
         ends = np.cumsum([0, *(weights.size + bias.size for _, weights, bias in self.layers)])
@@ -127,10 +139,16 @@ class Network:
                 x = x * weights[0] + bias
             elif kind == "rbf":
                 x = gaussian_kernel(x, weights, bias[0])
+            elif kind == "bilstm":
+                x = _both_ways(x, weights, bias)
+            elif kind == "repeat":
+                x = x.repeat(2, axis=1)
+            elif kind == "dense":
+                x = (x.reshape(len(x), -1) @ weights.T + bias)[..., None]
             else:
                 # A matrix product may round a row differently by its place in the batch. A single output is summed
                 # row by row instead, so equal inputs get identical decisions.
-                z = (x * weights).sum(axis=1, keepdims=True) if len(weights) == 1 else x @ weights.T
+                z = (x * weights).sum(axis=-1, keepdims=True) if len(weights) == 1 else x @ weights.T
                 inputs, (x, slope) = x, _activate(kind, z + bias)
                 if tape is not None:
                     tape.append((inputs, slope))
@@ -146,30 +164,19 @@ class Network:
         return np.concatenate(parts[::-1]), gradient
 
 
-class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015). It eases in, because it starts anew after every averaging."""
-
-    WARM_UP_STEPS = 10
-    MEAN_DECAY = 0.9
-    SQUARE_DECAY = 0.999
-
-    def __init__(self, network: Network):
-        self._vector, self._steps = network.vector, 0
-        self._sum, self._squares = np.zeros_like(network.vector), np.zeros_like(network.vector)
-
-    def step(self, gradient: np.ndarray, rate: float) -> None:
-        """Move the network's parameters in place. `gradient` is used up as working space."""
-        self._steps += 1
-        # Without this floor the sums of dead units decay into subnormal numbers, which are very slow.
-        gradient += 1e-12
-        self._sum *= self.MEAN_DECAY
-        self._sum += gradient
-        self._squares *= self.SQUARE_DECAY
-        self._squares += np.square(gradient, out=gradient)
-
-        n_summed, n_squared = ((1 - d**self._steps) / (1 - d) for d in (self.MEAN_DECAY, self.SQUARE_DECAY))
-        move = np.sqrt(self._squares, out=gradient)
-        move += 1e-7
-        np.divide(self._sum, move, out=move)
-        move *= rate * min(1, self._steps / self.WARM_UP_STEPS) * n_squared**0.5 / n_summed
-        self._vector -= move
+def adam_step(vector: np.ndarray, moments: np.ndarray, gradient: np.ndarray, number: int, rate: float) -> None:
+    """Step `number`, from 1, of the Adam optimiser (Kingma and Ba, 2015), in place. The first steps ease in."""
+    sums, squares = moments
+    # Without this floor the sums of dead units decay into subnormal numbers, which are very slow.
+    work = np.add(gradient, 1e-12, dtype=vector.dtype)
+    sums *= _MEAN_DECAY
+    sums += work
+    squares *= _SQUARE_DECAY
+    squares += np.square(work, out=work)
+
+    n_summed, n_squared = ((1 - decay**number) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+    np.sqrt(squares, out=work)
+    work += 1e-7
+    np.divide(sums, work, out=work)
+    work *= rate * min(1, number / _WARM_UP_STEPS) * n_squared**0.5 / n_summed
+    vector -= work

@@ -57,7 +57,7 @@ def _teach(x: np.ndarray, teacher: Network) -> tuple[np.ndarray, ...]:
 
 
 def _regenerate(x: np.ndarray, encoder: Network, generator: Network) -> tuple[np.ndarray, ...]:
-    return (generator(encoder(x)),)
+    return (generator(encoder(x)).reshape(x.shape),)
 
 
 ONE_CLASS = Scorer(("one_class",), "decision double", _decide)
@@ -80,9 +80,14 @@ def loss_too_high() -> Column:
 
 
 def apply_models(
-    rows: DataFrame, identity: Sequence[str], models: DataFrame, *scorers: Scorer, keep_vectors: bool = False
+    rows: DataFrame,
+    identity: Sequence[str],
+    models: DataFrame,
+    *scorers: Scorer,
+    keep_vectors: bool = False,
+    keys: Sequence[str] = ("factory",),
 ) -> DataFrame:
-    """Add the scorers' outputs to the rows of the factories in `models`, which has a column of layers per model.
+    """Add the scorers' outputs to the rows of the `keys` in `models`, which has a column of layers per model.
 
     A scorer's outputs are null where one of its models is. `rows` is read twice, once for its keys alone.
     """
@@ -102,6 +107,6 @@ def apply_models(
             scored = with_columns(scored, **dict(zip(outputs.names, columns)))
         return scored
 
-    shards = Shards(rows, ["factory"], identity, limit(rows.sparkSession, "scoringShardRows"))
+    shards = Shards(rows, keys, identity, limit(rows.sparkSession, "scoringShardRows"))
     schema = extended(rows.select(kept), ", ".join(scorer.outputs for scorer in scorers))
     return shards.apply(models, score_shard, schema)

@@ -36,7 +36,10 @@ class Lookup:
         path = scratch_path(spark)
         self.keys = keys
         self.table = stage(summary, path)
-        self.is_small = files.size_in_bytes(spark, path) <= limit(spark, "maxBroadcastBytes")
+        size, most_rows = files.size_in_bytes(spark, path), limit(spark, "maxBroadcastRows")
+        # Rows with different keys take at least a bit each, so the smallest tables need not be counted.
+        is_compact = size <= limit(spark, "maxBroadcastBytes")
+        self.is_small = is_compact and (8 * size <= most_rows or self.table.count() <= most_rows)
 
     def attach(self, rows: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
         """Join the table onto `rows`."""

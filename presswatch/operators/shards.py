@@ -48,15 +48,12 @@ class Shards:
         self.keys, self.identity = keys, identity
         self._counts = Lookup(rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("n_shards")), keys)
         self._rows = self._counts.attach(rows).withColumn("shard", F.pmod(F.xxhash64(*identity), F.col("n_shards")))
-        self._chosen = F.lit(True)
         self.most_shards: int = self._counts.table.agg(F.max("n_shards")).first()[0] or 0
 
-    def only(self, divided: bool) -> Shards:
-        """The groups that have several shards, or else those that have one."""
+    def divided(self) -> Shards:
+        """The groups that have several shards."""
         part = copy.copy(self)
-        part._chosen = (F.col("n_shards") > 1) == divided
-        part._rows = self._rows.where(part._chosen)
-        part.most_shards = self.most_shards if divided else 1
+        part._rows = self._rows.where(F.col("n_shards") > 1)
         return part
 
     @contextmanager
@@ -72,7 +69,7 @@ class Shards:
         self, parameters: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Call `function(shard, parameter_row)` for each shard. Groups without parameters give no rows."""
-        counted = self._counts.attach(parameters).where(self._chosen)
+        counted = self._counts.attach(parameters)
         if self.most_shards <= FAN_IN:
             copies = counted.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
         else:

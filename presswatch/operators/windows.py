@@ -74,11 +74,13 @@ def rolling_windows(
     )
 
 
-def unroll_windows(windows: DataFrame, keys: Sequence[str], predictions: str, size: int = WINDOW_SIZE) -> DataFrame:
+def unroll_windows(
+    windows: DataFrame, keys: Sequence[str], predictions: str, size: int = WINDOW_SIZE, trim_start: bool = True
+) -> DataFrame:
     """The median of all predictions for each `position`, and their number.
 
     Element j of the complete array `predictions` predicts position `window_start + j`, and a series has at most one
-    window per start. The first `size - 1` positions, which few windows cover, are left out.
+    window per start. `trim_start` leaves out the first `size - 1` positions, which few windows cover.
     """
     block_rows = max(limit(windows.sparkSession, "blockRows"), size)
 
@@ -98,4 +100,4 @@ def unroll_windows(windows: DataFrame, keys: Sequence[str], predictions: str, si
     copies = windows.select(*keys, "window_start", predictions, F.explode(covered).alias("block"))
     schema = extended(windows.select(*keys), "position bigint, n_predictions int, prediction double")
     folded = spread(copies, ["block", *keys]).groupBy("block", *keys).applyInArrow(fold_block, schema)
-    return folded.where(F.col("position") >= size - 1)
+    return folded.where(F.col("position") >= size - 1) if trim_start else folded

@@ -139,7 +139,7 @@ def score_one_class_refit(
     """Flag the shots of the last four days by one-class detectors fitted to those shots, so no model is needed."""
     warehouse = Warehouse.of(spark, warehouse)
     shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
-    _, decided = fit_one_class(shots, ["row_id"], len(ONE_CLASS_SENSORS))
+    _, decided = fit_one_class(shots, ["row_id"])
     flagged = decided.withColumn("anomaly", outside_region())
     warehouse.report(run_date(as_of), one_class_refit_flags=class_balance(flagged, _FACTORY, "anomaly"))
     return warehouse.zone("results/one_class_refit").append(flagged).read().select(*_SHOT, "anomaly")

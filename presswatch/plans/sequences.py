@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswatch.concurrency import side_by_side
 from presswatch.functions.times import DEFAULT_AS_OF, run_date
 from presswatch.learning.adversarial import PARTS, train_adversarial
 from presswatch.learning.scoring import REGENERATED_WINDOW, apply_models
@@ -23,7 +26,7 @@ from presswatch.schemas import SENSORS
 from presswatch.sources.changes import decode_changes
 from presswatch.sources.scratch import stage
 from presswatch.sources.series_csv import read_series_csv, write_series_csv
-from presswatch.sources.tables import SourceLike, read_table
+from presswatch.sources.tables import Source, SourceLike, read_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
 
 # Sensors that are exported as series; the first is the one that the adversarial model learns by default.
@@ -34,7 +37,7 @@ SERIES_SENSORS = (
     "max_injection_pressure",
     "barrel_temperature_6",
 )
-ADVERSARIAL_EPOCHS = 3
+ADVERSARIAL_EPOCHS = 1000
 
 _FACTORY = ["factory"]
 
@@ -96,17 +99,35 @@ def _store_windows(series: DataFrame, warehouse: Warehouse, day: date, sensor: s
     return warehouse.snapshots(f"snapshots/training_windows/{sensor}").write(windows, day).drop("run_date")
 
 
-def _train(windows: DataFrame, warehouse: Warehouse, as_of: datetime, sensor: str, epochs: int) -> DataFrame:
-    if epochs < 1:
+def _train(
+    windows: DataFrame, warehouse: Warehouse, as_of: datetime, sensor: str, epochs: int, store_every: int
+) -> DataFrame:
+    if min(epochs, store_every) < 1:
         raise ValueError("Training needs at least one epoch.")
+    snapshots = warehouse.snapshots(f"snapshots/adversarial_losses/{sensor}")
     inputs, history = windows.selectExpr("factory", "window_start", "readings AS x"), []
-    for models, losses in train_adversarial(inputs, ["window_start"], WINDOW_SIZE, epochs):
-        warehouse.models().save(models.withColumnsRenamed({part: f"{sensor}_{part}" for part in PARTS}), as_of)
-        history.append(losses)
-        stored = warehouse.snapshots(f"snapshots/adversarial_losses/{sensor}").write(stack(history), run_date(as_of))
+
+    def log(losses: DataFrame) -> DataFrame:
+        history[:] = [stage(stack([*history, losses]).hint("rebalance"))]
+        return snapshots.write(history[0], run_date(as_of))
+
+    for models, losses in train_adversarial(inputs, ["window_start"], WINDOW_SIZE, epochs, store_every):
+        named = models.withColumnsRenamed({part: f"{sensor}_{part}" for part in PARTS})
+        writes = partial(warehouse.models().save, named, as_of), partial(log, losses)
+        _, stored = side_by_side(warehouse.spark, writes)
     return stored.drop("run_date")
 
 
+def _regenerators(source: SourceLike, warehouse: Warehouse, sensor: str) -> DataFrame:
+    """Each factory's newest encoder and generator: the warehouse's pair, or for the default sensor the source's."""
+    names = {f"{sensor}_{part}": part for part in REGENERATED_WINDOW.models}
+    own = warehouse.models().load(*names).withColumnsRenamed(names)
+    if sensor != SERIES_SENSORS[0] or not Source.of(source).has(warehouse.spark, "sequence_versions"):
+        return own
+    given = replace(warehouse.models(source), family="sequence").load(*REGENERATED_WINDOW.models)
+    return own.union(given.join(warehouse.models().pointers(*names), "factory", "left_anti"))
+
+
 def prepare_training_sequences(
     spark: SparkSession,
     source: SourceLike,
@@ -129,14 +150,17 @@ def train_sequence_gan(
     as_of: datetime = DEFAULT_AS_OF,
     sensor: str = SERIES_SENSORS[0],
     epochs: int = ADVERSARIAL_EPOCHS,
+    store_every: int = 1,
 ) -> DataFrame:
     """Train each factory's encoder, generator and two critics on its windows, and return the losses per epoch.
 
-    After every epoch the four networks are stored as versions named `<sensor>_<network>`, and the losses so far
-    as a snapshot, so a long training can be watched and cut short.
+    A factory trains until its reconstruction error has `settled`, and for `epochs` at most. After every epoch, or
+    every `store_every` epochs, the four networks are stored as versions named `<sensor>_<network>`, and the losses so
+    far as a snapshot, so a long training can be watched and cut short.
     """
     warehouse = Warehouse.of(spark, warehouse)
-    return _train(prepare_training_sequences(spark, source, warehouse, as_of, sensor), warehouse, as_of, sensor, epochs)
+    windows = prepare_training_sequences(spark, source, warehouse, as_of, sensor)
+    return _train(windows, warehouse, as_of, sensor, epochs, store_every)
 
 
 def score_sequences(
@@ -146,22 +170,25 @@ def score_sequences(
     as_of: datetime = DEFAULT_AS_OF,
     sensor: str = SERIES_SENSORS[0],
 ) -> DataFrame:
-    """Show where a sensor's course departs from what the adversarial model reproduces; trains one if none is stored.
+    """Show at every point of a sensor's series how far it departs from what the adversarial model reproduces.
 
     Every window is encoded and regenerated, and a point's `reconstruction` is the median over the windows that hold
-    it. `error_score` is the z-score of the absolute difference within the factory.
+    it. `error_score` is the z-score of the absolute difference within the factory. A factory without a stored model
+    gets one trained first. A series shorter than one window has both results null.
     """
-    warehouse, day = Warehouse.of(spark, warehouse), run_date(as_of)
-    series = _scaled_series(spark, source, warehouse, day, sensor)
-    store, names = warehouse.models(), {f"{sensor}_{part}": part for part in REGENERATED_WINDOW.models}
-    if store.newest(*names).isEmpty():
-        _train(_store_windows(series, warehouse, day, sensor), warehouse, as_of, sensor, ADVERSARIAL_EPOCHS)
-
-    windows = rolling_windows(series, _FACTORY, "value", "position", target_size=0)
-    inputs = windows.selectExpr("factory", "window_start", "inputs AS x")
-    models = store.load(*names).withColumnsRenamed(names)
-    regenerated = apply_models(inputs, ["window_start"], models, REGENERATED_WINDOW)
-    compared = unroll_windows(regenerated, _FACTORY, "regenerated").join(series, ["factory", "position"])
+    warehouse = Warehouse.of(spark, warehouse)
+    series = _scaled_series(spark, source, warehouse, run_date(as_of), sensor)
+    cut = rolling_windows(series, _FACTORY, "value", "position", target_size=0)
+    windows = stage(cut.selectExpr("factory", "window_start", "inputs AS readings"))
+    models = _regenerators(source, warehouse, sensor)
+    unserved = stage(windows.join(models.select("factory"), "factory", "left_anti"))
+    if not unserved.isEmpty():
+        _train(unserved, warehouse, as_of, sensor, ADVERSARIAL_EPOCHS, store_every=ADVERSARIAL_EPOCHS)
+        models = _regenerators(source, warehouse, sensor)
+
+    regenerated = apply_models(windows, ["window_start"], models, replace(REGENERATED_WINDOW, vector="readings"))
+    unrolled = unroll_windows(regenerated, _FACTORY, "regenerated", trim_start=False)
+    compared = series.join(unrolled, ["factory", "position"], "left")
     errors = stage(
         compared.selectExpr(
             "factory", "shot_time", "value", "prediction AS reconstruction", "abs(value - prediction) AS error_score"

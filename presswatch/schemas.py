@@ -92,6 +92,8 @@ SHOT_DESCRIPTION = (
 )
 ENTRIES = "array<struct<field_name: string, field_value: string>>"
 LAYERS = "array<struct<kind: string, weights: array<array<double>>, bias: array<double>>>"
+_VERSIONS = "version_id bigint, factory string, model_name string, file_id bigint, inserted_time timestamp"
+_FILES = f"file_id bigint, layers {LAYERS}"
 
 TABLES = {
     "raw_shots": (
@@ -120,6 +122,8 @@ TABLES = {
         "log_id bigint, factory string, model_name string, machine_name string, shot_time timestamp, "
         "logged_at timestamp, loss_mae double, anomaly boolean"
     ),
-    "model_versions": "version_id bigint, factory string, model_name string, file_id bigint, inserted_time timestamp",
-    "model_files": f"file_id bigint, layers {LAYERS}",
+    "model_versions": _VERSIONS,
+    "model_files": _FILES,
+    "sequence_versions": _VERSIONS,
+    "sequence_files": _FILES,
 }

@@ -28,20 +28,22 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# These limits choose between plans that give the same result.
 LIMIT_PREFIX = "spark.presswatch."
 DEFAULT_LIMITS = {
-    # Largest stored size of a lookup table that is broadcast; larger ones are joined by shuffle.
+    # Largest stored size and number of rows of a lookup table that is broadcast; larger ones are joined by shuffle.
     "maxBroadcastBytes": 8 << 20,
+    "maxBroadcastRows": 2_000_000,
     # Most distinct values of a group that one task may hold for a quantile; more are narrowed down first.
     "maxGroupValues": 50_000,
-    # Longest production run that one task lays out or clusters; longer ones are spread over tasks.
+    # Longest production run that one task clusters point by point; longer ones are aggregated first.
     "maxRunRows": 2_000,
     # Rows that one task scores with one copy of a model.
     "scoringShardRows": 50_000,
-    # Rows that one task trains on between two averagings of the weights.
-    "trainingShardRows": 10_000,
+    # Rows of a factory whose gradients one task sums; a larger factory takes a Spark job per training step.
+    "trainingShardRows": 100_000,
     # Points per tile in neighbour searches and pairwise sums.
-    "tileRows": 2_048,
+    "tileRows": 16_384,
     # Consecutive series positions whose windows one task cuts or folds.
     "blockRows": 1_024,
 }

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if exists(spark, path) else []
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files below a path."""
     file_system, location = locate(spark, path)

@@ -38,6 +38,22 @@ def newest_versions(versions: DataFrame, preferred: Column | None = None) -> Dat
     )
 
 
+def output_width(layers: str, n_inputs: int) -> Column:
+    """How many numbers a stored model makes of `n_inputs`; null if a layer is incomplete or does not fit its input."""
+    rows, is_complete = "size(layer.weights)", "forall({}, number -> abs(number) < double('inf'))"
+    n_biases = f"CASE layer.kind WHEN 'scale' THEN width WHEN 'rbf' THEN 1 ELSE {rows} END"
+    fits = (
+        f"forall(layer.weights, row -> size(row) = width AND {is_complete.format('row')}) "
+        f"AND {rows} > 0 AND size(layer.bias) = {n_biases} AND {is_complete.format('layer.bias')}"
+    )
+    n_outputs = (
+        f"CASE WHEN layer.kind = 'scale' THEN width WHEN layer.kind = 'lstm' AND {rows} % 4 = 0 THEN int({rows} / 4) "
+        f"WHEN layer.kind IN ('rbf', 'linear', 'relu', 'leaky', 'tanh') THEN {rows} END"
+    )
+    start = f"if(size({layers}) > 0, {n_inputs}, NULL)"
+    return F.expr(f"aggregate({layers}, {start}, (width, layer) -> if({fits}, {n_outputs}, NULL))")
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """Two append-only tables: `model_files` holds parameters and `model_versions` points factories at them.
@@ -51,6 +67,8 @@ class ModelStore:
     path: str
     inherited: SourceLike | None = None
     pinned: datetime | None = None
+    # The source's tables are `<family>_versions` and `<family>_files`.
+    family: str = "model"
 
     def versions(self) -> DataFrame:
         """All versions; `is_own` is false for the inherited ones."""
@@ -120,7 +138,8 @@ class ModelStore:
         own = read_stored(self.spark, self._path(table), TABLES[table]).withColumn("is_own", F.lit(True))
         if self.inherited is None:
             return own
-        return own.unionByName(read_table(self.spark, self.inherited, table).withColumn("is_own", F.lit(False)))
+        inherited = read_table(self.spark, self.inherited, table.replace("model", self.family))
+        return own.unionByName(inherited.withColumn("is_own", F.lit(False)))
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(self._path(table))

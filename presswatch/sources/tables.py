@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from presswatch.operators.cleaning import conform
 from presswatch.schemas import TABLES
 from presswatch.session import prepare
+from presswatch.sources import files
 from presswatch.sources.changes import from_kafka
 
+# Default sizes of a stream's batches, so that a stop in a long backlog repeats only a part of it.
+_FILE_BATCH = {"maxBytesPerTrigger": str(64 << 30)}
+_TOPIC_BATCH = {"maxOffsetsPerTrigger": "50000000"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -45,11 +50,16 @@ class Source:
         """The table's files as a stream, oldest first, or the change topics from their earliest offsets."""
         if self.format == "kafka":
             options = {"kafka.bootstrap.servers": self.location, "startingOffsets": "earliest", **self.options}
-            return from_kafka(spark.readStream.format("kafka").options(**options).load())
+            return from_kafka(spark.readStream.format("kafka").options(**_TOPIC_BATCH | options).load())
         folder, _, name = self._path(table).rpartition("/")
         # A stream needs a folder or a pattern. This pattern matches the table whether it is a file or a folder.
         pattern = f"{folder}/{{{name}}}"
-        return spark.readStream.format(self.format).options(**self.options).schema(TABLES[table]).load(pattern)
+        options = self.options if "maxfilespertrigger" in map(str.lower, self.options) else _FILE_BATCH | self.options
+        return spark.readStream.format(self.format).options(**options).schema(TABLES[table]).load(pattern)
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether an optional table is there. In a database, it counts only if `paths` names it."""
+        return table in self.paths or self.format not in ("jdbc", "kafka") and files.exists(spark, self._path(table))
 
     def require_columns(self, spark: SparkSession, table: str, columns: list[str]) -> None:
         """Fail if the stored table lacks a column, which the declared schema would silently fill with nulls."""

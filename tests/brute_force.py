@@ -9,10 +9,10 @@ from presswatch.plans.inputs_sql import NEWEST_VERSIONS
 from tests.compare import query
 
 
-def newest_models(folder) -> dict[tuple[str, str], list[dict]]:
+def newest_models(folder, family: str = "model") -> dict[tuple[str, str], list[dict]]:
     """The layers of the newest models in a folder of tables, by factory and name."""
-    files = {row["file_id"]: row["layers"] for row in query(folder, "FROM model_files").to_pylist()}
-    versions = query(folder, f"SELECT factory, model_name, file_id FROM {NEWEST_VERSIONS}").to_pylist()
+    files = {row["file_id"]: row["layers"] for row in query(folder, f"FROM {family}_files").to_pylist()}
+    versions = query(folder, f"FROM {NEWEST_VERSIONS}".replace("model_versions", f"{family}_versions")).to_pylist()
     return {(row["factory"], row["model_name"]): files[row["file_id"]] for row in versions}
 
 
@@ -33,6 +33,30 @@ def forward(layers: list[dict], x: np.ndarray) -> np.ndarray:
     return x
 
 
+def forward_sequence(layers: list[dict], steps: list[np.ndarray]) -> list[np.ndarray]:
+    """A sequence model, where each step is a matrix with a column per window."""
+
+    def lstm(weights, bias, inputs):
+        hidden = cell = np.zeros((len(bias) // 4, inputs[0].shape[1]))
+        for step in inputs:
+            i, f, g, o = np.split(weights @ np.vstack([step, hidden]) + bias, 4)
+            cell = cell / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
+            yield (hidden := np.tanh(cell) / (1 + np.exp(-o)))
+
+    for layer in layers:
+        weights, bias, half = np.array(layer["weights"]), np.array(layer["bias"])[:, None], len(layer["bias"]) // 2
+        if layer["kind"] == "bilstm":
+            backwards = reversed(list(lstm(weights[half:], bias[half:], steps[::-1])))
+            steps = [np.vstack(pair) for pair in zip(lstm(weights[:half], bias[:half], steps), backwards)]
+        elif layer["kind"] == "dense":
+            steps = list((weights @ np.vstack(steps) + bias)[:, None])
+        elif layer["kind"] == "repeat":
+            steps = [step for step in steps for _ in range(2)]
+        else:
+            steps = [np.tanh(weights @ step + bias) for step in steps]
+    return steps
+
+
 def distances(first: np.ndarray, second: np.ndarray, order: int = 2) -> np.ndarray:
     return np.array([np.linalg.norm(second - row, order, axis=1) for row in first])
 

@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 from presswatch.session import LIMIT_PREFIX, build_session, prepare
 from tests.scenarios import Scenario, write_hostile_copy
 
-# Limits so low that the test data takes every route meant for huge groups.
+# Limits so low that the test data takes every route meant for huge groups. Training a divided factory takes a
+# Spark job per step, so `test_divided_training` covers that route with a few epochs.
 TIGHT_LIMITS = {
     "maxBroadcastBytes": 0,
     "maxGroupValues": 400,
     "maxRunRows": 150,
     "scoringShardRows": 40,
-    "trainingShardRows": 300,
     "tileRows": 40,
     "blockRows": 128,
 }
@@ -51,6 +51,8 @@ def tight(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,11 +1,12 @@
 """The arithmetic inside training tasks, against finite differences and optimality conditions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from presswatch.learning import adversarial
 from presswatch.learning.networks import Network, gaussian_kernel
-from presswatch.learning.one_class import solve_dual
+from presswatch.learning.one_class import OneClassLearner
 from tests.brute_force import forward
 
 
@@ -56,10 +57,15 @@ def test_generator_gradient(rng):
 
 
 @pytest.mark.parametrize("gamma", [0.001, 0.5])
-def test_one_class_coefficients_are_optimal(gamma, rng):
-    points, weights = 5 * rng.standard_t(3, (300, 2)), rng.integers(1, 9, 300)
-    alpha, caps = solve_dual(points, weights, gamma, nu=0.04), weights / (0.04 * weights.sum())
-    scores = gaussian_kernel(points, points, gamma) @ alpha
-    assert alpha.sum() == pytest.approx(1)
-    assert (alpha >= 0).all() and (alpha <= caps * (1 + 1e-9)).all()
-    assert scores[alpha > 0].max() <= scores[alpha < caps * (1 - 1e-9)].min() + 1e-6
+def test_one_class_fit_closes_the_duality_gap(gamma, rng):
+    points, learner = 2 * rng.standard_normal((1000, 2)), OneClassLearner(gamma, nu=0.04)
+    state = learner.start(pa.table({"candidates": [points.tolist()]}))
+    summer = learner.summer(pa.table({"x": points.tolist()}))
+    while not learner.step(state, summer(state)):
+        pass
+    assert state["log"].all()
+    # At the optimum, the weight vector's squared norm is the mean of the lowest 4% of the scores.
+    (_, centres, _), (_, (coefficients,), _) = (network := learner.network(state)).layers
+    scores = np.sort(network(points)[:, 0])
+    norm = coefficients @ gaussian_kernel(centres, centres, gamma) @ coefficients
+    assert abs(norm - scores[:40].mean()) < 0.05 * scores.std()

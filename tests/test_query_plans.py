@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presswatch.functions.times import DEFAULT_AS_OF
-from presswatch.operators.joins import attach
+from presswatch.operators.joins import Lookup, attach
 from presswatch.operators.shards import Shards
 from presswatch.plans import quality, reports, vibration
 from presswatch.plans.inputs import recent_shots
@@ -47,6 +47,12 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, tight, plan_of):
         assert ("BroadcastHashJoin" in plan_of(attach(rows, rows.groupBy("key").count(), ["key"]))) is broadcasts
 
 
+def test_a_lookup_of_many_rows_is_not_broadcast_however_well_it_compresses(spark):
+    session = prepare(spark.newSession())
+    session.conf.set(f"{LIMIT_PREFIX}maxBroadcastRows", 100)
+    assert [Lookup(session.range(count), ["id"]).is_small for count in (100, 101)] == [True, False]
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_group(spark, plan_of):
     session = prepare(spark.newSession())
     session.conf.set(f"{LIMIT_PREFIX}maxBroadcastBytes", 0)
@@ -61,7 +67,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_group(spark, plan_of):
 
 def test_cached_shards_are_not_shuffled_again(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
-    shards = Shards(rows, ["key"], ["id"], max_rows=10).only(divided=True)
+    shards = Shards(rows, ["key"], ["id"], max_rows=10).divided()
     with shards.cached():
         echoed = shards.apply(rows.select("key").distinct(), lambda shard, _: shard.select(["id", "key"]), rows.schema)
         assert "InMemoryTableScan" in plan_of(echoed)

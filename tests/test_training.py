@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from presswatch.functions.times import DEFAULT_AS_OF
-from presswatch.learning.adversarial import PARTS
+from presswatch.learning.adversarial import MIN_GAIN, PARTS, PATIENCE
 from presswatch.learning.autoencoders import DETECTOR
-from presswatch.plans import inputs, scoring, sequences, training
+from presswatch.plans import inputs, scoring, sequences, sequences_sql, training
 from presswatch.plans.inputs_sql import NEWEST_VERSIONS, recent_shots
 from presswatch.schemas import DETECTOR_SENSORS, ONE_CLASS_SENSORS, POLL_FEATURES
-from tests.brute_force import forward, newest_models
+from tests.brute_force import forward, forward_sequence, newest_models
 from tests.compare import query
+from tests.scenarios import Scenario, deliver
 
 
 @pytest.fixture(scope="module")
@@ -147,15 +148,42 @@ def test_stored_teachers_and_students_give_the_reported_validation_loss(scenario
         assert loss == pytest.approx(row.validation_loss)
 
 
-def test_adversarial_model_learns_and_is_stored_after_each_epoch(runs):
-    run = runs[sequences.score_sequences]
-    losses = run.stored("snapshots/adversarial_losses/plasticizing_time")
-    errors = losses.pivot(index="factory", columns="epoch", values="reconstruction_mse")
-    assert (errors[3] < errors[1]).all()
+def test_every_point_is_scored_with_the_stored_sequence_model(scenario, runs):
+    points, models = runs[sequences.score_sequences].rows, newest_models(scenario.folder, "sequence")
+    series = scenario.sql(sequences_sql.CLEANSED_SERIES)
+    assert points.groupby("factory").size().to_dict() == series.groupby("factory").size().to_dict()
+    assert (points.reconstruction.notna() == (points.groupby("factory").value.transform("size") >= 100)).all()
+    np.testing.assert_allclose(points.dropna().groupby("factory").error_score.std(ddof=0), 1)
+
+    served = [own for name, own in points.dropna().groupby("factory") if all((name, p) in models for p in PARTS[:2])]
+    assert served
+    for own in (own.sort_values("shot_time") for own in served):
+        windows = np.lib.stride_tricks.sliding_window_view(own.value, 100)
+        layers = [layer for part in PARTS[:2] for layer in models[own.factory.iloc[0], part]]
+        by_lag = np.vstack(forward_sequence(layers, list(windows.T[:, None])))[::-1]
+        medians = [np.median(by_lag.diagonal(position - 99)) for position in range(len(own))]
+        np.testing.assert_allclose(own.reconstruction, medians, atol=1e-12)
+
+
+def test_an_adversarial_epoch_is_one_pass_and_is_stored(plain):
+    run = plain.run(sequences.train_sequence_gan, epochs=2)
+    windows = plain.sql(sequences_sql.TRAINING_WINDOWS).groupby("factory").size()
+    expected = {(factory, epoch): count for factory, count in windows.items() for epoch in (1, 2)}
+    assert run.rows.set_index(["factory", "epoch"]).n_windows.to_dict() == expected
     versions = query(run.warehouse.path("models"), "FROM model_versions").to_pandas()
-    assert len(versions) == versions.version_id.nunique() == len(losses) * len(PARTS)
-
-    points = run.rows
-    spread = points.value - points.groupby("factory").value.transform("mean")
-    assert ((points.value - points.reconstruction) ** 2).mean() < (spread**2).mean()
-    np.testing.assert_allclose(points.groupby("factory").error_score.std(ddof=0), 1)
+    assert len(versions) == versions.version_id.nunique() == len(expected) * len(PARTS)
+
+
+def test_a_factory_without_a_sequence_model_is_trained_until_it_settles(plain, tmp_path):
+    newcomer = plain.sql(sequences_sql.TRAINING_WINDOWS).factory.value_counts().index[-1]
+    deliver(tmp_path, "sequence_versions", query(plain.folder, f"FROM sequence_versions WHERE factory <> '{newcomer}'"))
+    for table in ("shot_changes", "sequence_files"):
+        deliver(tmp_path, table, query(plain.folder, f"FROM {table}"))
+    run = Scenario(plain.spark, tmp_path).run(sequences.score_sequences)
+
+    losses = run.stored("snapshots/adversarial_losses/plasticizing_time").query("factory == @newcomer")
+    errors = losses.sort_values("epoch").reconstruction_mse.tolist()
+    assert losses.settled.tolist().count(True) == 1 and errors[-1] < 0.5 * errors[0]
+    assert min(errors[:-PATIENCE]) - min(errors) < MIN_GAIN * errors[0]
+    points = run.rows.query("factory == @newcomer")
+    assert ((points.value - points.reconstruction) ** 2).mean(skipna=False) < points.value.var()
