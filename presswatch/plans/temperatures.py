@@ -139,7 +139,7 @@ def publish_outlook(records: DataFrame, warehouse: Warehouse, day: date) -> Data
     slots = first_per_key(points, ["slot", *MACHINE], ["record_time"]).withColumns(
         {"record_key": F.concat(F.date_format(start, "yyyy-MM-dd_HH:mm:ss"), suffix), "record_time": start}
     )
-    stored = warehouse.zone("temperatures/outlook").append(to_entries(slots, BARRELS)).read()
+    stored = warehouse.zone("temperatures/outlook").append(to_entries(slots, BARRELS)).read(since=F.lit(day))
     of_this_day = F.to_date("record_time").between(day, day + timedelta(days=1)) & F.col("record_key").endswith(suffix)
     return from_entries(stored.where(of_this_day), BARRELS).selectExpr(
         *MACHINE, "record_key AS slot_key", "is_forecast", *BARRELS

@@ -21,19 +21,19 @@ class Snapshots:
     path: str
 
     def write(self, rows: DataFrame, day: date) -> DataFrame:
-        """Store `rows` as the snapshot of one date and return it as stored. Without rows, nothing changes."""
-        dated = rows.withColumn("run_date", F.lit(day))
+        """Store `rows` as the snapshot of one date and return it as stored."""
+        dated, folder = rows.withColumn("run_date", F.lit(day)), f"{self.path}/run_date={day}"
+        earlier = files.names_in(self.spark, folder)[:1]
         replacing_partitions(dated, ["run_date"]).parquet(self.path)
+        # That write keeps the earlier snapshot until it has succeeded, but also if it has no rows.
+        if earlier and files.exists(self.spark, f"{folder}/{earlier[0]}"):
+            self.spark.createDataFrame([], dated.drop("run_date").schema).coalesce(1).write.parquet(folder, "overwrite")
         return self.read(dated.schema, day)
 
     def write_dates(self, rows: DataFrame) -> None:
         """Store rows that carry their own `run_date`."""
         replacing_partitions(arrange_for_writing(rows, ["run_date"], ["factory"]), ["run_date"]).parquet(self.path)
 
-    def has(self, day: date) -> bool:
-        """Whether a snapshot of the date is stored."""
-        return files.exists(self.spark, f"{self.path}/run_date={day}")
-
     def read(self, schema: StructType | str, day: date | None = None) -> DataFrame:
         """All snapshots, or that of one date, for which no other date's files are opened."""
         rows = read_stored(self.spark, self.path, schema)

@@ -32,6 +32,7 @@ class ZoneLayout:
     key: Sequence[str]
     time: str = "shot_time"
     partitions: Sequence[str] = ("factory",)
+    serial: str | None = None
 
 
 _SHOT = f"{SHOT_DESCRIPTION}, shot_time timestamp, {typed(schemas.SENSORS, 'double')}"
@@ -43,9 +44,13 @@ _MEASUREMENT, _MEASUREMENT_KEY = "factory string, shot_time timestamp", ("shot_t
 _LOSSES = "loss_mae double, score_standard double, score_minmax double"
 _RECORD = f"factory string, machine_name string, record_key string, record_time timestamp, entries {schemas.ENTRIES}"
 _RECORD_KEY = ("record_key", *MACHINE)
+_DATED_SCORE = (
+    "row_id bigint, factory string, machine_name string, shot_time timestamp, scored_on date, version_id bigint, "
+    "scaler_version_id bigint, score double, anomaly boolean"
+)
 
 ZONES = {
-    "raw/shots": ZoneLayout(f"{schemas.TABLES['raw_shots']}, landed_on date", SHOT_KEY),
+    "raw/shots": ZoneLayout(f"{schemas.TABLES['raw_shots']}, landed_on date", SHOT_KEY, serial="row_id"),
     "raw/polls": ZoneLayout(
         f"factory string, point_time timestamp, {typed(schemas.POLL_FIELDS, 'string')}", POLL_KEY, "point_time"
     ),
@@ -69,7 +74,9 @@ ZONES = {
         f"{_SCORED_SHOT}, loss_mae double, anomaly int, scored_at timestamp, scoring_seconds double", SHOT_KEY
     ),
     "results/streamed": ZoneLayout(
-        f"{_SCORED_SHOT}, one_class_anomaly boolean, loss_mae double, autoencoder_anomaly boolean", SHOT_KEY
+        f"{_SCORED_SHOT}, one_class_anomaly boolean, loss_mae double, autoencoder_anomaly boolean",
+        SHOT_KEY,
+        serial="row_id",
     ),
     "results/polled_one_class": ZoneLayout(f"{_MEASUREMENT}, anomaly boolean", _MEASUREMENT_KEY),
     "results/polled_autoencoder": ZoneLayout(
@@ -78,17 +85,18 @@ ZONES = {
     "temperatures/records": ZoneLayout(f"{_RECORD}, added boolean", _RECORD_KEY, "record_time"),
     "temperatures/outlook": ZoneLayout(f"{_RECORD}, is_forecast boolean", _RECORD_KEY, "record_time", partitions=()),
     "temperatures/checked": ZoneLayout(
-        "record_id bigint, factory string, machine_name string, record_time timestamp",
+        f"record_id bigint, {typed(MACHINE, 'string')}, record_time timestamp, {typed(schemas.BARRELS, 'double')}",
         ("record_time", *MACHINE),
         "record_time",
         partitions=(),
+        serial="record_id",
     ),
-    "temperatures/alarms": ZoneLayout(
-        "factory string, machine_name string, record_time timestamp, barrel int, temperature double, "
-        "upper_bound double",
-        ("record_time", *MACHINE, "barrel"),
-        "record_time",
-        partitions=(),
+    "history/one_class": ZoneLayout(_DATED_SCORE, ("row_id",), partitions=()),
+    "history/autoencoder": ZoneLayout(_DATED_SCORE, ("row_id",), partitions=()),
+    "replica/polled_scores": ZoneLayout(
+        f"{_MEASUREMENT}, model_name string, loss_mae double, anomaly boolean",
+        (*_MEASUREMENT_KEY, "model_name"),
+        partitions=("model_name", "factory"),
     ),
     "replica/scores": ZoneLayout(
         "factory string, model_name string, machine_name string, shot_time timestamp, loss_mae double, anomaly boolean",
@@ -118,8 +126,7 @@ class Warehouse:
 
     def zone(self, name: str) -> Zone:
         """One of the append-only tables in `ZONES`."""
-        layout = ZONES[name]
-        return Zone(self.spark, self.path(name), layout.schema, layout.key, layout.time, layout.partitions)
+        return Zone(self.spark, self.path(name), **vars(ZONES[name]))
 
     def snapshots(self, name: str) -> Snapshots:
         """A table with one copy per run date."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,13 +18,19 @@ from presswatch.sources import files
 from presswatch.sources.parquet import arrange_for_writing, read_stored
 from presswatch.sources.scratch import stage
 
+# The most partition folders, and months, that a load names one by one when it looks for its stored keys.
+_MAX_NAMED_FOLDERS, _MAX_NAMED_MONTHS = 2_000, 100
+
 
 @dataclass(frozen=True)
 class Zone:
     """A table in which the first row stored under a key stays for good, so that loads can overlap and repeat.
 
     Nulls in a key match each other. `time` must follow from the key; its month is the innermost partition, and a
-    load compares itself only with the stored rows of its own time range. A zone takes one writer at a time.
+    load compares itself only with the stored rows of its own partitions and times. A zone takes one writer at a time.
+
+    Where loads can come out of order, `serial` names the id that says which row of a key really was the first. A row
+    that such a load displaces stays in its file; its id goes to a small table beside the zone, and readers skip it.
     """
 
     spark: SparkSession
@@ -31,6 +39,7 @@ class Zone:
     key: Sequence[str]
     time: str
     partitions: Sequence[str] = ("factory",)
+    serial: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -45,16 +54,28 @@ class Zone:
         return self._restore(scan)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with `rows`: those of the same time range."""
-        time = F.col(self.time)
-        first, last, untimed = rows.agg(
-            F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.bool_or(time.isNull())
-        ).first()
-        start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
-        wanted = F.col("month").between(F.trunc(start, "month"), F.trunc(end, "month")) & time.between(start, end)
-        if untimed:
-            wanted |= F.col("month").isNull()
-        return self._restore(self._scan().where(wanted))
+        """At least the stored rows that could share a key with `rows`: per month, those of its folders and times."""
+        micros = F.unix_micros(self.time)
+        folders = rows.groupBy(F.trunc(self.time, "month").cast("string").alias("month"), *self.partitions)
+        ranges = folders.agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        named, partitions = ranges.orderBy("month").limit(_MAX_NAMED_FOLDERS + 1).collect(), self.partitions
+        if len(named) > _MAX_NAMED_FOLDERS:
+            months = ranges.groupBy("month").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            named, partitions = months.collect(), ()
+        by_month = {month: list(own) for month, own in groupby(named, lambda folder: folder.month)}
+        if len(by_month) > _MAX_NAMED_MONTHS:
+            return self._restore(self._scan().where(F.isnull("month") | F.col("month").cast("string").isin(*by_month)))
+
+        def of_month(month: str | None) -> Column:
+            own = by_month[month]
+            places = (F.coalesce(name, F.lit("")).isin([folder[name] for folder in own]) for name in partitions)
+            wanted = reduce(and_, places, F.col("month").eqNullSafe(F.lit(month).cast("date")))
+            if month is None:
+                return wanted
+            ends = min(folder.first for folder in own), max(folder.last for folder in own)
+            return wanted & F.col(self.time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+
+        return self._restore(self._scan().where(reduce(or_, map(of_month, by_month), F.lit(False))))
 
     def append(self, rows: DataFrame, first_by: str | None = None) -> Zone:
         """Store the rows whose keys are not stored yet.
@@ -67,7 +88,28 @@ class Zone:
         if files.exists(self.spark, self.path):
             rows = stage(rows)
             rows = join_on(rows, self.read_around(rows).select(*self.key), self.key, "left_anti")
-
+        return self._write(rows)
+
+    def append_out_of_order(self, rows: DataFrame) -> Zone:
+        """Store rows so that the lowest `serial` of each key wins, whichever load it came in."""
+        rows = first_per_key(rows, self.key, [self.serial]).select(self.columns)
+        if not files.exists(self.spark, self.path):
+            return self._write(rows)
+        rows = stage(rows)
+        stored = self.read_around(rows).select(*self.key, F.col(self.serial).alias("_stored"))
+        is_first = F.isnull("_stored") | (F.col(self.serial) < F.col("_stored"))
+        winners = stage(join_on(rows, stored, self.key, "left").where(is_first))
+        displaced = winners.select(F.col("_stored").alias(self.serial)).dropna()
+        # After a stop between these two writes, the repeated load finds the key absent and stores it.
+        if not displaced.isEmpty():
+            displaced.write.parquet(self._displaced_path, "append")
+        return self._write(winners.drop("_stored"))
+
+    @property
+    def _displaced_path(self) -> str:
+        return f"{self.path}_displaced"
+
+    def _write(self, rows: DataFrame) -> Zone:
         partitions = [*self.partitions, "month"]
         arranged = arrange_for_writing(rows.withColumn("month", F.trunc(self.time, "month")), partitions, [self.time])
         arranged.write.partitionBy(*partitions).mode("append").parquet(self.path)
@@ -77,5 +119,8 @@ class Zone:
         return read_stored(self.spark, self.path, f"{self.schema}, month date")
 
     def _restore(self, scan: DataFrame) -> DataFrame:
+        if self.serial and files.exists(self.spark, self._displaced_path):
+            displaced = read_stored(self.spark, self._displaced_path, f"{self.serial} bigint")
+            scan = scan.join(displaced, self.serial, "left_anti")
         # Folder names cannot tell the empty text from null, and these columns are never null.
         return scan.fillna("", list(self.partitions)).select(self.columns)

@@ -1,26 +1,26 @@
 """Continuous ingest, scoring and alarms.
 
 Each job drains its source and returns its table. Given `every`, such as `1 minute`, it keeps running instead. Run
-again on the same warehouse, it goes on where it stopped.
+again on the same warehouse, it goes on where it stopped. Neither batch borders nor the order of arrival change a table.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.learning.scoring import AUTOENCODER, ONE_CLASS, apply_models, loss_too_high, outside_region
-from presswatch.operators.joins import attach
+from presswatch.operators.joins import attach, join_on
 from presswatch.operators.reshaping import latest_points
-from presswatch.operators.runs import RUN_GAP, cell_spans, merge_spans
+from presswatch.operators.runs import cell_spans, merge_spans
 from presswatch.plans.ingest import LANDING_DAYS
 from presswatch.plans.inputs import cycle_points, distinct_shots, tidy_shots, typed_polls
 from presswatch.plans.sequences import changed_shots
-from presswatch.plans.temperatures import BARREL_DAY, daily_bounds, first_records, per_barrel, timed_temperatures
+from presswatch.plans.temperatures import BARREL_DAY, daily_bounds, first_records, per_barrel
 from presswatch.schemas import (
+    BARRELS,
     DETECTOR_SENSORS,
     KEY_READINGS,
     MACHINE,
@@ -29,15 +29,20 @@ from presswatch.schemas import (
     POLL_KEY,
     SHOT_KEY,
 )
+from presswatch.sources.records import from_entries
 from presswatch.sources.scratch import stage
-from presswatch.sources.tables import SourceLike, read_table, stream_table
+from presswatch.sources.tables import SourceLike, stream_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
+from presswatch.sources.zones import Zone
 from presswatch.streaming.batches import run_stream
 from presswatch.streaming.upserts import UpsertTable
 
-_POINT = "struct<field_name string, point_id bigint, field_value string>"
-_POLL = f"factory string, point_time timestamp, points array<{_POINT}>"
-_BOUND = "factory string, machine_name string, barrel int, upper_bound double, run_date date"
+_POINT = "point_time timestamp, factory string, field_name string, point_id bigint, field_value string"
+_MACHINE_DAY = (*MACHINE, "record_date")
+_ALARM = (
+    "factory string, machine_name string, record_date date, record_time timestamp, barrel int, temperature double, "
+    "upper_bound double, revision bigint"
+)
 _RUN = "factory string, machine_name string, run_start timestamp, run_end timestamp, n_rows bigint"
 
 
@@ -68,7 +73,7 @@ def stream_ingest_shots(
     warehouse = Warehouse.of(spark, warehouse)
     zone = warehouse.zone("raw/shots")
     shots = _timely_shots(spark, source).withColumn("landed_on", F.to_date("arrived_at"))
-    run_stream(shots, warehouse, "shots", lambda batch, _: zone.append(batch, first_by="row_id"), every)
+    run_stream(shots, warehouse, "shots", lambda batch, _: zone.append_out_of_order(batch), every)
     return zone.read().select(
         "row_id", *MACHINE, "additional_info_1", "shot_time", "arrived_at", *KEY_READINGS, "cycle_time"
     )
@@ -90,7 +95,7 @@ def stream_score_shots(
         vectors = batch.withColumns({"pair": F.array(*ONE_CLASS_SENSORS), "x": F.array(*DETECTOR_SENSORS)})
         scored = apply_models(vectors, ["row_id"], models, replace(ONE_CLASS, vector="pair"), AUTOENCODER)
         flags = {"one_class_anomaly": outside_region(), "autoencoder_anomaly": loss_too_high()}
-        log.append(scored.withColumns(flags))
+        log.append_out_of_order(scored.withColumns(flags))
 
     run_stream(shots.select("row_id", *SHOT_KEY, "cycle_time"), warehouse, "scores", score, every)
     return log.read().drop("additional_info_1", *KEY_READINGS)
@@ -101,24 +106,13 @@ def stream_press_polls(
 ) -> DataFrame:
     """Keep one row per poll up to date as its fields arrive or are rewritten, in any order."""
     warehouse = Warehouse.of(spark, warehouse)
-    day = F.to_date("point_time")
-    table = UpsertTable(spark, warehouse.path("live/polls"), _POLL, day, warehouse.path("checkpoints/polls/journal"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        points = stage(batch)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            latest = latest_points(stored.select(*POLL_KEY, F.inline("points")).unionByName(points), POLL_KEY)
-            point = F.struct("field_name", "point_id", "field_value")
-            return latest.groupBy(*POLL_KEY).agg(F.collect_list(point).alias("points"))
-
-        table.revise(batch_id, F.col("period").isin(points.agg(F.collect_set(day)).first()[0]), merge)
-
-    stream = cycle_points(stream_table(spark, source, "press_points")).drop("measurement")
-    run_stream(stream, warehouse, "polls", upsert, every)
-    polls = table.read().withColumn("fields", F.map_from_arrays("points.field_name", "points.field_value"))
+    table = UpsertTable(spark, warehouse.path("live/polls"), _POINT, lambda points: latest_points(points, POLL_KEY))
+    stream = cycle_points(stream_table(spark, source, "press_points"))
+    run_stream(stream, warehouse, "polls", lambda points, batch_id: table.revise(batch_id, points), every)
+    fields = F.map_from_entries(F.collect_list(F.struct("field_name", "field_value")))
+    polls = table.read().groupBy(*POLL_KEY).agg(fields.alias("fields"))
     texts = polls.withColumns({name: F.col("fields")[name] for name in ("idx", *POLL_FEATURES)})
-    n_fields = F.size("points").alias("n_fields")
+    n_fields = F.size("fields").alias("n_fields")
     return typed_polls(texts).select("factory", "point_time", n_fields, "shot_time", *POLL_FEATURES)
 
 
@@ -127,46 +121,56 @@ def stream_production_runs(
 ) -> DataFrame:
     """Keep each machine's production runs up to date. A late shot may extend a run or join two."""
     warehouse = Warehouse.of(spark, warehouse)
-    month = F.trunc("run_end", "month")
-    table = UpsertTable(spark, warehouse.path("live/runs"), _RUN, month, warehouse.path("checkpoints/runs/journal"))
+    table = UpsertTable(spark, warehouse.path("live/runs"), _RUN, lambda spans: merge_spans(spans, MACHINE))
 
     def upsert(shots: DataFrame, batch_id: int) -> None:
-        spans = stage(cell_spans(shots, MACHINE, "shot_time").drop("cell"))
-        oldest_month = spans.agg(F.trunc(F.min("run_start") - RUN_GAP, "month")).first()[0]
-        touched = F.col("period") >= F.lit(oldest_month)
-        table.revise(batch_id, touched, lambda runs: merge_spans(runs.unionByName(spans), MACHINE))
+        table.revise(batch_id, cell_spans(shots, MACHINE, "shot_time").drop("cell"))
 
     run_stream(_timely_shots(spark, source).select(*MACHINE, "shot_time"), warehouse, "runs", upsert, every)
     return table.read()
 
 
-def _bounds_of(days: list[date], source: SourceLike, warehouse: Warehouse) -> DataFrame:
-    """The alarm bounds of some days. Those of a day are worked out from the source once, when first needed."""
-    snapshots = warehouse.snapshots("temperatures/bounds")
-    if new_days := [day.isoformat() for day in days if not snapshots.has(day)]:
-        records = read_table(warehouse.spark, source, "temperature_records")
-        key = F.col("record_key")
-        records = records.where((key >= min(new_days)) & F.substring(key, 1, 10).isin(new_days))
-        bounds = daily_bounds(per_barrel(stage(timed_temperatures(first_records(records)))))
-        snapshots.write_dates(bounds.withColumnRenamed("record_date", "run_date"))
-    return snapshots.read(_BOUND).where(F.col("run_date").isin(days)).withColumnRenamed("run_date", "record_date")
+def _days_after(rows: DataFrame, *days: int) -> DataFrame:
+    """The distinct machines and days that lie the given numbers of days after those of `rows`."""
+    shifted = F.explode(F.array(*(F.date_add("record_date", count) for count in days)))
+    return rows.select(*MACHINE, shifted.alias("record_date")).distinct()
+
+
+def _alarms_on(days: DataFrame, checked: Zone) -> DataFrame:
+    """The alarms of some machines and days by all records so far, and a blank row for each such day."""
+    needed = _days_after(days, -1, 0)
+    ends = F.expr("explode(array(timestamp(record_date), timestamp(record_date + 1) - INTERVAL 1 MICROSECOND))")
+    stored = checked.read_around(needed.withColumn("record_time", ends))
+    records = stage(join_on(stored.withColumn("record_date", F.to_date("record_time")), needed, _MACHINE_DAY, "semi"))
+    readings = per_barrel(records).withColumn("record_date", F.to_date("record_time"))
+    bounds = daily_bounds(readings).withColumn("record_date", F.date_add("record_date", 1))
+    wanted = join_on(bounds.select(*BARREL_DAY, "upper_bound"), days, _MACHINE_DAY, "semi")
+    alarms = attach(readings, wanted, BARREL_DAY).where("temperature > upper_bound")
+    return alarms.unionByName(days, allowMissingColumns=True)
+
+
+def _latest_revisions(alarms: DataFrame) -> DataFrame:
+    latest = alarms.groupBy(*_MACHINE_DAY).agg(F.max("revision").alias("revision"))
+    return join_on(alarms, latest, latest.columns, "semi")
 
 
 def stream_barrel_alarms(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, every: str | None = None
 ) -> DataFrame:
-    """Raise an alarm for each arriving temperature above its barrel's bound of the day before."""
+    """Raise an alarm for each arriving temperature above its barrel's bound of the day before.
+
+    A late record moves its day's bound, so each batch appends a new revision of the alarms of the machines and days
+    that it touches, and of the days after. The latest revision counts.
+    """
     warehouse = Warehouse.of(spark, warehouse)
-    checked, alarms = warehouse.zone("temperatures/checked"), warehouse.zone("temperatures/alarms")
-    day_before = F.date_sub(F.to_date("record_time"), 1)
+    checked = warehouse.zone("temperatures/checked")
+    alarms = UpsertTable(spark, warehouse.path("live/alarms"), _ALARM, _latest_revisions)
 
-    def check(batch: DataFrame, _batch_id: int) -> None:
-        records = stage(first_records(batch).dropna(subset="record_time"))
-        bounds = _bounds_of(records.agg(F.collect_set(day_before)).first()[0], source, warehouse)
-        # Only a key's first record counts, whether or not it raised an alarm, so all keys are remembered.
-        firsts = records.join(checked.append(records).read_around(records), "record_id", "left_semi")
-        readings = per_barrel(timed_temperatures(firsts)).withColumn("record_date", day_before)
-        alarms.append(attach(readings, bounds, BARREL_DAY).where("temperature > upper_bound"))
+    def check(batch: DataFrame, batch_id: int) -> None:
+        records = stage(from_entries(first_records(batch).dropna(subset="record_time"), BARRELS))
+        touched = stage(_days_after(records.withColumn("record_date", F.to_date("record_time")), 0, 1))
+        revised = _alarms_on(touched, checked.append_out_of_order(records))
+        alarms.revise(batch_id, stage(revised.withColumn("revision", F.lit(batch_id).cast("bigint"))))
 
     run_stream(stream_table(spark, source, "temperature_records"), warehouse, "alarms", check, every)
-    return alarms.read()
+    return alarms.read().dropna(subset="barrel").drop("record_date", "revision")

@@ -2,55 +2,64 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.sources import files
-from presswatch.sources.parquet import arrange_for_writing, read_stored, replacing_partitions
+
+PARTS_PER_MERGE = 16
 
 
 class UpsertTable:
-    """A table partitioned by the date expression `period`, of which a batch rewrites only the periods it touches.
+    """A table kept as the changes of each batch, which `merge` combines when it is read.
 
-    The new content is first written to a journal. A batch that comes again after a stop copies its journal instead
-    of merging twice, which also repairs a rewrite that was cut short.
+    A batch writes only its own changes, to a part named `<first batch>-<last batch>` that appears at once. A batch
+    that comes again after a stop finds its part and writes nothing. Every sixteen parts of one span are merged into
+    one that takes their place, so `merge` must give the same rows when some of its input has been merged before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column, journal: str):
-        self._spark, self._path, self._period, self._journal = spark, path, period, journal
-        self._schema = f"{schema}, is_row boolean, period date"
-        self._own_entry: str | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
+        self._own_parts: set[str] = set()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(read_stored(self._spark, self._path, self._schema))
-
-    def revise(self, batch_id: int, touched: Column, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the `touched` periods by `merge` of them, whose result must stay in those periods."""
-        entry = f"{self._journal}/{batch_id}"
-        if not files.exists(self._spark, entry):
-            stored = read_stored(self._spark, self._path, self._schema).where(touched)
-            merged = merge(self._rows(stored)).withColumns({"is_row": F.lit(True), "period": self._period})
-            # A placeholder makes sure that a period is rewritten even if all its rows have moved elsewhere.
-            placeholders = stored.select("period").distinct()
-            self._record(merged.unionByName(placeholders, allowMissingColumns=True), entry)
-        content = arrange_for_writing(read_stored(self._spark, entry, self._schema), ["period"])
-        replacing_partitions(content, ["period"]).parquet(self._path)
-
-    def _record(self, content: DataFrame, entry: str) -> None:
-        """Make a journal entry appear at once, and drop the one that this object wrote for the batch before."""
-        draft = f"{entry}-{uuid.uuid4().hex}"
+        return self._merged(self._parts(since=0))
+
+    def revise(self, batch_id: int, changes: DataFrame) -> None:
+        """Record a batch's changes."""
+        if not self._parts(since=batch_id):
+            self._publish(self._merge(changes), batch_id, batch_id)
+        span = 1
+        while (batch_id + 1) % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        if len(replaced := self._parts(since=batch_id + 1 - span)) > 1:
+            self._publish(self._merged(replaced), batch_id + 1 - span, batch_id)
+            for part in self._own_parts.intersection(replaced):
+                file_system, location = files.locate(self._spark, part)
+                file_system.delete(location, True)
+                self._own_parts.remove(part)
+
+    def _parts(self, since: int) -> list[str]:
+        """The parts that hold a batch from `since` on, without those that a wider part has replaced."""
+        names = (re.fullmatch(r"(\d+)-(\d+)", name) for name in files.names_in(self._spark, self._path))
+        parts, covered = [], since - 1
+        for name in sorted(filter(None, names), key=lambda name: (int(name[1]), -int(name[2]))):
+            if int(name[2]) > covered:
+                parts.append(f"{self._path}/{name[0]}")
+                covered = int(name[2])
+        return parts
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        return self._merge(self._spark.read.schema(self._schema).parquet(*parts))
+
+    def _publish(self, content: DataFrame, first: int, last: int) -> None:
+        part, draft = f"{self._path}/{first}-{last}", f"{self._path}/_draft-{uuid.uuid4().hex}"
         content.write.parquet(draft)
-        file_system, location = files.locate(self._spark, entry)
+        file_system, location = files.locate(self._spark, part)
         if not file_system.rename(files.locate(self._spark, draft)[1], location):
-            raise OSError(f"Could not rename {draft} to {entry}.")
-        if self._own_entry:
-            file_system.delete(files.locate(self._spark, self._own_entry)[1], True)
-        self._own_entry = entry
-
-    @staticmethod
-    def _rows(stored: DataFrame) -> DataFrame:
-        return stored.where("is_row").drop("is_row", "period")
+            raise OSError(f"Could not rename {draft} to {part}.")
+        self._own_parts.add(part)

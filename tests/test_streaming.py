@@ -1,5 +1,6 @@
 """Batch boundaries, the order of arrival, a replayed batch and a restart do not change a stream's table."""
 
+import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
@@ -11,24 +12,25 @@ from pyspark.errors import StreamingQueryException
 
 from presswatch.schemas import DETECTOR_SENSORS
 from presswatch.sources.tables import Source
-from presswatch.streaming import jobs, jobs_sql
+from presswatch.streaming import jobs, jobs_sql, upserts
 from presswatch.streaming.batches import run_stream
 from tests.compare import assert_same_rows, query
 from tests.scenarios import Scenario, deliver
 
-# Per job: its table, whether rows may arrive in any order, and the expected result.
+# Per job: its table, and the expected result if SQL can state it.
 STREAMS = {
-    jobs.drain_change_stream: ("shot_changes", True, jobs_sql.DECODED_SHOTS),
-    jobs.stream_ingest_shots: ("raw_shots", False, jobs_sql.INGESTED_SHOTS),
-    jobs.stream_press_polls: ("press_points", True, jobs_sql.MERGED_POLLS),
-    jobs.stream_production_runs: ("raw_shots", True, jobs_sql.CURRENT_RUNS),
-    jobs.stream_barrel_alarms: ("temperature_records", False, jobs_sql.BARREL_ALARMS),
+    jobs.drain_change_stream: ("shot_changes", jobs_sql.DECODED_SHOTS),
+    jobs.stream_ingest_shots: ("raw_shots", jobs_sql.INGESTED_SHOTS),
+    jobs.stream_score_shots: ("raw_shots", None),
+    jobs.stream_press_polls: ("press_points", jobs_sql.MERGED_POLLS),
+    jobs.stream_production_runs: ("raw_shots", jobs_sql.CURRENT_RUNS),
+    jobs.stream_barrel_alarms: ("temperature_records", jobs_sql.BARREL_ALARMS),
 }
 
 
 @pytest.fixture(scope="module")
 def interrupted(plain, tmp_path_factory):
-    """Each job's table after three batches, of which the second is applied, fails before its commit, and recurs."""
+    """Each job's table after three shuffled batches, of which the second is applied, fails, and recurs."""
     failed = set()
 
     def run_with_a_failure(stream, warehouse, name, apply_batch, every):
@@ -41,12 +43,13 @@ def interrupted(plain, tmp_path_factory):
         run_stream(stream, warehouse, name, apply, every)
 
     def run(job, folder):
-        table, any_order, _ = STREAMS[job]
+        table, _ = STREAMS[job]
         rows = pq.read_table(plain.folder / f"{table}.parquet")
-        order = np.random.default_rng(0).permutation(len(rows)) if any_order else np.argsort(rows[0].to_numpy())
-        for part in np.array_split(order, 3):
+        for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3):
             deliver(folder, table, rows.take(part))
-        arguments = plain.spark, Source(str(folder), options={"maxFilesPerTrigger": "1"}), folder / "warehouse"
+        models = {name: f"{plain.folder}/{name}.parquet" for name in ("model_versions", "model_files")}
+        source = Source(str(folder), options={"maxFilesPerTrigger": "1"}, paths=models)
+        arguments = plain.spark, source, folder / "warehouse"
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job(*arguments)
         return job(*arguments).toArrow()
@@ -58,7 +61,8 @@ def interrupted(plain, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_an_interrupted_stream_ends_with_the_batch_result(plain, interrupted, job):
-    assert_same_rows(interrupted[job].result(), query(plain.folder, STREAMS[job][2]))
+    _, statement = STREAMS[job]
+    assert_same_rows(interrupted[job].result(), query(plain.folder, statement) if statement else plain.run(job).table)
 
 
 def shots_at(*minutes):
@@ -77,6 +81,51 @@ def test_a_late_shot_joins_two_runs_across_a_month_end(spark, tmp_path):
     assert scenario.run(jobs.stream_production_runs, apart.warehouse).rows.n_rows.tolist() == [3]
 
 
+def test_the_lowest_id_of_a_shot_wins_even_if_it_comes_later(spark, tmp_path):
+    [shot] = shots_at(0)
+    for row_id in (9, 1, 5):
+        deliver(tmp_path, "raw_shots", [shot | {"row_id": row_id}])
+    stored = jobs.stream_ingest_shots(spark, Source(str(tmp_path), options={"maxFilesPerTrigger": "1"}))
+    assert [row.row_id for row in stored.collect()] == [1]
+
+
+def test_a_fast_clock_does_not_silence_another_machine_and_late_records_revise_alarms(spark, tmp_path):
+    scenario, ids = Scenario(spark, tmp_path), itertools.count()
+
+    def alarms_after(*readings):
+        for machine, day, value in readings:
+            entries, number = [{"field_name": "barrel_temperature_1", "field_value": str(value)}], next(ids)
+            record = {"record_id": number, "record_key": f"2024-07-0{day} 00:00:0{number}", "entries": entries}
+            deliver(tmp_path, "temperature_records", [{"factory": "f", "machine_name": machine, **record}])
+        return scenario.run(jobs.stream_barrel_alarms, tmp_path / "warehouse").rows.temperature.tolist()
+
+    assert alarms_after(("fast", 1, 200), ("fast", 2, 200)) == []
+    assert alarms_after(("slow", 1, 200), ("slow", 2, 250)) == [250]
+    assert alarms_after(("slow", 1, 300)) == []
+
+
+def test_a_batch_leaves_earlier_files_alone_until_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "PARTS_PER_MERGE", 3)
+
+    def reopened():
+        return upserts.UpsertTable(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"))
+
+    def files():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*.parquet")}
+
+    table, one = reopened(), spark.range(1, 2)
+    assert table.read().first().id is None
+    table.revise(0, one)
+    before = files()
+    table.revise(1, one)
+    assert before < files()
+    table = reopened()
+    for batch_id in (1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9):
+        table.revise(batch_id, one)
+        assert table.read().first().id == batch_id + 1
+    assert {part.name for part in tmp_path.iterdir()} == {"0-0", "1-1", "0-8", "9-9"}
+
+
 def test_new_models_score_new_shots_and_first_scores_stay(spark, tmp_path):
     scenario, warehouse = Scenario(spark, tmp_path), tmp_path / "warehouse"
     for version, decision in enumerate((1.0, -1.0)):
