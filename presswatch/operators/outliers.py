@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions.aggregates import TOLERANCE, mean, round_half_even, sample_deviation
 from presswatch.operators.joins import Lookup, attach, join_on
+from presswatch.operators.ordering import spread
 from presswatch.operators.quantiles import GroupQuantiles, group_quantiles, sketched_quantiles
 from presswatch.operators.reshaping import column_name, melt
+from presswatch.session import limit
+
+FENCE_SHARES, FENCE_REACH = (0.025, 0.975), 1.5
 
 
 def _outside(column: str) -> str:
@@ -31,8 +37,8 @@ class QuantileFence:
         rows: DataFrame,
         keys: Sequence[str],
         columns: Sequence[str],
-        shares: tuple[float, float] = (0.025, 0.975),
-        reach: float = 1.5,
+        shares: tuple[float, float] = FENCE_SHARES,
+        reach: float = FENCE_REACH,
         rank_error: float | None = None,
     ):
         self._rows, self._keys, self._columns = rows, keys, columns
@@ -78,6 +84,30 @@ class QuantileFence:
         return self._bounds.attach(self._rows).withColumn("passed", F.expr(f"CASE {failures} ELSE {n_steps} END"))
 
 
+def fence_survivors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The survivors of the exact `QuantileFence`. A group that fits a task takes all steps there, in a single pass."""
+
+    def fence(group: pa.Table) -> pa.Table:
+        alive = np.ones(group.num_rows, dtype=bool)
+        for readings in (group[column].to_numpy() for column in columns):
+            alive &= ~np.isnan(readings)
+            if alive.any():
+                low, high = np.quantile(readings[alive], FENCE_SHARES)
+                slack = FENCE_REACH * (high - low)
+                alive &= (readings >= low - slack - TOLERANCE) & (readings <= high + slack + TOLERANCE)
+        return group.filter(alive)
+
+    def in_tasks(small: DataFrame) -> DataFrame:
+        return spread(small, keys).groupBy(*keys).applyInArrow(fence, rows.schema.toNullable())
+
+    too_large = rows.groupBy(*keys).count().where(F.col("count") > limit(rows.sparkSession, "maxGroupValues"))
+    if too_large.isEmpty():
+        return in_tasks(rows)
+    large = Lookup(too_large.drop("count"), keys)
+    by_scans = QuantileFence(large.attach(rows, "left_semi"), keys, columns).survivors()
+    return in_tasks(large.attach(rows, "left_anti")).unionByName(by_scans)
+
+
 def mask_tails(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: tuple[float, float] = (0.05, 0.95)
 ) -> DataFrame:
