@@ -20,12 +20,14 @@ from presswatch.functions.arrow import extended, matrix, with_columns
 from presswatch.functions.vectors import dot, sum_over
 from presswatch.operators.joins import attach
 from presswatch.operators.moments import PrincipalAxes
+from presswatch.operators.ordering import spread
 from presswatch.operators.shards import Shards
-from presswatch.operators.tiles import TileTree
+from presswatch.operators.tiles import TileTree, leaves_of
 from presswatch.session import limit
 from presswatch.sources.scratch import stage
 
 _PRODUCTS_PER_STEP = 1 << 16
+_LEAF_ROWS = 128
 # Scores are fourth powers of errors, so this is what rounding noise of 1e-12 in the errors leaves.
 _NOISE_FLOOR = 1e-48
 
@@ -44,12 +46,25 @@ def _absolute_sums(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([np.abs(portion @ columns).sum(axis=1) for portion in portions])
 
 
+def _tile_sums(queries: np.ndarray, tile: pa.Table) -> np.ndarray:
+    """Each query's sum over a tile, row by row only in the leaves that its plane cuts."""
+    vectors, directions = matrix(tile, "vector"), matrix(tile, "direction")
+    magnitudes, total = np.abs(queries), np.zeros(len(queries))
+    for leaf in leaves_of(directions, _LEAF_ROWS):
+        low, high = directions[leaf].min(axis=0), directions[leaf].max(axis=0)
+        sums = np.abs(queries @ vectors[leaf].sum(axis=0))
+        if (is_cut := np.abs(queries @ (high + low)) < magnitudes @ (high - low)).any():
+            sums[is_cut] = _absolute_sums(queries[is_cut], vectors[leaf])
+        total += sums
+    return total
+
+
 def covariance_scores(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], errors: str, size: int
 ) -> DataFrame:
     """The exact `covariance_score` per key and identity. Reads `rows` more than once.
 
-    Rows are tiled by direction. A node whose box the plane misses adds one dot product; only the few tiles that the
+    Rows are tiled by direction. A node whose box the plane misses adds one dot product; only the few leaves that the
     plane cuts are summed row by row.
     """
     row = [*identity, *keys]
@@ -57,18 +72,20 @@ def covariance_scores(
     vectors = _with_vectors(rows.select(*row, errors), keys, errors, size).withColumn("length", length)
     direction = F.expr("transform(vector, x -> if(length > 0, x / length, 0))")
     directions = vectors.select(*row, "vector", direction.alias("direction"))
-    tree = TileTree(directions, keys, identity, "direction", size, extent=1.0, summed="vector")
+    tree = TileTree(directions, keys, identity, "direction", size, summed="vector")
+    schema = extended(rows.select(*row), "part double")
+
+    def sum_tile(queries: pa.Table, tile: pa.Table) -> pa.Table:
+        return with_columns(queries.select(row), part=_tile_sums(matrix(queries, "vector"), tile.sort_by("_ticket")))
 
+    if not tree.depth:
+        sums = spread(tree.points, keys).groupBy(*keys).applyInArrow(lambda tile: sum_tile(tile, tile), schema)
+        return sums.withColumnRenamed("part", "covariance_score")
     offset = sum_over("vector[{i}] * (high[{i}] + low[{i}])", size)
     reach = sum_over("abs(vector[{i}]) * (high[{i}] - low[{i}])", size)
     cut, whole = tree.descend(tree.points.drop("direction"), F.abs(offset) < reach)
-
-    def sum_tile(queries: pa.Table, tile: pa.Table) -> pa.Table:
-        return with_columns(queries.select(row), part=_absolute_sums(matrix(queries, "vector"), matrix(tile, "vector")))
-
-    parts = tree.visit(cut, sum_tile, extended(rows.select(*row), "part double")).unionByName(
-        whole.select(*row, F.abs(dot("vector", "total", size)).alias("part"))
-    )
+    bundled = whole.select(*row, F.abs(dot("vector", "total", size)).alias("part"))
+    parts = tree.visit(cut, sum_tile, schema).unionByName(bundled)
     return parts.groupBy(*row).agg(F.sum("part").alias("covariance_score"))
 
 

@@ -53,7 +53,7 @@ def control_limits(spark: SparkSession, source: SourceLike, n_sigma: float = 2.0
 
 
 def approx_sensor_statistics(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Profile every sensor of every factory in a single scan, with approximate quartiles and distinct counts."""
+    """Profile every sensor of every factory without sorting, with approximate quartiles and distinct counts."""
     return describe_by_sketches(logged_shots(spark, source), ["factory"], SENSORS, "sensor")
 
 
