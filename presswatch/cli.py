@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from presswatch.plans import (
+    backfill,
     classification,
     cycles,
     datasets,
@@ -18,6 +19,7 @@ from presswatch.plans import (
     features,
     ingest,
     labelling,
+    polled_cycles,
     quality,
     reports,
     scoring,
@@ -32,6 +34,8 @@ from presswatch.streaming import jobs as streams
 
 _MODULES = (
     cycles,
+    polled_cycles,
+    backfill,
     ingest,
     reports,
     quality,

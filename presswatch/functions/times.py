@@ -26,6 +26,11 @@ def run_date(as_of: datetime) -> date:
     return utc(as_of).date()
 
 
+def next_run_day(column: str) -> Column:
+    """The date of the first midnight at or after a time."""
+    return F.date_add(F.to_date(F.expr(f"{column} - INTERVAL 1 MICROSECOND")), 1)
+
+
 def days_before(as_of: datetime, days: int) -> Column:
     """The instant a number of days before `as_of`."""
     return F.lit(utc(as_of) - timedelta(days=days))

@@ -10,12 +10,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch.functions.times import DEFAULT_AS_OF, days_before, inside_last_days, run_date
+from presswatch.functions.times import DEFAULT_AS_OF, days_before, inside_last_days, next_run_day, run_date
 from presswatch.operators.cleaning import blank_missing, drop_sentinels, first_per_key
 from presswatch.operators.joins import as_of_join
 from presswatch.operators.profiles import null_profile
 from presswatch.operators.reshaping import pivot_fields, stack
 from presswatch.plans.inputs import IDLE_POLL, POLL_LOOKBACK_DAYS, cycle_points, first_polls, logged_shots, typed_polls
+from presswatch.plans.progress import FinishedDays
 from presswatch.schemas import (
     CHILLER_FIELDS,
     FENCE_SENSORS,
@@ -27,7 +28,6 @@ from presswatch.schemas import (
     SHOT_SUMMARY,
     UNWIRED_READINGS,
 )
-from presswatch.sources.parquet import read_stored
 from presswatch.sources.scratch import stage
 from presswatch.sources.tables import Source, SourceLike, read_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
@@ -63,11 +63,15 @@ def land_raw_shots(
 
 
 def land_press_polls(
-    spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse: WarehouseLike = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    days: int = POLL_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Turn the last 50 days of polled points into one text row per poll in the raw zone, and return the zone."""
+    """Turn the last days of polled points into one text row per poll in the raw zone, and return the zone."""
     points = cycle_points(read_table(spark, source, "press_points"))
-    recent = points.where(inside_last_days("point_time", as_of, POLL_LOOKBACK_DAYS, include_start=True))
+    recent = points.where(inside_last_days("point_time", as_of, days, include_start=True))
     polls = drop_sentinels(pivot_fields(recent, POLL_KEY, POLL_FIELDS), IDLE_POLL)
     return Warehouse.of(spark, warehouse).zone("raw/polls").append(polls).read()
 
@@ -97,6 +101,13 @@ def clean_shots(
     return zone.append(recent.withColumn("cleaned_on", F.lit(run_date(as_of))), first_by="row_id").read().select(copied)
 
 
+def store_measurements(polls: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
+    """Add the complete ones of the shots' typed first polls to the clean zone, report on the others, and return it."""
+    polls = stage(polls)
+    warehouse.report(day, poll_nulls=null_profile(polls, ["factory"], ["shot_time", *POLL_FEATURES]))
+    return warehouse.zone("clean/measurements").append(polls.dropna()).read()
+
+
 def clean_measurements(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -104,10 +115,7 @@ def clean_measurements(
 
     The report `poll_nulls` shows which fields cost shots their place.
     """
-    warehouse = Warehouse.of(spark, warehouse)
-    polls = stage(first_polls(spark, source, as_of))
-    warehouse.report(run_date(as_of), poll_nulls=null_profile(polls, ["factory"], ["shot_time", *POLL_FEATURES]))
-    return warehouse.zone("clean/measurements").append(polls.dropna()).read()
+    return store_measurements(first_polls(spark, source, as_of), Warehouse.of(spark, warehouse), run_date(as_of))
 
 
 def daily_ingest_catch_up(
@@ -127,11 +135,8 @@ def daily_ingest_catch_up(
     warehouse = Warehouse.of(spark, warehouse)
     raw, clean = warehouse.zone("raw/shots"), warehouse.zone("clean/shots")
     shots = logged_shots(spark, source)
-    next_midnight = F.date_add(F.to_date(F.expr("arrived_at - INTERVAL 1 MICROSECOND")), 1)
-
-    finished_days = warehouse.path("progress/ingest_days")
-    resume_day = read_stored(spark, finished_days, "run_day date").agg(F.date_add(F.max("run_day"), 1)).first()[0]
-    start = max(filter(None, [first_day, resume_day]), default=None) or shots.agg(F.min(next_midnight)).first()[0]
+    next_midnight, finished = next_run_day("arrived_at"), FinishedDays(warehouse, "ingest_days")
+    start = finished.next_day(first_day) or shots.agg(F.min(next_midnight)).first()[0]
 
     if start is not None and start <= last_day:
         oldest = F.lit(start - timedelta(days=LANDING_DAYS))
@@ -143,10 +148,7 @@ def daily_ingest_catch_up(
         due = F.greatest("landed_on", F.date_add(F.to_date("shot_time"), 1), F.lit(start))
         waiting = raw.read(since=oldest).withColumn("cleaned_on", due)
         clean.append(waiting.where((due <= last_day) & (F.col("shot_time") > F.date_sub(due, CLEANING_DAYS))))
-
-        days = spark.range((last_day - start).days + 1, numPartitions=1)
-        run_day = F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_day")
-        days.select(run_day).write.mode("append").parquet(finished_days)
+        finished.record(start, last_day)
 
     landed = raw.read().select("row_id", *MACHINE, "shot_time", "landed_on")
     return landed.join(clean.read().select("row_id", "cleaned_on"), "row_id", "left")

@@ -56,12 +56,17 @@ def typed_polls(polls: DataFrame) -> DataFrame:
     return coerce_numeric(polls, POLL_FEATURES).withColumn("shot_time", parse_time("idx")).drop("idx")
 
 
+def first_of_each_shot(polls: DataFrame) -> DataFrame:
+    """The earliest poll of each shot, typed. A standing press repeats its last shot in every poll."""
+    texts = polls.select(*POLL_KEY, "idx", *POLL_FEATURES)
+    return typed_polls(first_per_key(texts, ["idx", "factory"], ["point_time"]))
+
+
 def first_polls(spark: SparkSession, source: SourceLike, as_of: datetime) -> DataFrame:
-    """The earliest recent poll of each shot, typed. A standing press repeats its last shot in every poll."""
+    """The earliest recent poll of each shot in the source, typed."""
     points = cycle_points(read_table(spark, source, "press_points"))
     recent = points.where(inside_last_days("point_time", as_of, POLL_LOOKBACK_DAYS))
-    polls = drop_sentinels(pivot_fields(recent, POLL_KEY, ("idx", *POLL_FEATURES)), IDLE_POLL)
-    return typed_polls(first_per_key(polls, ["idx", "factory"], ["point_time"]))
+    return first_of_each_shot(drop_sentinels(pivot_fields(recent, POLL_KEY, ("idx", *POLL_FEATURES)), IDLE_POLL))
 
 
 def recent_measurements(spark: SparkSession, source: SourceLike, as_of: datetime, days: int) -> DataFrame:

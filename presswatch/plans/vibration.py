@@ -12,8 +12,10 @@ from presswatch.operators.series import align, idle_spells, intervals_between, r
 from presswatch.operators.windows import WINDOW_SIZE, rolling_windows
 from presswatch.plans.inputs import in_series_order, vibration_readings
 from presswatch.schemas import AXES, SERIES
+from presswatch.session import prepare
+from presswatch.sources.sensor_csv import read_sensor_csv
 from presswatch.sources.series_csv import folder_lines, parse_level_lines, upload_lines
-from presswatch.sources.tables import SourceLike, read_table
+from presswatch.sources.tables import Source, SourceLike, read_table
 from presswatch.sources.warehouse import Warehouse, WarehouseLike
 
 
@@ -35,6 +37,17 @@ def read_series_files(
     return levels
 
 
+def import_sensor_csv(
+    spark: SparkSession, source: SourceLike, time_column: str | None = None, value_columns: str | None = None
+) -> DataFrame:
+    """Read all CSV files below the source folder, whatever their columns, as long numeric series.
+
+    Each file's time column is found unless it is named. `value_columns` is a comma-separated choice of the others.
+    """
+    chosen = value_columns.split(",") if value_columns else None
+    return read_sensor_csv(prepare(spark), Source.of(source).location, time_column, chosen)
+
+
 def regularize_series_index(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Drop the series that are too short for a training window, and give the others an evenly spaced index."""
     numbered = in_series_order(vibration_readings(spark, source)).where(F.col("group_size") > WINDOW_SIZE)
