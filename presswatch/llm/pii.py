@@ -114,8 +114,11 @@ def fit_tagger(labelled: DataFrame, max_training_rows: int = 5000) -> PiiTagger:
 def _all_spans(texts: pa.Array, tagger: PiiTagger) -> list[list[Span]]:
     def combined(text: str, may_match: bool, tagged: list[Span]) -> list[Span]:
         base = pattern_spans(text) if may_match else []
-        known = {span[1:] for span in base}
-        return base + sorted(span._replace(kind=f"likely_{span.kind}") for span in tagged if span[1:] not in known)
+        is_known = np.zeros(len(text), bool)
+        for span in base:
+            is_known[span.start : span.end] = True
+        new = (span for span in tagged if not is_known[span.start : span.end].all())
+        return base + sorted(span._replace(kind=f"likely_{span.kind}") for span in new)
 
     listed = texts.to_pylist()
     return list(map(combined, listed, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), tagger.tag(listed)))
@@ -125,7 +128,7 @@ def find_pii(documents: DataFrame, tagger: PiiTagger, keep: Sequence[str] = ("do
     """The `keep` columns of every row, with `pii`: an array of `kind`, `start` and `end`, in code points.
 
     Matches of `BASE_RULES` come first and always stay. The tagger's spans follow as `likely_<kind>`, by kind and
-    start, unless a rule found exactly the same characters. Spans may overlap. A null or empty text has none.
+    start, unless the rules found all of their characters. Spans may overlap. A null or empty text has none.
     """
     return map_texts(documents, lambda texts: [_all_spans(texts, tagger)], _SPANS, keep)
 

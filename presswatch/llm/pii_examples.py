@@ -13,8 +13,8 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# In a template, # is a digit, <a|b> a choice, and {w}, {W}, {U}, {n}, {x} are a lower-case, capitalised or upper-case
-# word, a number up to 255 and a hexadecimal string. Square brackets enclose the personal data.
+# In a template, # is a digit and <a|b> a choice. {w}, {W} and {U} are a lower-case, capitalised and upper-case word,
+# {n} is a number up to 255, and {x} and {X} are random keys. Square brackets enclose the personal data.
 PERSONAL_TEMPLATES = {
     "email": (
         "[<{w}|{W}|{w}.{w}|{w}_{w}|{w}{n}|{w}.{n}|{w}-{w}>@<{w}|{w}{n}.{w}|{w}.{w}>.{w}]",
@@ -41,7 +41,9 @@ HARMLESS_TEMPLATES = (
     "<version |Version |v|release |{U} |{U}-{U} |{W} |><#|#.#|#.#.#|#.##.#>",
     "<version|Version|build> #.#.#.<#|####>",
     "<order|Invoice|ISBN> <#########|##########|#############|###-#-##-######-#>",
-    '<{w}={x}|{w} = "{x}"|{x}|{U}#{U}##{U}|{w}{n}|{w}_{w}|{w}.{w}|@{w}|{w}-{w}|{w}://{w}.{w}.{w}/{w}>',
+    '<{w}={x}|{w} = "{x}"|{x}|{X}|{X}|{U}{X}|{U} = "{X}">',
+    "<{w}{n}|{w}_{w}|{w}.{w}|@{w}|{w}-{w}|{w}://{w}.{w}.{w}/{w}|{W}.{w}|{w},{w}>",
+    "<A B C D E F G H I J K L|{W} {W} {W} {W} {W} {W} {W} {W} {W} {W}|{w}.{w} {w}.{w} {w}.{w} {w}.{w} {w}.{w}>",
     "<{W} {W}|{W} {W} {W}|{U} {W} {W}|{W}, {W}|{W}: {W} {W}|({w} {w})>",
     "<name|contact|customer|call|phone|street|road|drive|miss|signed|order|Name|Contact|Street><|,|. {W}> {w}",
 )
@@ -64,6 +66,7 @@ def _fill(template: str, draw: random.Random) -> str:
         "{U}": lambda: word().upper(),
         "{n}": lambda: str(draw.randrange(draw.choice((10, 256, 256)))),
         "{x}": lambda: draw.randbytes(draw.randint(4, 20)).hex(),
+        "{X}": lambda: "".join(draw.choices(string.digits + string.ascii_uppercase[: draw.choice((6, 26))], k=24)),
     }
     chosen = re.sub("<(.*?)>", lambda choice: draw.choice(choice[1].split("|")), template)
     return re.sub(r"#|\{\w\}", lambda slot: makers[slot[0]](), chosen)
@@ -84,7 +87,7 @@ def _annotated_line(draw: random.Random) -> dict:
     return {"text": (text + " ".join(_fill(style, draw) for _ in range(draw.randint(0, 2)))).rstrip(), "spans": spans}
 
 
-def annotated_examples(spark: SparkSession, lines: int = 1500, seed: int = 0) -> DataFrame:
+def annotated_examples(spark: SparkSession, lines: int = 2500, seed: int = 0) -> DataFrame:
     """Lines of `text` with their `spans` of personal data, among look-alikes such as dates, prices and versions."""
     draw = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_annotated_line(draw) for _ in range(lines)]))

@@ -36,7 +36,8 @@ def reshared_targets(sizes):
     weights, targets = np.resize([3.0, 1.0, 2.0], len(sizes)), np.zeros(len(sizes))
     for _ in sizes:
         open_weights = weights * (targets < 2 * sizes)
-        targets = np.minimum(targets + (1.5 * sizes.sum() - targets.sum()) * open_weights / open_weights.sum(), 2 * sizes)
+        left = 1.5 * sizes.sum() - targets.sum()
+        targets = np.minimum(targets + left * open_weights / open_weights.sum(), 2 * sizes)
     return targets
 
 

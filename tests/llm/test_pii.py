@@ -90,6 +90,7 @@ def test_redaction_masks_personal_data_and_nothing_else(spark, tagger):
         prose(0, 20_000).replace("\n", " ") + " +1 555 555 0100": prose(0, 20_000).replace("\n", " ") + " [PHONE]",
     }
     clean = [*ODD_TEXTS, "Apache License, Version 2.0.", "on 2024-07-15 it cost $12.50, up 30% since 1999."]
+    clean += ["A " * 40, "part QX447BD7EW7YT2LM9Z and 9233A8ECF7C5B09FE59497 arrived"]
     table = documents(spark, [*changes, *clean], doc_id=[*range(len(changes) + len(clean) - 1), None])
     redacted = redact_pii(table, tagger)
     assert [row["text"] for row in by_id(redacted)] == [*changes.values(), *clean]

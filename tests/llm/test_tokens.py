@@ -110,7 +110,8 @@ def test_the_word_table_encodes_and_decodes_like_the_tokenizer(tight, by_words,
 
 
 def test_decoding_keeps_repeated_rows_and_skips_unknown_ids(spark):
-    rows = spark.createDataFrame([(1, [0, 999_999, None, 1])] * 2 + [(2, None), (None, [])], "doc_id int, ids array<int>")
+    encoded = [(1, [0, 999_999, None, 1])] * 2 + [(2, None), (None, [])]
+    rows = spark.createDataFrame(encoded, "doc_id int, ids array<int>")
     decoded = by_id(decode_documents(rows.coalesce(1), tokenizer_file(queries.WORD_TOKENIZER)))
     assert [row["decoded"] for row in decoded] == ['! "', '! "', "", ""]
 
