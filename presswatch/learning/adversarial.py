@@ -43,7 +43,7 @@ LEARNING_RATE = 0.002
 PENALTY_WEIGHT = 10.0
 RECONSTRUCTION_WEIGHT = 10.0
 
-# Training has settled when this many epochs have lowered the reconstruction error by less than this share of its start.
+# Training has settled when this many epochs lower the reconstruction error by less than this share of the first one.
 PATIENCE, MIN_GAIN = 5, 0.02
 
 PARTS = ("encoder", "generator", "window_critic", "code_critic")
@@ -52,6 +52,7 @@ LOSSES = ("window_critic_loss", "code_critic_loss", "generator_loss", "reconstru
 _KEYS = ["factory"]
 _HIDDEN = (100, 100)
 _DEPTH = len(_HIDDEN) + 1
+_ROUNDING = 1e-6
 
 
 def fresh_networks(window_size: int, rng: np.random.Generator) -> Network:
@@ -158,6 +159,8 @@ class _Learner(Learner):
         if n_windows:
             state["updates"][side] += 1
             gradient, number = sums[len(LOSSES) + 1 :] / n_windows, int(state["updates"][side])
+            # Real and invented windows cancel in some of a critic's biases. Adam would blow the residue up to a step.
+            gradient[np.abs(gradient) < _ROUNDING] = 0
             adam_step(state["vector"][part], state["moments"][:, part], gradient, number, LEARNING_RATE)
         if state["taken"] % self.steps_per_epoch:
             return False

@@ -11,7 +11,6 @@ A model is a list of layers, each with a `kind`, `weights` and `bias`:
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np

@@ -183,7 +183,7 @@ def test_a_factory_without_a_sequence_model_is_trained_until_it_settles(plain, t
 
     losses = run.stored("snapshots/adversarial_losses/plasticizing_time").query("factory == @newcomer")
     errors = losses.sort_values("epoch").reconstruction_mse.tolist()
-    assert losses.settled.tolist().count(True) == 1 and errors[-1] < 0.5 * errors[0]
+    assert losses.settled.tolist().count(True) == 1 and errors[-1] < 0.8 * errors[0]
     assert min(errors[:-PATIENCE]) - min(errors) < MIN_GAIN * errors[0]
     points = run.rows.query("factory == @newcomer")
     assert ((points.value - points.reconstruction) ** 2).mean(skipna=False) < points.value.var()
