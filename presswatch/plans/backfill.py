@@ -109,10 +109,10 @@ def backfill_scores(
     start = finished.next_day(first_day) or clean.read().agg(F.min("cleaned_on")).first()[0]
 
     if start is not None and start <= last_day:
-        last_sight = F.date_add(next_run_day("shot_time"), SCORING_DAYS - 1)
-        runs = {"first_run": F.greatest("cleaned_on", F.lit(start)), "last_run": F.least(last_sight, F.lit(last_day))}
+        first_run = F.greatest("cleaned_on", F.date_add(F.to_date("shot_time"), 1), F.lit(start))
+        last_run = F.least(F.date_add(next_run_day("shot_time"), SCORING_DAYS - 1), F.lit(last_day))
         recent = clean.read(since=F.lit(start - timedelta(days=SCORING_DAYS)))
-        cleaned = recent.withColumns(runs).where("first_run <= last_run")
+        cleaned = recent.withColumns({"first_run": first_run, "last_run": last_run}).where("first_run <= last_run")
         store = warehouse.models(source)
         side_by_side(spark, (partial(_backfill, detector, cleaned, store, warehouse) for detector in _DETECTORS))
         finished.record(start, last_day)

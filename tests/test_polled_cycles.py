@@ -50,7 +50,7 @@ def test_weekly_job_stores_models_that_the_daily_job_loads(spark, data_root, mon
         "snapshot_rows": labelling_sql.FENCED_MEASUREMENTS_IN_RUNS,
         "earlier_versions": "FROM model_versions",
     }.items():
-        assert (summary[column] == small.sql(statement).factory.value_counts().reindex(summary.index, fill_value=0)).all()
+        assert summary[column].equals(small.sql(statement).factory.value_counts().reindex(summary.index, fill_value=0))
     assert (summary.versions_added == 3).all() and (summary.families_rated == 8 * (summary.anomalies > 0)).all()
     assert_same_rows(small.run(polled_cycles.weekly_polled_retraining, run.warehouse).table, run.table)
 
