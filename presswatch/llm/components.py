@@ -13,7 +13,7 @@ from presswatch.llm.staging import settle
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return settle(links.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _form_stars(links: DataFrame) -> bool:

@@ -28,6 +28,7 @@ from presswatch.llm.components import connected_components
 from presswatch.llm.corpus import map_texts, texts_by_id
 from presswatch.llm.staging import settle
 from presswatch.llm.token_sets import in_global_order, shingle_set, spanning_links, verified_pairs
+from presswatch.operators.joins import attach
 from presswatch.operators.ordering import spread
 from presswatch.sources.scratch import scratch_path, scratch_scope
 
@@ -98,29 +99,30 @@ class JaccardJoin:
 
         with scratch_scope(spark):
             probed = settle(map_texts(texts, describe, "n_shingles long, digest binary, probe array<long>"))
-            firsts = probed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-            stands_for = "if(n_shingles > 0, first, doc_id) AS representative"
-            members = settle(probed.join(firsts, "digest").selectExpr("doc_id", "n_shingles", stands_for), member_path)
-            distinct = members.where("doc_id = representative AND n_shingles > 0")
-            hopeful = settle(self._hopeful(distinct, probed.select("doc_id", "probe")), hopeful_path)
+            equal = probed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id"), F.count("*"))
+            marked = attach(probed, equal.toDF("digest", "first", "copies").where("copies > 1"), ["digest"], "left")
+            stands_for = F.coalesce("first", "doc_id").alias("representative")
+            members = settle(marked.select("doc_id", "n_shingles", stands_for), member_path)
+            copies = members.where("doc_id != representative").select("doc_id")
+            hopeful = settle(self._hopeful(attach(probed, copies, ["doc_id"], "anti")), hopeful_path)
         with scratch_scope(spark):
-            chosen = texts.join(hopeful, "doc_id", "semi")
+            chosen = attach(texts, hopeful, ["doc_id"], "semi")
             tokens = settle(map_texts(chosen, lambda batch: [_sets_of(batch, width)], "tokens array<long>"))
             return members, settle(self._ordered_sets(tokens), set_path)
 
-    def _hopeful(self, distinct: DataFrame, probes: DataFrame) -> DataFrame:
+    def _hopeful(self, distinct: DataFrame) -> DataFrame:
         """The ids of the sets that could still reach the threshold without the probe tokens that no other has."""
-        holders = probes.join(distinct, "doc_id", "semi").select("doc_id", F.explode("probe").alias("token"))
+        holders = distinct.select("doc_id", F.explode("probe").alias("token"))
         counted = holders.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         unshared = counted.where("holders = 1").groupBy("doc_id").count()
         best_case = F.col("n_shingles") - F.coalesce("count", F.lit(0))
         may_link = self._reaches_threshold(best_case, F.col("n_shingles"), best_case)
-        return distinct.join(unshared, "doc_id", "left").where(may_link).select("doc_id")
+        return distinct.join(unshared, "doc_id", "left").where(may_link & (best_case > 0)).select("doc_id")
 
     def _ordered_sets(self, sets: DataFrame) -> DataFrame:
         """Per set: its `size`, the `tokens` that another set has too, and their `prefixes` under each order."""
         held = sets.select("doc_id", F.explode("tokens").alias("token"))
-        frequencies = held.groupBy("token").count().where("count > 1")
+        frequencies = settle(held.groupBy("token").count().where("count > 1"))
         shared = held.join(frequencies, "token").groupBy("doc_id").agg(F.collect_list(F.struct("token", "count")))
         sizes = sets.select("doc_id", F.size("tokens").cast("long").alias("size"))
         counted = sizes.join(shared.toDF("doc_id", "shared"), "doc_id")
@@ -158,7 +160,7 @@ class JaccardJoin:
         )
         # If this is the first token that two sets share, only it and those behind it can be in their intersection.
         suffices = self._reaches_threshold(F.col("n_shared") - F.col("position"), F.col("size"), F.col("smallest"))
-        kept = entries.join(buckets.where("holders > 1"), "token").where(suffices)
+        kept = entries.join(settle(buckets.where("holders > 1")), "token").where(suffices)
         return settle(kept.select("token", "doc_id", "best"))
 
     def _is_linked_to_leader(self) -> Column:
@@ -183,7 +185,8 @@ class JaccardJoin:
         present = grouped.select("token", F.col("group").alias("other")).distinct()
         unsettled = grouped.join(present, "token").where("group != other OR NOT group.connected")
         encounters = settle(unsettled.select("doc_id", "weight", "group", "other").distinct())
-        sides = encounters.groupBy("group", "other").agg(F.ceil(F.sum("weight") / self.block_tokens).alias("blocks"))
+        blocks = F.ceil(F.sum("weight") / self.block_tokens).alias("blocks")
+        sides = settle(encounters.groupBy("group", "other").agg(blocks))
         own = F.struct(F.col("group"), F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("number"))
         facing = F.struct(F.col("other").alias("group"), F.col("number"))
         seats = (

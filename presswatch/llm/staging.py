@@ -12,7 +12,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to a compressed table in the shared folder, and let Spark release the shuffles behind it.
 
-    Executors thus hold one step's shuffle at a time, and losing one of them never repeats an earlier step.
+    Executors thus hold one step's shuffle at a time, and losing one of them never repeats an earlier step. An
+    aggregate is also settled before it is joined back, since Spark splits a hot key only between two plain shuffles.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
