@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from presswatch.llm.staging import settle
 from presswatch.session import prepare
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,13 +45,13 @@ def words_of(text: Column) -> Column:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out rows without an id, and let the greatest of the rows that share an id stand for it.
 
-    Only the ids are shuffled unless one of them does repeat.
+    Only the ids are shuffled unless one of them does repeat. The rows are then shuffled once, and stored.
     """
     rows = rows.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("long"))
     if rows.groupBy(key).count().where("count > 1").count() == 0:
         return rows
     others = [column for column in rows.columns if column != key]
-    return rows.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, "row.*")
+    return settle(rows.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, "row.*"))
 
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
