@@ -6,6 +6,8 @@ the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from presswatch.llm.pii import fit_tagger, redact_pii
 from presswatch.llm.pii_examples import annotated_examples
 from presswatch.llm.staging import settle
 from presswatch.operators.joins import Lookup
-from presswatch.session import prepare
+from presswatch.session import build_session, prepare
 from presswatch.sources.scratch import scratch_path, scratch_scope
 
 
@@ -87,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = settle(apply_stage(spark, docs, sf_dir), result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the tables documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded mix as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("presswatch corpus pipeline"), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
