@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -17,6 +17,8 @@ from presswatch.sources.changes import from_kafka
 # Default sizes of a stream's batches, so that a stop in a long backlog repeats only a part of it.
 _FILE_BATCH = {"maxBytesPerTrigger": str(64 << 30)}
 _TOPIC_BATCH = {"maxOffsetsPerTrigger": "50000000"}
+# Connections that read one database table side by side.
+_DATABASE_READERS = 16
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class Source:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The whole table. Filters and projections applied to the result reach the files or the database."""
         if self.format == "jdbc" or self.renames:
-            return conform(self._load(spark.read, table), TABLES[table], self.renames)
+            reader = spark.read.options(**self._id_ranges(spark, table))
+            return conform(self._load(reader, table), TABLES[table], self.renames)
         return self._load(spark.read.schema(TABLES[table]), table)
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
@@ -68,6 +71,19 @@ class Source:
         if absent := [column for column in columns if column not in present]:
             raise ValueError(f"Table {table} lacks the columns {', '.join(absent)}.")
 
+    def _id_ranges(self, spark: SparkSession, table: str) -> dict[str, object]:
+        """Options that spread a database read over ranges of the table's id, unless the caller has chosen others."""
+        if self.format != "jdbc" or "partitioncolumn" in map(str.lower, self.options):
+            return {}
+        declared, stored = TABLES[table].split()[0], self._load(spark.read, table).columns
+        column = next((name for name in stored if self.renames.get(name, name).lower() == declared), None)
+        if column is None:
+            return {}
+        extremes = f"(SELECT min({column}) lowest, max({column}) highest FROM {self.paths.get(table, table)}) ids"
+        low, high = replace(self, paths={table: extremes})._load(spark.read, table).first()
+        bounds = {"lowerBound": int(low or 0), "upperBound": int(high or 0)}
+        return {"partitionColumn": column, "numPartitions": _DATABASE_READERS, **bounds}
+
     def _path(self, table: str) -> str:
         return self.paths.get(table, f"{self.location.rstrip('/')}/{table}.{self.format}").rstrip("/")
 

@@ -1,12 +1,14 @@
-"""Snapshots, the pruning of zones, and CSV files with unknown columns."""
+"""Snapshots, the pruning of zones, database reads, and CSV files with unknown columns."""
 
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from presswatch.plans.vibration import import_sensor_csv
 from presswatch.session import prepare
 from presswatch.sources.snapshots import Snapshots
+from presswatch.sources.tables import Source
 from presswatch.sources.zones import Zone
 
 
@@ -29,6 +31,17 @@ def test_one_old_row_does_not_open_the_history_in_between(spark, tmp_path, monke
     assert zone.append(load).read().count() == 18
 
 
+def test_a_database_table_is_read_in_ranges_of_its_id(spark, monkeypatch):
+    # Spark's own SQL stands in for the database.
+    spark.range(5, 90).toDF("Serial").createOrReplaceTempView("score_log")
+    options = {}
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **given: options.update(given) or reader)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, url, dbtable: spark.sql(f"SELECT * FROM {dbtable}"))
+    source = Source("jdbc:made-up", "jdbc", {"numPartitions": "4"}, renames={"Serial": "log_id"})
+    assert source.read(spark, "score_log").dropna(subset="log_id").count() == 85
+    assert options == {"partitionColumn": "Serial", "lowerBound": 5, "upperBound": 89, "numPartitions": "4"}
+
+
 @pytest.fixture
 def sensor_folder(tmp_path):
     (tmp_path / "deeper").mkdir()
