@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ _WORDS_PER_CALL = 2048
 _DOCUMENTS_PER_BATCH = 256
 
 
+def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def _word_level_definition(tokenizer_path: str | os.PathLike) -> str:
     definition = Path(tokenizer_path).read_text("utf-8")
     tokenizer = load_tokenizer(definition)
@@ -46,11 +51,9 @@ def _encode_words(counted: DataFrame, definition: str, dtype: np.dtype) -> DataF
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shipped.value)
-        for batch in batches:
-            for first in range(0, len(batch), _WORDS_PER_CALL):
-                some = batch.slice(first, _WORDS_PER_CALL)
-                encoded = tokenizer.encode_batch_fast(some["word"].to_pylist(), add_special_tokens=False)
-                yield some.append_column("ids", pa.array([np.array(each.ids, dtype).tobytes() for each in encoded]))
+        for some in _slices(batches, _WORDS_PER_CALL):
+            encoded = tokenizer.encode_batch_fast(some["word"].to_pylist(), add_special_tokens=False)
+            yield some.append_column("ids", pa.array([np.array(each.ids, dtype).tobytes() for each in encoded]))
 
     return counted.mapInArrow(encode, extended(counted, "ids binary"))
 
@@ -105,11 +108,9 @@ def _assemble(fragments: DataFrame, dtype: np.dtype) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for first in range(0, len(batch), _DOCUMENTS_PER_BATCH):
-                some = batch.slice(first, _DOCUMENTS_PER_BATCH)
-                merged = [merge(parts, decompressor) for parts in some["parts"].to_pylist()]
-                yield pa.record_batch({"doc_id": some["doc_id"], **id_columns(merged)})
+        for some in _slices(batches, _DOCUMENTS_PER_BATCH):
+            merged = [merge(parts, decompressor) for parts in some["parts"].to_pylist()]
+            yield pa.record_batch({"doc_id": some["doc_id"], **id_columns(merged)})
 
     gathered = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("runs", "planes")).alias("parts"))
     return gathered.mapInArrow(run, f"doc_id long, {ID_COLUMNS}")
@@ -144,35 +145,24 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
     """Replace the `ids` of every row by the text `decoded`: their pieces, special ones included, between spaces.
 
-    Unknown and null ids are skipped, and a null or empty array gives the empty text. The ids are joined with the
-    vocabulary by broadcast. That join keeps rows in place and in order, so no shuffle is needed to regroup them.
+    Unknown and null ids are skipped, and a null or empty array gives the empty text. The table of pieces is as small
+    as the vocabulary, so it is broadcast, and each task joins its ids to it without a row or a shuffle per token.
     """
     vocabulary = load_tokenizer(_word_level_definition(tokenizer_path)).get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": [f"{each} " for each in vocabulary]})
-    others = encoded.drop("ids", "decoded")
-    names = others.columns
-
-    def finished(heads: pa.StructArray, texts: list[list[bytes]]) -> pa.RecordBatch:
-        decoded = pa.array([b"".join(parts)[:-1] for parts in texts], pa.string())
-        return pa.record_batch([*heads.flatten()[1:], decoded], names=[*names, "decoded"])
-
-    def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_head, texts = [], []
-        for batch in batches:
-            data, offsets = flat_bytes(batch["piece"].fill_null(""))
-            firsts = np.flatnonzero(batch["head"].is_valid())
-            continued, *begun = (part.tobytes() for part in np.split(data, offsets[firsts]))
-            if texts:
-                texts[-1].append(continued)
-            heads = pa.concat_arrays([*open_head, batch["head"].take(firsts)])
-            texts = list(chain(texts, ([part] for part in begun)))
-            yield finished(heads[:-1], texts[:-1])
-            open_head, texts = [heads[-1:]], texts[-1:]
-        yield from (finished(head, texts) for head in open_head)
-
-    # A row's other columns travel once, in a head that goes before its ids and so marks their start.
-    head = F.struct(F.lit(True).alias("_starts"), *map(quoted, names))
-    parts = [F.struct(head.alias("head"), F.lit(None).alias("ids")), F.struct(F.lit(None).alias("head"), "ids")]
-    tokens = encoded.select(F.inline(F.array(*parts))).select("head", F.explode_outer("ids").alias("id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    return joined.select("head", "piece").mapInArrow(regroup, extended(others, "decoded string"))
+    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": [f"{each} " for each in vocabulary]})
+    pieces = encoded.sparkSession.sparkContext.broadcast(table.to_batches()[0])
+
+    def decode(ids: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), pieces.value["id"])
+        data, offsets = flat_bytes(pieces.value["piece"].take(matches).fill_null(""))
+        borders = offsets[offsets_of(ids.value_lengths().fill_null(0))]
+        return pa.array([data[low:high][:-1].tobytes() for low, high in pairwise(borders)], pa.string())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _slices(batches, _DOCUMENTS_PER_BATCH):
+            yield pa.record_batch({"others": some["others"], "decoded": decode(some["ids"])})
+
+    others = F.struct(F.lit(0).alias("ids"), *map(quoted, encoded.drop("ids", "decoded").columns))
+    wrapped = encoded.select(others.alias("others"), F.col("ids").cast("array<int>"))
+    decoded = wrapped.mapInArrow(run, extended(wrapped.drop("ids"), "decoded string"))
+    return decoded.select("others.*", "decoded").drop("ids")
