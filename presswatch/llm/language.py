@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.llm.corpus import map_texts, one_row_per_id
@@ -101,26 +101,28 @@ def _training_features(texts: pa.Array) -> Iterable:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_training_rows: int = 8000, max_rows_per_language: int = 1000, seed: int = 0
+    labelled: DataFrame, max_training_rows: int = 8000, rows_per_language: int = 1000, seed: int = 0
 ) -> LanguageModel:
     """Learn from `text` and `lang` of a seeded sample of the labelled rows, shared equally among the languages.
 
-    The two limits bound the sample; there may not be more languages than `max_training_rows`. Rows without an id, a
-    language or a letter teach nothing.
+    The sample has about `rows_per_language` of each, or all of a rarer one, and never more than `max_training_rows`
+    in total. Rows without an id, a language or a letter teach nothing.
     """
     usable = one_row_per_id(labelled.select("doc_id", "lang", "text")).dropna().where(F.col("text").rlike(r"\p{L}"))
-    language_count = labelled.select("lang").dropna().distinct().count()
-    if language_count > max_training_rows:
-        raise ValueError(f"{language_count} languages cannot be learned from {max_training_rows} rows.")
-    # Spark applies the limit on this rank within every task first, so a dominant language is no hot key.
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
-    drawn = usable.select("doc_id", draw.alias("draw"))
-    chosen = drawn.where(F.col("draw") <= min(max_training_rows // max(language_count, 1), max_rows_per_language))
-    sample = usable.join(F.broadcast(chosen), "doc_id", "semi")
-    rows = sorted(map_texts(sample, _training_features, "features binary", keep=("doc_id", "lang")).collect())
-    if not rows:
+    sizes = dict(usable.groupBy("lang").count().orderBy("lang").limit(max_training_rows + 1).collect())
+    if len(sizes) > max_training_rows:
+        raise ValueError(f"There are more languages than the {max_training_rows} training rows.")
+    if not sizes:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros((_BUCKETS, 0)), np.zeros(0))
 
+    # Each language is sampled at a rate of its own within the scan, so a dominant one is no hot key.
+    quota = min(max_training_rows // len(sizes), rows_per_language)
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    sample = usable.where(F.pmod(draw, size) < quota)
+    described = map_texts(sample, _training_features, "features binary", keep=("doc_id", "lang"))
+    rows = described.orderBy(draw, "doc_id").limit(max_training_rows).collect()
+
     languages, classes = np.unique([row.lang for row in rows], return_inverse=True)
     features = np.array([np.frombuffer(row.features, np.float16) for row in rows], np.float32)
     codewords = design_codewords(len(languages), seed)
