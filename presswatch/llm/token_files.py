@@ -70,16 +70,19 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str |
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token shards.")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words that its encoder has learnt.
+    shipped = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     shard_folder = _shard_folder_uri(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = small_batches(batches, "text")
         if (first := next(pending, None)) is None:
             return
-        tokenizer = load_tokenizer(definition.value)
-        dtype = narrowest_id_type(tokenizer, end_id)
-        encoder, ending = TextEncoder(tokenizer, dtype), np.array(end_id, dtype).tobytes()
+        if "encoder" not in shipped.value:
+            tokenizer = load_tokenizer(shipped.value["definition"])
+            shipped.value["encoder"] = TextEncoder(tokenizer, narrowest_id_type(tokenizer, end_id))
+        encoder = shipped.value["encoder"]
+        dtype, ending = encoder.dtype, np.array(end_id, encoder.dtype).tobytes()
         name = f"{first['doc_id'][0].as_py():020d}-{uuid.uuid4().hex}.zst"
         file_system, location = pyarrow.fs.FileSystem.from_uri(shard_folder)
         file_system.create_dir(location)
@@ -104,9 +107,9 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str |
 def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """The requested documents, or all, as `doc_id`, `start` (the tokens of all earlier documents) and `ids`.
 
-    `packed` holds the same ids as little-endian 32-bit integers.
-    Only shards whose range holds a requested id are opened, and only the requested frames are read. Unknown ids give
-    no row. A frame that fails its checksum raises `CorruptFileError` in its task.
+    `packed` holds the same ids as little-endian 32-bit integers. Only shards whose range holds a requested id are
+    opened, and only the requested frames are read. Unknown ids give no row. A frame that fails its checksum raises
+    `CorruptFileError` in its task.
     """
     shard_folder = _shard_folder_uri(spark, folder)
     wanted = None if doc_ids is None else np.array(doc_ids, np.int64)

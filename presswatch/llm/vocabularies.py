@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
+import struct
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +19,13 @@ from presswatch.llm.ragged import flat_bytes, offsets_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_COLUMNS = "ids array<int>, packed binary"
 
-_MAX_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_MAX_CACHED_WORDS = 1_300_000
+_MAX_CACHED_BYTES = 24 << 20
+# A Latin, Greek or Cyrillic word, which the tokenizer's splitter would leave whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -52,33 +60,36 @@ def id_columns(documents: Sequence[np.ndarray]) -> dict[str, pa.Array]:
 class TextEncoder:
     """Encodes texts into packed ids exactly as the tokenizer does without added special tokens.
 
-    A plain byte-level tokenizer never merges across the space before a word. For such a one, texts are cut there,
-    and the library encodes each distinct piece once. Any other tokenizer gets the texts whole.
+    A plain byte-level tokenizer never merges across the space before a word, nor a word with the full stop or comma
+    after it. For such a one, texts are cut there, and the library encodes each distinct piece once. Any other
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self._tokenizer, self._dtype = tokenizer, dtype
+        self._tokenizer, self._model, self.dtype = tokenizer, tokenizer.model, dtype
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self._cuts_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not (splitter.add_prefix_space or tokenizer.normalizer)
-            and all(each.content.isascii() and each.content[0] == "<" and " " not in each.content for each in added)
+            and all(re.fullmatch(r"<[\w|/>]+", each.content) for each in added)
             and not any(each.lstrip or each.rstrip or each.single_word for each in added)
         )
-        self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-        # First bytes of characters that are certain to be neither white space nor the start of an added token.
-        self._opens_word = np.array([bytes([b]).isalnum() or (b > 0xC2 and not 0xE1 <= b <= 0xE3) for b in range(256)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         if not self._cuts_words:
-            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
+            return [self._pack(self._full_ids(text)) for text in texts.to_pylist()]
         data, offsets = flat_bytes(texts)
+        is_letter = (data | 32) - ord("a") < 26
+        # No white space starts with one of these bytes, which open the characters from U+00C0 to U+0FFF.
+        opens_word = is_letter | (data - 0xC3 <= 0xE0 - 0xC3)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 32)
-        is_cut[spaces[self._opens_word[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut[:-2] = (data[:-1] == ord(" ")) & opens_word[1:]
+        is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
@@ -86,18 +97,24 @@ class TextEncoder:
         return [packed[low:high].tobytes() for low, high in pairwise(borders[np.searchsorted(cuts, offsets)])]
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        joinable = [word for word in new if len(word) > 1 and word[0] == 32 and self._opens_word[word[1]]]
-        firsts = range(0, len(joinable), _WORDS_PER_CALL)
-        ids = self._ids([b"".join(joinable[first : first + _WORDS_PER_CALL]).decode() for first in firsts])
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, joinable))))
-        packed = ids.tobytes()
-        self._known.update(zip(joinable, (packed[a:b] for a, b in pairwise((borders * ids.itemsize).tolist()))))
-        self._known.update({word: self._ids([word.decode()]).tobytes() for word in new if word not in self._known})
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(each.ids for each in encoded), self._dtype)
+        if len(self._known) > _MAX_CACHED_WORDS or self._known_bytes > _MAX_CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        known = self._known.get
+        return pa.array([known(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        """Encode a new piece. A plain word goes straight to the library's BPE model, which halves its cost."""
+        if _PLAIN_WORD.fullmatch(text := word.decode()):
+            spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._full_ids(text)
+        self._known_bytes += len(word)
+        self._known[word] = packed = self._pack(ids)
+        return packed
+
+    def _full_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)

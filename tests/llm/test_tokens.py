@@ -20,6 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus_sql, documents, prose
 
 TEXTS = [*ODD_TEXTS, prose(0, 30_000), "x" * 3000, *(prose(seed, 40) for seed in range(20)), *ODD_TEXTS]
 PIECES = [" ", " ", "\n", "a", "The", "1", "'s", ".", "é", "\xa0", " ", "　", "\x1c", "漢", "<|endoftext|>"]
+PIECES += [",", "×", "í", "Ωд", "\u037e", "\u0482"]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,12 @@ def test_encoding_distinct_pieces_equals_encoding_whole_texts(encoders, texts):
         assert encoder.encode(pa.array(texts)) == [packed(ids_of(tokenizer, text)) for text in texts]
 
 
+def test_every_character_near_the_plain_letters_is_encoded_like_the_tokenizer(encoders):
+    tokenizer, encoder = encoders[0]
+    texts = [f"s{chr(point)}s  {chr(point)}." for point in range(0x1100)]
+    assert encoder.encode(pa.array(texts)) == [packed(ids_of(tokenizer, text)) for text in texts]
+
+
 @pytest.fixture
 def seekable():
     stream = io.BytesIO()
