@@ -53,7 +53,7 @@ def _shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
     result = scratch_path(texts.sparkSession)
     with scratch_scope(texts.sparkSession):
         segments = settle(texts.mapInArrow(cut, "doc_id long, start long, size long, anchor long"))
-        repeated = segments.groupBy("anchor").count().where("count > 1")
+        repeated = settle(segments.groupBy("anchor").count().where("count > 1"))
         shared = settle(segments.join(repeated, "anchor", "semi"))
         places = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "anchor"))))
         fetched = texts.join(places.toDF("doc_id", "places"), "doc_id")
