@@ -2,8 +2,9 @@
 
 This suits tokenizers that drop white space and mark word ends, where a word has the same ids wherever it stands.
 Spark splits the texts, the tokenizer sees each distinct word once, and the ids are joined back by position. The most
-frequent words, which would be the hot keys of that join, form a table of bounded size and are joined by broadcast;
-all others are joined by shuffle. Both kinds are packed into *fragments* of a document before they meet.
+frequent words, which would be the hot keys of that join, form a table of bounded size. It is broadcast, and tasks
+join whole arrays of words to it. Every other word leaves a *gap* among its document's ids, and is joined by shuffle.
+Both kinds are packed into *fragments* of a document before they meet; the rare words then fill the gaps in order.
 """
 
 from __future__ import annotations
@@ -17,19 +18,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from presswatch.functions.arrow import extended
 from presswatch.llm.corpus import quoted, texts_by_id
-from presswatch.llm.ragged import flat_bytes, offsets_of, unfold
+from presswatch.llm.ragged import flat_bytes, offsets_of
 from presswatch.llm.staging import settle
 from presswatch.llm.vocabularies import ID_COLUMNS, id_columns, load_tokenizer, narrowest_id_type
 from presswatch.sources.scratch import scratch_path, scratch_scope
 
 _MAX_BROADCAST_WORD_BYTES = 32
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+# A word that texts hardly ever hold. It stands between the words that the tokenizer gets in one call.
+_SEPARATOR = "\x01"
 _DOCUMENTS_PER_BATCH = 256
+_BYTES_PER_BATCH = 8 << 20
+_FRAGMENT = "doc_id long, position int, planes array<binary>"
 
 
 def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -45,15 +52,35 @@ def _word_level_definition(tokenizer_path: str | os.PathLike) -> str:
     return definition
 
 
+def pack_words(tokenizer: Tokenizer, words: list[str], dtype: np.dtype) -> list[bytes]:
+    """The packed ids of each word.
+
+    The words are encoded as one text with separators, which is much cheaper than a text each. If the separators
+    cannot be told from the words' own tokens, the words are encoded one by one.
+    """
+
+    def encode(*texts: str) -> list[np.ndarray]:
+        return [np.array(each.ids, dtype) for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    separator, ids = encode(_SEPARATOR, f" {_SEPARATOR} ".join(words))
+    if len(separator) != 1 or len(cuts := np.flatnonzero(ids == separator)) != len(words) - 1:
+        return [each.tobytes() for each in encode(*words)]
+    data, width = ids.tobytes(), dtype.itemsize
+    return [data[low + width : high] for low, high in pairwise([-width, *(cuts * width).tolist(), len(data)])]
+
+
 def _encode_words(counted: DataFrame, definition: str, dtype: np.dtype) -> DataFrame:
     """Add each word's packed `ids`."""
-    shipped = counted.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the loaded tokenizer.
+    shipped = counted.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(shipped.value)
-        for some in _slices(batches, _WORDS_PER_CALL):
-            encoded = tokenizer.encode_batch_fast(some["word"].to_pylist(), add_special_tokens=False)
-            yield some.append_column("ids", pa.array([np.array(each.ids, dtype).tobytes() for each in encoded]))
+        if "tokenizer" not in shipped.value:
+            shipped.value["tokenizer"] = load_tokenizer(shipped.value["definition"])
+        for batch in batches:
+            calls = (some["word"].to_pylist() for some in _slices([batch], _WORDS_PER_CALL))
+            packed = [ids for words in calls for ids in pack_words(shipped.value["tokenizer"], words, dtype)]
+            yield batch.append_column("ids", pa.array(packed, pa.binary()))
 
     return counted.mapInArrow(encode, extended(counted, "ids binary"))
 
@@ -67,53 +94,98 @@ def _is_frequent(table: DataFrame, most_words: int) -> Column:
     return is_short & (level > max((row[0] for row, total in zip(sizes, totals) if total > most_words), default=-1))
 
 
-def _fragments(words: DataFrame, dtype: np.dtype) -> DataFrame:
-    """Pack adjacent rows of a document: their `runs` of consecutive positions, and their ids by byte `planes`.
+def _gap(dtype: np.dtype) -> bytes:
+    """The highest value of the id type, packed. No token has it."""
+    return b"\xff" * dtype.itemsize
 
-    Rows may come in any order; sorted ones give few, small fragments.
-    """
 
-    def pack(batch: pa.RecordBatch, compressor: zstandard.ZstdCompressor) -> pa.RecordBatch:
-        doc_ids, positions = batch["doc_id"].to_numpy(), batch["position"].to_numpy()
-        data, offsets = flat_bytes(batch["ids"])
-        ids = data.reshape(-1, dtype.itemsize)
-        opens_fragment = np.concatenate([[True], doc_ids[1:] != doc_ids[:-1]])
-        run_rows = np.flatnonzero(opens_fragment | (np.diff(positions, prepend=0) != 1))
-        borders = offsets[np.append(run_rows, len(batch))] // dtype.itemsize
-        runs = np.column_stack([positions[run_rows], np.diff(borders)]).astype("<i4")
-        parts = list(pairwise([*np.flatnonzero(opens_fragment[run_rows]), len(runs)]))
-        planes = [[compressor.compress(plane.tobytes()) for plane in ids[borders[a] : borders[b]].T] for a, b in parts]
-        packed_runs = [compressor.compress(runs[a:b].tobytes()) for a, b in parts]
-        return pa.record_batch({"doc_id": doc_ids[opens_fragment], "runs": packed_runs, "planes": planes})
+def _planes(ids: pa.Array, firsts: np.ndarray, dtype: np.dtype) -> list[list[bytes]]:
+    """Cut words' packed ids into fragments that start at the words `firsts`, and compress each by byte planes."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    data, offsets = flat_bytes(ids)
+    fragments = np.split(data.reshape(-1, dtype.itemsize), offsets[firsts[1:]] // dtype.itemsize)
+    return [[compressor.compress(plane.tobytes()) for plane in fragment.T] for fragment in fragments]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        return (pack(batch, compressor) for batch in batches if len(batch))
 
-    return words.select("doc_id", "position", "ids").mapInArrow(run, "doc_id long, runs binary, planes array<binary>")
+def _rows_in(table: pa.Table, words: pa.Array) -> pa.Array:
+    """Each word's row in `table`, or null. The hash table is built on the smaller side, the batch's distinct words."""
+    coded = words.dictionary_encode()
+    codes = pc.index_in(table["word"], coded.dictionary).fill_null(-1).to_numpy()
+    rows = np.full(len(coded.dictionary), -1, np.int32)
+    rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return pa.array(rows, mask=rows < 0).take(coded.indices)
 
 
-def _assemble(fragments: DataFrame, dtype: np.dtype) -> DataFrame:
-    """Merge the runs of each document's fragments by position."""
+def _frequent_fragments(split: DataFrame, frequent: Broadcast[pa.Table], dtype: np.dtype) -> DataFrame:
+    """One fragment per document, at position -1: the ids of its `frequent` words, and a gap for each other word."""
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matches = _rows_in(frequent.value, batch["words"].flatten())
+        ids = frequent.value["ids"].combine_chunks().take(matches).fill_null(_gap(dtype))
+        planes = _planes(ids, offsets_of(batch["words"].value_lengths())[:-1], dtype)
+        return pa.record_batch({"doc_id": batch["doc_id"], "position": np.full(len(batch), -1, "i4"), "planes": planes})
+
+    return split.mapInArrow(lambda batches: map(pack, filter(len, batches)), _FRAGMENT)
+
 
-    def merge(parts: list[dict], decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-        def unpack(frames: Iterable[bytes], kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(map(decompressor.decompress, frames)), kind)
+def _rare_words(split: DataFrame, frequent: Broadcast[pa.Table]) -> DataFrame:
+    """`doc_id`, `position` and `word` for every word that is not among the `frequent` ones."""
 
-        positions, lengths = unpack((part["runs"] for part in parts), "<i4").reshape(-1, 2).T
-        planes = [unpack(frames, "u1") for frames in zip(*(part["planes"] for part in parts))]
-        order = np.argsort(positions)
-        run, within = unfold(lengths[order])
-        return np.column_stack(planes).ravel().view(dtype)[offsets_of(lengths)[order][run] + within]
+    def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, starts = batch["words"].flatten(), offsets_of(batch["words"].value_lengths())
+        rare = np.flatnonzero(_rows_in(frequent.value, words).is_null())
+        owners = np.searchsorted(starts, rare, "right") - 1
+        places = {"doc_id": batch["doc_id"].take(owners), "position": (rare - starts[owners]).astype("i4")}
+        return pa.record_batch({**places, "word": words.take(rare)})
+
+    return split.mapInArrow(lambda batches: map(pick, batches), "doc_id long, position int, word string")
+
+
+def _rare_fragments(words: DataFrame, dtype: np.dtype) -> DataFrame:
+    """Fragments of each document's words in order, every word ending in a gap, at the position of their first word."""
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        doc_ids = batch["doc_id"].to_numpy()
+        firsts = np.flatnonzero(np.concatenate([[True], doc_ids[1:] != doc_ids[:-1]]))
+        places = batch.select(["doc_id", "position"]).take(firsts)
+        return places.append_column("planes", pa.array(_planes(batch["ids"], firsts, dtype)))
+
+    in_order = words.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+    ended = in_order.withColumn("ids", F.concat("ids", F.lit(_gap(dtype))))
+    return ended.mapInArrow(lambda batches: map(pack, filter(len, batches)), _FRAGMENT)
+
+
+def _unpack(documents: list[list[list[bytes]]], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in the planes of some documents' fragments, end to end, and the borders of the documents."""
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = [
+        [b"".join(expand(fragment[byte]) for fragment in fragments) for fragments in documents]
+        for byte in range(dtype.itemsize)
+    ]
+    ids = np.column_stack([np.frombuffer(b"".join(plane), np.uint8) for plane in planes])
+    return ids.ravel().view(dtype), offsets_of(list(map(len, planes[0])))
+
+
+def _assemble(fragments: DataFrame, dtype: np.dtype) -> DataFrame:
+    """Put each document's n-th rare word into the n-th gap among its frequent ones."""
+    gap = np.iinfo(dtype).max
+
+    def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        documents = batch["fragments"].to_pylist()
+        frequent, frequent_borders = _unpack([own[:1] for own in documents], dtype)
+        rare, rare_borders = _unpack([own[1:] for own in documents], dtype)
+        word_ends = np.flatnonzero(rare == gap)
+        filled = np.insert(frequent, np.flatnonzero(frequent == gap).repeat(np.diff(word_ends, prepend=-1)), rare)
+        # Each rare word takes two gaps away: its own, and the one that it fills.
+        borders = frequent_borders + rare_borders - 2 * np.searchsorted(word_ends, rare_borders)
+        merged = np.split(filled[filled != gap], borders[1:-1])
+        return pa.record_batch({"doc_id": batch["doc_id"], **id_columns(merged)})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor()
-        for some in _slices(batches, _DOCUMENTS_PER_BATCH):
-            merged = [merge(parts, decompressor) for parts in some["parts"].to_pylist()]
-            yield pa.record_batch({"doc_id": some["doc_id"], **id_columns(merged)})
+        return map(merge, _slices(batches, _DOCUMENTS_PER_BATCH))
 
-    gathered = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("runs", "planes")).alias("parts"))
-    return gathered.mapInArrow(run, f"doc_id long, {ID_COLUMNS}")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "planes")))["planes"]
+    return fragments.groupBy("doc_id").agg(in_order.alias("fragments")).mapInArrow(run, f"doc_id long, {ID_COLUMNS}")
 
 
 def encode_documents(
@@ -123,23 +195,26 @@ def encode_documents(
 
     The ids are those of the tokenizer without added special tokens; a null, empty or blank text has none. Texts are
     split only at spaces and line feeds, which leaves all normalisation and further splitting to the tokenizer.
-    `max_broadcast_words` bounds the broadcast, of words up to 32 bytes, and does not affect the result.
+    `max_broadcast_words` bounds the broadcast, of words up to 32 bytes, and does not affect the result. The session's
+    Arrow batches are limited to 8 MB from here on, since a task holds several copies of each.
     """
     spark = documents.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BYTES_PER_BATCH)
     definition = _word_level_definition(tokenizer_path)
-    dtype = narrowest_id_type(load_tokenizer(definition))
-    split = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
-    words = texts_by_id(documents).select("doc_id", F.posexplode(split).alias("position", "word"))
+    tokenizer = load_tokenizer(definition)
+    dtype = narrowest_id_type(tokenizer, extra_id=max(tokenizer.get_vocab().values()) + 1)
+    texts, words = texts_by_id(documents), F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    counted = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    split = texts.select("doc_id", words.alias("words"))
 
-    frequent_path, rare_path = scratch_path(spark), scratch_path(spark)
+    rare_path = scratch_path(spark)
     with scratch_scope(spark):
-        table = settle(_encode_words(words.groupBy("word").count(), definition, dtype))
+        table = settle(_encode_words(counted, definition, dtype))
         is_frequent = _is_frequent(table, max_broadcast_words)
-        frequent = F.broadcast(settle(table.where(is_frequent).drop("count"), frequent_path))
-        rare = words.join(frequent, "word", "anti").join(table.where(~is_frequent), "word")
-        by_document = settle(rare.select("doc_id", "position", "ids")).repartition("doc_id")
-        rare_fragments = settle(_fragments(by_document.sortWithinPartitions("doc_id", "position"), dtype), rare_path)
-    return _assemble(_fragments(words.join(frequent, "word"), dtype).union(rare_fragments), dtype)
+        frequent = spark.sparkContext.broadcast(table.where(is_frequent).select("word", "ids").toArrow())
+        rare = _rare_words(split, frequent).join(table.where(~is_frequent), "word")
+        rare_fragments = settle(_rare_fragments(settle(rare.select("doc_id", "position", "ids")), dtype), rare_path)
+    return _assemble(_frequent_fragments(split, frequent, dtype).union(rare_fragments), dtype)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:

@@ -15,7 +15,8 @@ from presswatch.llm import queries
 from presswatch.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from presswatch.llm.token_files import read_token_shards, write_token_shards
 from presswatch.llm.vocabularies import TextEncoder, load_tokenizer, tokenizer_file
-from presswatch.llm.word_table import decode_documents, encode_documents
+from presswatch.llm.word_table import decode_documents, encode_documents, pack_words
+from presswatch.session import prepare
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus_sql, documents, prose
 
 TEXTS = [*ODD_TEXTS, prose(0, 30_000), "x" * 3000, *(prose(seed, 40) for seed in range(20)), *ODD_TEXTS]
@@ -106,6 +107,20 @@ def test_shards_give_back_every_document_or_just_the_requested(tight, by_bytes,
         write_token_shards(table, folder, path, end_id=0)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, "\x01", "\u0301", "Σ"]), max_size=4).map("".join), max_size=6))
+def test_words_encoded_together_have_the_ids_that_they_have_alone(by_words, words):
+    assert pack_words(by_words, words, np.dtype("<u4")) == [packed(ids_of(by_words, word)) for word in words]
+
+
+def test_rare_words_keep_their_places_when_batches_cut_a_document(spark, by_words):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [prose(0, 400), "\t \t\t rare \x01 \r", "", prose(1, 90)]
+    rows = by_id(encode_documents(documents(session, texts), tokenizer_file(queries.WORD_TOKENIZER), 20))
+    assert [row["ids"] for row in rows] == [ids_of(by_words, text) for text in texts]
+
+
 @pytest.mark.parametrize("most_words", [0, 30, 1_000_000])
 def test_the_word_table_encodes_and_decodes_like_the_tokenizer(tight, by_words, most_words):
     path = tokenizer_file(queries.WORD_TOKENIZER)
