@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import groupby
 from operator import and_, or_
@@ -105,6 +105,16 @@ class Zone:
             displaced.write.parquet(self._displaced_path, "append")
         return self._write(winners.drop("_stored"))
 
+    def compact_into(self, path: str) -> Zone:
+        """A copy at a new `path`, in which the small files of many loads are merged and displaced rows are gone.
+
+        This zone stays as it is, so its readers can go on until they are pointed at the copy.
+        """
+        compacted = replace(self, path=path)
+        if files.exists(self.spark, path) or files.exists(self.spark, compacted._displaced_path):
+            raise FileExistsError(f"{path} is in use; a zone is compacted into a new folder.")
+        return compacted._write(self.read())
+
     @property
     def _displaced_path(self) -> str:
         return f"{self.path}_displaced"

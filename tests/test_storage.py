@@ -1,4 +1,4 @@
-"""Snapshots, the pruning of zones, database reads, and CSV files with unknown columns."""
+"""Snapshots, the pruning and compaction of zones, database reads, and CSV files with unknown columns."""
 
 from datetime import date
 
@@ -31,6 +31,19 @@ def test_one_old_row_does_not_open_the_history_in_between(spark, tmp_path, monke
     assert zone.append(load).read().count() == 18
 
 
+def test_compacting_merges_the_files_of_many_loads_and_keeps_the_rows(spark, tmp_path):
+    schema = "id bigint, factory string, time timestamp"
+    zone = Zone(spark, str(tmp_path / "zone"), schema, ["time", "factory"], "time", serial="id")
+    rows = spark.range(12).selectExpr("id", "if(id % 2 = 0, '', 'b') AS factory", "timestamp_seconds(id % 8) AS time")
+    for load in (2, 1, 0):
+        zone.append_out_of_order(rows.where(f"id div 4 = {load}"))
+    compacted = zone.compact_into(str(tmp_path / "compacted"))
+    assert sorted(compacted.read().collect()) == sorted(zone.read().collect()) == rows.where("id < 8").collect()
+    assert [len(list((tmp_path / name).rglob("*.parquet"))) for name in ("zone", "compacted")] == [6, 2]
+    with pytest.raises(FileExistsError):
+        zone.compact_into(compacted.path)
+
+
 def test_a_database_table_is_read_in_ranges_of_its_id(spark, monkeypatch):
     # Spark's own SQL stands in for the database.
     spark.range(5, 90).toDF("Serial").createOrReplaceTempView("score_log")
