@@ -10,7 +10,7 @@ Both kinds are packed into *fragments* of a document before they meet; the rare
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -43,6 +43,16 @@ def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
     return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
 
 
+def _map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str) -> DataFrame:
+    """Convert every batch that has rows. A worker then gives its memory back, since it may stand idle for long."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(convert, filter(len, batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, columns)
+
+
 def _word_level_definition(tokenizer_path: str | os.PathLike) -> str:
     definition = Path(tokenizer_path).read_text("utf-8")
     tokenizer = load_tokenizer(definition)
@@ -125,7 +135,7 @@ def _frequent_fragments(split: DataFrame, frequent: Broadcast[pa.Table], dtype:
         planes = _planes(ids, offsets_of(batch["words"].value_lengths())[:-1], dtype)
         return pa.record_batch({"doc_id": batch["doc_id"], "position": np.full(len(batch), -1, "i4"), "planes": planes})
 
-    return split.mapInArrow(lambda batches: map(pack, filter(len, batches)), _FRAGMENT)
+    return _map_batches(split, pack, _FRAGMENT)
 
 
 def _rare_words(split: DataFrame, frequent: Broadcast[pa.Table]) -> DataFrame:
@@ -138,7 +148,7 @@ def _rare_words(split: DataFrame, frequent: Broadcast[pa.Table]) -> DataFrame:
         places = {"doc_id": batch["doc_id"].take(owners), "position": (rare - starts[owners]).astype("i4")}
         return pa.record_batch({**places, "word": words.take(rare)})
 
-    return split.mapInArrow(lambda batches: map(pick, batches), "doc_id long, position int, word string")
+    return _map_batches(split, pick, "doc_id long, position int, word string")
 
 
 def _rare_fragments(words: DataFrame, dtype: np.dtype) -> DataFrame:
@@ -152,7 +162,7 @@ def _rare_fragments(words: DataFrame, dtype: np.dtype) -> DataFrame:
 
     in_order = words.repartition("doc_id").sortWithinPartitions("doc_id", "position")
     ended = in_order.withColumn("ids", F.concat("ids", F.lit(_gap(dtype))))
-    return ended.mapInArrow(lambda batches: map(pack, filter(len, batches)), _FRAGMENT)
+    return _map_batches(ended, pack, _FRAGMENT)
 
 
 def _unpack(documents: list[list[list[bytes]]], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
