@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from presswatch.learning.steps import (
     network_state,
     row_draws,
     stored_layers,
-    train,
+    trainer,
     training_shards,
 )
 
@@ -133,12 +134,16 @@ class _Learner(Learner):
         return {**network_state(networks), **counters, "log": np.zeros((0, len(LOSSES) + 2))}
 
     def summer(self, rows: pa.Table) -> Callable[[State], np.ndarray]:
-        windows, tickets = matrix(rows, "x").astype(np.float32), values(rows, "ticket")
+        windows, tickets = matrix(rows, "x").astype(np.float32, copy=False), values(rows, "ticket")
+
+        @lru_cache(1)
+        def deal(epoch: int) -> tuple[np.ndarray, np.ndarray]:
+            return divmod((BATCHES_PER_EPOCH * row_draws(tickets, 2 * epoch)[:, 0]).astype(np.int32), CRITIC_STEPS)
 
         def sums(state: State) -> np.ndarray:
             networks, (epoch, step) = network_of(state), divmod(int(state["taken"]), self.steps_per_epoch)
             turn, place = divmod(step, CRITIC_STEPS + 1)
-            turns, places = divmod((BATCHES_PER_EPOCH * row_draws(tickets, 2 * epoch)[:, 0]) // 1, CRITIC_STEPS)
+            turns, places = deal(epoch)
             chosen = (turns == turn) & ((places == place) | (place == CRITIC_STEPS))
             total = np.zeros(len(LOSSES) + 1 + len(state["vector"][self._trained_part(state)]), np.float32)
             if chosen.any():
@@ -197,17 +202,19 @@ def train_adversarial(
     Yields every few epochs, for the factories that took part, the models with one column per part and the mean losses
     of each of those epochs.
     """
-    shards, learner = training_shards(windows, _KEYS, identity), _Learner(window_size, max_epochs, yield_every)
+    narrow = windows.withColumn("x", F.col("x").cast("array<float>"))
+    shards, learner = training_shards(narrow, _KEYS, identity).packed(), _Learner(window_size, max_epochs, yield_every)
     parts = [F.slice("layers", index * _DEPTH + 1, _DEPTH).alias(name) for index, name in enumerate(PARTS)]
     n_windows, settled = f"bigint(sums[{len(LOSSES)}])", f"boolean(sums[{len(LOSSES) + 1}])"
     losses = [f"sums[{index}] / {n_windows} AS {name}" for index, name in enumerate(LOSSES)]
     summary = ["index + 1 AS epoch", f"{n_windows} AS n_windows", *losses, f"{settled} AS settled"]
 
     running = windows.select(*_KEYS).distinct()
-    for done in range(0, max_epochs, yield_every):
-        trained = train(shards, running, learner)
-        log = trained.select(*_KEYS, F.posexplode("log").alias("index", "sums")).where(F.col("index") >= done)
-        yield stored_layers(trained, _KEYS, "layers").select(*_KEYS, *parts), log.selectExpr(*_KEYS, *summary)
-        if (running := trained.where("element_at(element_at(log, -1), -1) = 0")).isEmpty():
-            return
+    with shards.cached(), trainer(shards, learner) as train:
+        for done in range(0, max_epochs, yield_every):
+            trained = train(running)
+            log = trained.select(*_KEYS, F.posexplode("log").alias("index", "sums")).where(F.col("index") >= done)
+            yield stored_layers(trained, _KEYS, "layers").select(*_KEYS, *parts), log.selectExpr(*_KEYS, *summary)
+            if (running := trained.where("element_at(element_at(log, -1), -1) = 0")).isEmpty():
+                return
     logger.warning("The reconstruction error of some factories has not settled after %d epochs.", max_epochs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -111,10 +112,14 @@ def _train(
         history[:] = [stage(stack([*history, losses]).hint("rebalance"))]
         return snapshots.write(history[0], run_date(as_of))
 
-    for models, losses in train_adversarial(inputs, ["window_start"], WINDOW_SIZE, epochs, store_every):
-        named = models.withColumnsRenamed({part: f"{sensor}_{part}" for part in PARTS})
-        writes = partial(warehouse.models().save, named, as_of), partial(log, losses)
-        _, stored = side_by_side(warehouse.spark, writes)
+    with closing(train_adversarial(inputs, ["window_start"], WINDOW_SIZE, epochs, store_every)) as training:
+        finished = next(training)
+        while finished:
+            models, losses = finished
+            named = models.withColumnsRenamed({part: f"{sensor}_{part}" for part in PARTS})
+            writes = partial(warehouse.models().save, named, as_of), partial(log, losses)
+            # The next epoch is trained while this one is being stored.
+            _, stored, finished = side_by_side(warehouse.spark, [*writes, partial(next, training, None)])
     return stored.drop("run_date")
 
 
