@@ -56,7 +56,7 @@ _SHOT = ("row_id", *MACHINE, "shot_time")
 
 
 def _complete_vectors(shots: DataFrame, features: Sequence[str]) -> DataFrame:
-    return stage(shots.dropna(subset=features).select("row_id", *SHOT_KEY, F.array(*features).alias("x")))
+    return shots.dropna(subset=features).select("row_id", *SHOT_KEY, F.array(*features).alias("x"))
 
 
 def _with_covariance_scores(scored: DataFrame, identity: Sequence[str], size: int) -> DataFrame:
@@ -67,11 +67,15 @@ def _with_covariance_scores(scored: DataFrame, identity: Sequence[str], size: in
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """Scores distinct shots with the newest models of a source and a warehouse. Each method returns its log."""
+    """Scores distinct shots with the newest models of a source and a warehouse. Each method returns its log.
+
+    Scoring reads its input several times and so stores a copy of it, unless the caller says that `shots_are_stored`.
+    """
 
     source: SourceLike
     warehouse: Warehouse
     as_of: datetime
+    shots_are_stored: bool = False
 
     @property
     def store(self) -> ModelStore:
@@ -80,13 +84,15 @@ class ScoringRun:
 
     def one_class(self, shots: DataFrame) -> DataFrame:
         """Log the one-class decision on each shot that has its two inputs."""
-        scored = self._apply("one_class", _complete_vectors(shots, ONE_CLASS_SENSORS), ["row_id"], ONE_CLASS)
+        vectors = self._stored(_complete_vectors(shots, ONE_CLASS_SENSORS))
+        scored = self._apply("one_class", vectors, ["row_id"], ONE_CLASS)
         versioned = attach(scored, self.store.newest("one_class").select("factory", "version_id"), _FACTORY)
         return self._log("one_class", versioned.withColumn("anomaly", outside_region()))
 
     def autoencoder(self, shots: DataFrame) -> DataFrame:
         """Log the reconstruction loss and covariance scores of each shot that has its four inputs."""
-        scored = self._apply("autoencoder", _complete_vectors(shots, DETECTOR_SENSORS), ["row_id"], AUTOENCODER)
+        vectors = self._stored(_complete_vectors(shots, DETECTOR_SENSORS))
+        scored = self._apply("autoencoder", vectors, ["row_id"], AUTOENCODER)
         scored = _with_covariance_scores(scored, ["row_id"], len(DETECTOR_SENSORS))
         return self._log("autoencoder", scored.withColumn("threshold", F.lit(LOSS_THRESHOLD)))
 
@@ -94,7 +100,7 @@ class ScoringRun:
         """Log the student's blended loss on each shot, with the run time and how long the scoring took."""
         inputs = [f"input_{i}" for i in range(len(DISTILLATION_SENSORS))]
         filled = (f"nvl({sensor}, 0) AS {name}" for sensor, name in zip(DISTILLATION_SENSORS, inputs))
-        shots = stage(shots.selectExpr("row_id", *SHOT_KEY, *filled))
+        shots = self._stored(shots.selectExpr("row_id", *SHOT_KEY, *filled))
         scaled = scale(shots, fit_minmax(shots, _FACTORY, inputs), _FACTORY, inputs)
         vectors = scaled.select("row_id", *SHOT_KEY, F.array(*inputs).alias("x"))
 
@@ -113,6 +119,9 @@ class ScoringRun:
         scored = self._apply("polled_autoencoder", vectors, ["shot_time"], AUTOENCODER)
         return self._log("polled_autoencoder", _with_covariance_scores(scored, ["shot_time"], len(POLL_FEATURES)))
 
+    def _stored(self, shots: DataFrame) -> DataFrame:
+        return shots if self.shots_are_stored else stage(shots)
+
     def _apply(self, name: str, vectors: DataFrame, identity: Sequence[str], scorer: Scorer) -> DataFrame:
         served = self.store.pointers(*scorer.models).selectExpr("factory", "true AS has_model")
         coverage = vectors.groupBy("factory").agg(F.count("*").alias("n_shots")).join(served, "factory", "left")
@@ -138,7 +147,7 @@ def score_one_class_refit(
 ) -> DataFrame:
     """Flag the shots of the last four days by one-class detectors fitted to those shots, so no model is needed."""
     warehouse = Warehouse.of(spark, warehouse)
-    shots = _complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS)
+    shots = stage(_complete_vectors(recent_shots(spark, source, as_of, SCORING_DAYS), ONE_CLASS_SENSORS))
     _, decided = fit_one_class(shots, ["row_id"])
     flagged = decided.withColumn("anomaly", outside_region())
     warehouse.report(run_date(as_of), one_class_refit_flags=class_balance(flagged, _FACTORY, "anomaly"))
